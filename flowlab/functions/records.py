@@ -39,7 +39,7 @@ def decode_utf8(value: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Number field rule: decimal text, 'NaN', 'Inf' or '-Inf', else null."""
     t = F.btrim(text, F.lit(NUMBER_PADDING))
-    return (F.when(t.rlike(DECIMAL_PATTERN), F.try_cast(t, "double"))
+    return (F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
             .when(t == F.lit("NaN"), F.lit(float("nan")))
             .when(t == F.lit("Inf"), F.lit(float("inf")))
             .when(t == F.lit("-Inf"), F.lit(float("-inf"))))
@@ -71,7 +71,9 @@ def parse_records(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...
             typed.append(parse_number(c).alias(name))
         else:
             typed.append(parse_text(c).alias(name))
-    return staged.select(*[F.col(k) for k in keep], *typed)
+    # A second generator keeps later filters above the typing, so each field
+    # is converted once instead of once per predicate that reads it.
+    return staged.select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(*typed))))
 
 
 def parse_messages(df: DataFrame, keep: list[str] | tuple[str, ...] = ("topic", "partition", "offset"),

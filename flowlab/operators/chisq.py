@@ -7,8 +7,6 @@ nothing extra.  There is no cap on the number of distinct values per feature.
 """
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -20,55 +18,73 @@ FPR_STEP = 0.001
 FPR_MARGIN = 0.000001
 
 
-def _upper_gamma_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a): series below a + 1, continued fraction above."""
-    if x <= 0.0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-16:
+def _survival_function():
+    """Build the chi-squared upper-tail function.
+
+    Everything it needs is defined inside, so Spark ships it to Python
+    workers by value and they need no copy of this package.
+    """
+    import math
+
+    def upper_gamma_regularized(a: float, x: float) -> float:
+        """Q(a, x) = Gamma(a, x) / Gamma(a): series below a + 1, continued fraction above."""
+        if x <= 0.0:
+            return 1.0
+        if math.isinf(x):
+            return 0.0
+        log_front = -x + a * math.log(x) - math.lgamma(a)
+        if x < a + 1.0:
+            term = total = 1.0 / a
+            ap = a
+            for _ in range(100_000):
+                ap += 1.0
+                term *= x / ap
+                total += term
+                if abs(term) < abs(total) * 1e-16:
+                    break
+            return max(0.0, 1.0 - total * math.exp(log_front))
+        tiny = 1e-300
+        b = x + 1.0 - a
+        c = 1.0 / tiny
+        d = 1.0 / b
+        h = d
+        for i in range(1, 100_000):
+            an = -i * (i - a)
+            b += 2.0
+            d = an * d + b
+            d = tiny if abs(d) < tiny else d
+            c = b + an / c
+            c = tiny if abs(c) < tiny else c
+            d = 1.0 / d
+            delta = d * c
+            h *= delta
+            if abs(delta - 1.0) < 1e-16:
                 break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return min(1.0, math.exp(log_front) * h)
-
-
-def chi2_survival(statistic: float, dof: int) -> float:
-    """Upper-tail probability of the chi-squared distribution; 1 when dof is 0."""
-    if statistic is None or dof is None or (isinstance(statistic, float) and math.isnan(statistic)):
-        return float("nan")
-    if dof <= 0:
-        return 1.0
-    return _upper_gamma_regularized(dof / 2.0, statistic / 2.0)
-
-
-@F.pandas_udf(DoubleType())
-def chi2_survival_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([chi2_survival(float(s), int(k)) for s, k in zip(statistic, dof)])
+        return min(1.0, math.exp(log_front) * h)
+
+    def survival(statistic, dof) -> float:
+        """Upper-tail probability of the chi-squared distribution; 1 when dof is 0."""
+        if statistic is None or dof is None or math.isnan(statistic):
+            return float("nan")
+        if dof <= 0:
+            return 1.0
+        return upper_gamma_regularized(dof / 2.0, statistic / 2.0)
+
+    return survival
+
+
+chi2_survival = _survival_function()
+
+
+def chi2_survival_column(statistic, dof):
+    """Column of chi-squared upper-tail probabilities (Arrow-batched)."""
+    fn = _survival_function()
+
+    @F.pandas_udf(DoubleType())
+    def p_values(s: pd.Series, k: pd.Series) -> pd.Series:
+        return pd.Series([fn(float(a), int(b)) for a, b in zip(s, k)], dtype="float64")
+
+    return p_values(statistic, dof)
 
 
 def contingency_cells(df: DataFrame, vector_col: str, class_col: str) -> DataFrame:
@@ -111,7 +127,7 @@ def chi_square_tests(df: DataFrame, vector_col: str, class_col: str,
                         F.greatest(statistic, F.lit(0.0)).alias("statistic"), dof.alias("dof"))
            .join(F.broadcast(names_df), "feature_index"))
     return out.select("feature_index", "feature", "statistic", "dof",
-                      chi2_survival_udf(F.col("statistic"), F.col("dof")).alias("p_value"))
+                      chi2_survival_column(F.col("statistic"), F.col("dof")).alias("p_value"))
 
 
 def top_by_statistic(tests: DataFrame, k: int = 10) -> DataFrame:
