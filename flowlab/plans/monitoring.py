@@ -10,6 +10,7 @@ from flowlab.functions.records import parse_messages
 from flowlab.operators import audits, dedupe, reports, sketches
 from flowlab.operators.cleaning import clean_records
 from flowlab.schema import CATEGORICAL, NUMERIC
+from flowlab.session import work_path
 from flowlab.sources import tables
 
 # Features whose distribution is summarised per class.
@@ -26,9 +27,17 @@ def _unique_flows(spark, data_dir) -> DataFrame:
 
 # --- stored classified flows ------------------------------------------------------------------
 
-def alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per distinct content, under its smallest id."""
-    return _unique_docs(spark, data_dir)
+def alert_dedup(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
+    """One document per distinct content, under its smallest id.
+
+    The deduplicated documents are written as the new version of the index
+    folder (the copies are left out), and the result is read back from it.
+    For a live index, :func:`flowlab.operators.dedupe.redundant_documents`
+    lists the ids to delete.
+    """
+    index_folder = index_folder or work_path(spark, "alert-index")
+    _unique_docs(spark, data_dir).write.mode("overwrite").parquet(index_folder)
+    return spark.read.parquet(index_folder)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

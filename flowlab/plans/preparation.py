@@ -5,6 +5,7 @@ a DataFrame; nothing is computed until the caller acts on it.
 """
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages, parse_records, decode_utf8
 from flowlab.operators import classes, cleaning, dedupe
 from flowlab.schema import DEFAULT_SPEC
+from flowlab.session import work_path
 from flowlab.sources import tables
 
 
@@ -133,11 +135,25 @@ def _message_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.withColumn("status", cleaning.message_status(DEFAULT_SPEC, "__raw"))
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's validation status and its raw text."""
-    status = _message_status(spark, data_dir)
-    return status.select("topic", "partition", "offset", "status",
-                         decode_utf8(F.col("__raw")).alias("raw"))
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split topic messages into accepted clean records and quarantined raw values.
+
+    Accepted records go to ``<target>/accepted`` (typed, with their position),
+    rejected ones to ``<target>/quarantine`` (position, status, raw text); the
+    result lists every message's position, status and raw text, read back
+    from the two tables.
+    """
+    target = target or work_path(spark, "quarantine")
+    status = _message_status(spark, data_dir).withColumn("raw", decode_utf8(F.col("__raw"))).drop("__raw")
+    status = status.persist(StorageLevel.MEMORY_AND_DISK)
+    status.filter(F.col("status") == "ok").drop("status") \
+        .write.mode("overwrite").parquet(f"{target}/accepted")
+    status.filter(F.col("status") != "ok").select("topic", "partition", "offset", "status", "raw") \
+        .write.mode("overwrite").parquet(f"{target}/quarantine")
+    status.unpersist()
+    accepted = spark.read.parquet(f"{target}/accepted") \
+        .select("topic", "partition", "offset", F.lit("ok").alias("status"), "raw")
+    return accepted.unionByName(spark.read.parquet(f"{target}/quarantine"))
 
 
 def message_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
