@@ -152,8 +152,9 @@ def exact_quantile_cuts(df: DataFrame, columns: list[str] | tuple[str, ...],
     i_lo = F.expr(f"(prev * {q}) div n + 1")
     i_hi = F.expr(f"(cum * {q}) div n")
     cuts = cum.filter(i_lo <= F.least(i_hi, F.lit(q - 1))).select("column_name", "v", "prev", "n")
+    # every column with rows has at least one cut, and each cut row carries its column's total
     rows = cuts.collect()
-    totals = {r["column_name"]: int(r["n"]) for r in offsets.select("column_name", "n").distinct().collect()}
+    totals = {r["column_name"]: int(r["n"]) for r in rows}
     out = {}
     for c in columns:
         mine = sorted((float(r["v"]), int(r["prev"])) for r in rows if r["column_name"] == c)

@@ -141,12 +141,13 @@ def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     root, det, prep = TR.train_and_save(spark, data_dir)
     prep.rows.unpersist()
     reloaded = TR.Detector.load(root)
-    rows = _two_class_rows(spark, data_dir).withColumn("__row", F.monotonically_increasing_id())
-    before = det.scoring_model("rf").transform(rows).select("__row", "flow_id",
-                                                            F.col("predictedLabel").alias("predicted_before"))
-    after = reloaded.scoring_model("rf").transform(rows).select("__row",
-                                                                F.col("predictedLabel").alias("predicted_after"))
-    return before.join(after, "__row").select("flow_id", "predicted_before", "predicted_after")
+    rows = _two_class_rows(spark, data_dir)
+    before = det.scoring_model("rf").transform(rows) \
+        .select("flow_id", F.col("predictedLabel").alias("predicted_before"))
+    # copies of a flow_id carry equal features, so each flow_id has one prediction
+    after = reloaded.scoring_model("rf").transform(rows) \
+        .select("flow_id", F.col("predictedLabel").alias("predicted_after")).dropDuplicates(["flow_id"])
+    return before.join(after, "flow_id").select("flow_id", "predicted_before", "predicted_after")
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

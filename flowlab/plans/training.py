@@ -31,6 +31,7 @@ from flowlab.plans.features import SELECTED_FEATURES, Ranking, rank_features, se
 from flowlab.schema import CATEGORICAL, DEFAULT_SPEC, FEATURES
 from flowlab.session import work_path
 from flowlab.sources import tables
+from flowlab.sources.records import typed_records
 
 log = logging.getLogger("flowlab.training")
 
@@ -127,7 +128,10 @@ def fit(prep: PreparedTraining, algorithm: str, weight_col: str | None = None, *
 
 
 def labelled_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = clean_records(tables.conn_records(spark, data_dir))
+    """Training input: records with the fixed schema, cleaned, with two-class labels."""
+    raw = tables.conn_records(spark, data_dir)
+    df = clean_records(typed_records(raw, keep=[c for c in ("flow_id", "capture_ts", "dst_host")
+                                                 if c in raw.columns]))
     return df.withColumn("label", L.two_class(F.col("label")))
 
 

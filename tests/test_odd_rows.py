@@ -1,15 +1,23 @@
-"""Every job runs on the small table copy with nulls, repeated rows and repeated keys."""
+"""Jobs run on the small table copy with nulls, repeated rows and repeated keys."""
+import inspect
+
 import pytest
 
-from jobs import MODULES
+from jobs import MODULES, job
+
 
-QUICK = [name for m in MODULES[:2] + MODULES[3:4] for name in dir(m)
-         if not name.startswith("_") and callable(getattr(m, name))
-         and getattr(getattr(m, name), "__module__", "") == m.__name__
-         and getattr(m, name).__code__.co_varnames[:2] == ("spark", "data_dir")]
+def _table_jobs():
+    names = []
+    for m in MODULES:
+        if m.__name__.endswith(("detection", "streams")):
+            continue  # model and stream jobs are covered by their own tests
+        for name, fn in inspect.getmembers(m, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if not name.startswith("_") and fn.__module__ == m.__name__ and params[:2] == ["spark", "data_dir"]:
+                names.append(name)
+    return sorted(names)
 
 
-@pytest.mark.parametrize("name", sorted(QUICK))
+@pytest.mark.parametrize("name", _table_jobs())
 def test_job_runs_on_odd_rows(spark, data_root, name):
-    from jobs import job
     job(name)(spark, f"{data_root}/odd").collect()
