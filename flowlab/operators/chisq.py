@@ -154,10 +154,13 @@ def adaptive_fpr_selection(tests: DataFrame, step: float = FPR_STEP,
                            margin: float = FPR_MARGIN) -> DataFrame:
     """Features whose p-value lies below the adaptive threshold plus a small margin.
 
-    The per-slot p-values (one per feature) are the only thing brought to the
-    driver; the stepping rule is inherently sequential.
+    The stepping rule is sequential over one p-value per feature, so the
+    per-feature rows (bounded by the feature count) are brought to the driver
+    once and the selection is built from them.
     """
-    rows = tests.select("feature_index", "p_value").collect()
+    rows = tests.select("feature_index", "feature", "p_value").collect()
     t = adaptive_fpr_threshold([float(r["p_value"]) for r in rows], step)
-    return (tests.filter(F.col("p_value") < F.lit(t + margin))
-            .select("feature_index", "feature", "p_value", F.lit(t).alias("threshold")))
+    chosen = [(int(r["feature_index"]), r["feature"], float(r["p_value"]), t)
+              for r in rows if r["p_value"] < t + margin]
+    return tests.sparkSession.createDataFrame(
+        chosen, "feature_index int, feature string, p_value double, threshold double")

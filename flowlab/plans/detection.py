@@ -72,8 +72,18 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees (depth 7) on the ten selected features; training predictions."""
-    return _train_one(spark, _two_class_rows(spark, data_dir), "gbt")
+    """Gradient-boosted trees (depth 7) on the ten selected features; training predictions.
+
+    Boosted trees separate two classes.  The two-class rule keeps spellings
+    such as 'normal.' as classes of their own, so when more than two class
+    values occur, one boosted model per class is fitted against the rest.
+    """
+    prep = TR.prepare(_two_class_rows(spark, data_dir), exact=True)
+    if len(prep.detector.label_indexer.labels) <= 2:
+        model = TR.fit(prep, "gbt")
+    else:
+        model = models.one_vs_rest_boosted(prep.max_bins, parallelism=2).fit(prep.rows)
+    return TR.predictions_frame(prep, model)
 
 
 def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
