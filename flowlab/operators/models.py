@@ -18,7 +18,7 @@ TREE_DEPTH = 10
 FOREST_DEPTH = 7
 FOREST_TREES = 20
 BOOSTED_DEPTH = 7
-BOOSTED_ROUNDS = 20
+BOOSTED_ROUNDS = 10
 MIN_BINS = 71
 SEED = 42
 

@@ -82,7 +82,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(prep.detector.label_indexer.labels) <= 2:
         model = TR.fit(prep, "gbt")
     else:
-        model = models.one_vs_rest_boosted(prep.max_bins, parallelism=2).fit(prep.rows)
+        model = models.one_vs_rest_boosted(prep.max_bins, parallelism=3).fit(prep.rows)
     return TR.predictions_frame(prep, model)
 
 
