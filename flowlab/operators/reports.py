@@ -61,21 +61,17 @@ def traffic_profile(flows: DataFrame, time_col: str, unit: str, class_col: str)
 def feature_summary(flows: DataFrame, features: list[str] | tuple[str, ...], class_col: str = "label") -> DataFrame:
     """n, mean, sample stddev, min and max of each feature's finite values, per class.
 
-    One aggregation computes every statistic of every feature; only the small
-    result is unpivoted to one row per (class, feature).
+    Features are unpivoted to (class, feature, value) and aggregated with
+    map-side partial aggregation, so each task ships one small buffer per
+    (class, feature) and the generated code stays compact.
     """
-    aggs = []
-    for c in features:
-        v = F.when(is_finite(F.col(c)), F.col(c))
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__sd"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    wide = flows.groupBy(F.col(class_col).alias("label")).agg(*aggs)
-    items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}__n").alias("n"),
-                               F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"),
-                               F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
-                      for c in features])
-    return wide.select("label", F.inline(items))
+    long = flows.select(F.col(class_col).alias("label"),
+                        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
+                                           for c in features])))
+    v = F.when(is_finite(F.col("v")), F.col("v"))
+    return long.groupBy("label", "feature").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
 
 
 def with_group_share(counts: DataFrame, group: str, count_col: str, share_col: str = "share") -> DataFrame:

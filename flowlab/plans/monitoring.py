@@ -122,6 +122,25 @@ def top_attacked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("rank", "dst_host", "attacks")
 
 
+def host_burst_windows(spark: SparkSession, data_dir: str, width: str = "10 minutes",
+                       min_flows: int = 20) -> DataFrame:
+    """Destination hosts hit by bursts: ten-minute windows with at least ``min_flows`` connections.
+
+    Per (host, window): connections, distinct services contacted, labelled
+    attacks and the attack share among labelled connections, so floods (one
+    service, many connections) and scans (many services) stand out.
+    """
+    flows = _unique_flows(spark, data_dir).select("dst_host", "capture_ts", "label", "service")
+    labelled = F.col("label").isNotNull() & (F.col("label") != "")
+    attack = labelled & (L.two_class(F.col("label")) == F.lit(L.ATTACK))
+    agg = (flows.groupBy("dst_host", F.window("capture_ts", width).start.alias("window_start"))
+           .agg(F.count(F.lit(1)).alias("flows"), F.count_distinct("service").alias("services"),
+                F.count_if(labelled).alias("labelled"), F.count_if(attack).alias("attacks")))
+    return agg.filter(F.col("flows") >= min_flows).select(
+        "dst_host", "window_start", "flows", "services", "attacks",
+        F.when(F.col("labelled") > 0, F.col("attacks") / F.col("labelled")).alias("attack_share"))
+
+
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median, 90th and 99th percentiles of key features per two-class label."""
     flows = clean_records(_unique_flows(spark, data_dir))
