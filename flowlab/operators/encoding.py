@@ -66,6 +66,25 @@ def fit_label_indexer(df: DataFrame, label_col: str = "label",
                          stringOrderType="frequencyDesc", handleInvalid="error").fit(df)
 
 
+def fit_indexers(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, label_col: str = "label",
+                 handle_invalid: str = "keep") -> tuple[StringIndexerModel, StringIndexerModel]:
+    """Feature and label indexers from one counting pass over the data.
+
+    The feature indexer keeps unseen values (index = vocabulary size); the
+    label indexer refuses them, so the class list never grows a slot.
+    """
+    cols = list(spec.categorical) + [label_col]
+    both = StringIndexer(inputCols=cols, outputCols=[f"{c}__i" for c in cols],
+                         stringOrderType="frequencyDesc", handleInvalid="keep").fit(df)
+    vocab = [list(v) for v in both.labelsArray]
+    features = StringIndexerModel.from_arrays_of_labels(
+        vocab[:-1], inputCols=list(spec.categorical), outputCols=[spec.indexed(c) for c in spec.categorical],
+        handleInvalid=handle_invalid)
+    labels = StringIndexerModel.from_labels(vocab[-1], inputCol=label_col, outputCol="label_Indexed",
+                                            handleInvalid="error")
+    return features, labels
+
+
 def largest_vocabulary(indexer: StringIndexerModel) -> int:
     return max((len(v) for v in indexer.labelsArray), default=0)
 

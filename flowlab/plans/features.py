@@ -37,6 +37,7 @@ class Ranking:
     tests: DataFrame            # one row per slot
     selected: list[int]         # ascending slot indices
     cuts: dict | None = None
+    label_indexer: StringIndexerModel | None = None
 
 
 def selection_vectors_frame(df: DataFrame, indexer: StringIndexerModel, exact: bool = True,
@@ -59,12 +60,12 @@ def rank_features(df: DataFrame, class_col: str = "label", exact: bool = True,
                   k: int = SELECTED_FEATURES, spec: FeatureSpec = DEFAULT_SPEC,
                   relative_error: float = encoding.RANKING_RELATIVE_ERROR) -> Ranking:
     """Index, bucket, assemble and test every slot; keep the k largest statistics."""
-    indexer = encoding.fit_category_indexer(df, spec.categorical, spec)
+    indexer, label_indexer = encoding.fit_indexers(df, spec, class_col)
     vectors, cuts = selection_vectors_frame(df, indexer, exact, spec, relative_error=relative_error)
     tests = chisq.chi_square_tests(vectors, "featuresForSelection", class_col, list(spec.features))
     top = chisq.top_by_statistic(tests, k).select("feature_index").collect()
     selected = sorted(int(r["feature_index"]) for r in top)
-    return Ranking(indexer, vectors, tests, selected, cuts)
+    return Ranking(indexer, vectors, tests, selected, cuts, label_indexer)
 
 
 def selector(indices: list[int], input_col: str = "features",

@@ -105,7 +105,7 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     ranking = rank_features(df, "label", exact=exact, k=k, relative_error=relative_error)
     fmodel = encoding.feature_model(ranking.indexer, finite=True)
     slicer = selector(ranking.selected)
-    label_indexer = encoding.fit_label_indexer(df)
+    label_indexer = ranking.label_indexer
     extra = [c for c in (*keep, "classWeight") if c in df.columns and c != "label"]
     rows = label_indexer.transform(slicer.transform(fmodel.transform(df))) \
         .select(*extra, "label", "label_Indexed", "selectedFeatures")
