@@ -119,17 +119,26 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_aggregate(spark, agg, "dedupe", ["value"])
 
 
-def message_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per partition in five-minute producer-time windows, late ones included."""
+def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
+    """Messages per partition in five-minute producer-time windows, late ones included.
+
+    Without ``late_limit`` every message counts however late, and window state
+    is kept for good (it grows by one row per window and partition); with it
+    (e.g. "6 hours") a watermark lets Spark drop state of closed windows.
+    """
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
+    if late_limit:
+        msgs = msgs.withWatermark("timestamp", late_limit)
     agg = (msgs.groupBy(F.window("timestamp", "5 minutes").start.alias("window_start"), "partition")
            .agg(F.count(F.lit(1)).alias("messages")))
     return _running_aggregate(spark, agg, "rate-windows", ["window_start", "partition"])
 
 
-def stream_label_share_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly share of attack records among clean labelled stream records."""
+def stream_label_share_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
+    """Hourly share of attack records among clean labelled stream records (see ``late_limit`` above)."""
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
+    if late_limit:
+        msgs = msgs.withWatermark("timestamp", late_limit)
     parsed = clean_records(parse_messages(msgs, keep=["timestamp"]))
     agg = (parsed.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("records"),
