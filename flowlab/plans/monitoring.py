@@ -115,8 +115,16 @@ def host_attack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_attacked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty hosts with the most attack connections."""
-    agg = (_host_counts(spark, data_dir).filter("attack")
+    """The twenty hosts with the most attack connections.
+
+    Copies of a flow_id are whole copies, so attack rows are picked before
+    the dedupe and only they are shuffled.
+    """
+    label = F.col("label")
+    attacks = (tables.conn_records(spark, data_dir)
+               .filter(label.isNotNull() & (label != "") & (L.two_class(label) == F.lit(L.ATTACK)))
+               .select("flow_id", "dst_host"))
+    agg = (dedupe.dedupe_by_key(attacks, "flow_id")
            .groupBy("dst_host").agg(F.count(F.lit(1)).alias("attacks")))
     return reports.top_k(agg, 20, [F.col("attacks").desc(), F.col("dst_host").asc()]) \
         .select("rank", "dst_host", "attacks")
