@@ -146,33 +146,36 @@ def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf")
                          "prediction", "predictedLabel")
 
 
-def _score_twice(first, second, rows: DataFrame, first_col: str, second_col: str) -> DataFrame:
-    """Score rows with two models in one pass: keep the input columns and each model's label."""
-    once = first.transform(rows).select(*rows.columns, F.col("predictedLabel").alias(first_col))
-    return second.transform(once).select(*rows.columns, first_col,
-                                         F.col("predictedLabel").alias(second_col))
-
-
 def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest predictions before saving and after reloading, side by side (one scoring pass)."""
+    """Forest predictions before saving and after reloading, side by side."""
     root, det, prep = TR.train_and_save(spark, data_dir)
     prep.rows.unpersist()
     reloaded = TR.Detector.load(root)
     rows = _two_class_rows(spark, data_dir)
-    both = _score_twice(det.scoring_model("rf"), reloaded.scoring_model("rf"), rows,
-                        "predicted_before", "predicted_after")
-    return both.select("flow_id", "predicted_before", "predicted_after")
+    before = det.scoring_model("rf").transform(rows) \
+        .select("flow_id", F.col("predictedLabel").alias("predicted_before"))
+    # copies of a flow_id carry equal features, so each flow_id has one prediction
+    after = reloaded.scoring_model("rf").transform(rows) \
+        .select("flow_id", F.col("predictedLabel").alias("predicted_after")).dropDuplicates(["flow_id"])
+    return before.join(after, "flow_id").select("flow_id", "predicted_before", "predicted_after")
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the saved tree and forest agree on clean stream records (one scoring pass)."""
+    """How often the saved tree and forest agree on clean stream records.
+
+    Each model scores the clean records in its own narrow pass; the two
+    predictions meet in a join on the message position.
+    """
     root, _, prep = TR.train_and_save(spark, data_dir)
     prep.rows.unpersist()
     det = TR.Detector.load(root)
     msgs = clean_records(parse_messages(tables.flow_messages(spark, data_dir)))
-    both = _score_twice(det.scoring_model("dt"), det.scoring_model("rf"), msgs, "by_tree", "by_forest")
-    agg = both.agg(F.count(F.lit(1)).alias("scored"),
-                   F.count_if(F.col("by_tree") == F.col("by_forest")).alias("agreeing"))
+    keys = ["topic", "partition", "offset"]
+    tree = det.scoring_model("dt").transform(msgs).select(*keys, F.col("predictedLabel").alias("by_tree"))
+    forest = det.scoring_model("rf").transform(msgs).select(*keys, F.col("predictedLabel").alias("by_forest"))
+    agg = tree.join(forest, keys).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("by_tree") == F.col("by_forest")).alias("agreeing"))
     return agg.select("scored", "agreeing",
                       F.when(F.col("scored") > 0, F.col("agreeing") / F.col("scored")).alias("agreement_share"))
 
