@@ -69,10 +69,9 @@ def folder_lines(spark: SparkSession, folder: str, streaming: bool = True,
     return before it stays in the line).
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.option("wholetext", "true")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(
+    files = reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
         F.col("value")).filter(F.length("value") > 0)
