@@ -2,7 +2,7 @@
 
     spark-submit -m flowlab.jobs train --records PATH --models ROOT
     spark-submit -m flowlab.jobs score --servers HOSTS --topic NAME --models ROOT
-                 [--algorithm dt|rf] [--index-host HOST|console] [--index-folder DIR]
+                 [--algorithm dt|rf|gbt] [--index-host HOST|console] [--index-folder DIR]
                  [--checkpoint DIR]
 
 ``train`` reads headerless record files (or a Parquet table) with the fixed
@@ -30,11 +30,11 @@ from flowlab.streaming.scoring import classify_messages
 log = logging.getLogger("flowlab.jobs")
 
 
-def run_training(spark: SparkSession, records: str, models_root: str) -> DataFrame:
+def run_training(spark: SparkSession, records: str, models_root: str, boosted: bool = False) -> DataFrame:
     """Train on every clean labelled record at ``records`` and save all artifacts."""
     raw = spark.read.parquet(records) if records.endswith(".parquet") else read_record_files(spark, records)
     df = clean_records(typed_records(raw)).withColumn("label", L.two_class(F.col("label")))
-    det, prep = training.train_detector(df)
+    det, prep = training.train_detector(df, algorithms=training.ALGORITHMS + (("gbt",) if boosted else ()))
     det.save(models_root)
     for alg, seconds in det.fit_seconds.items():
         log.info("%s fitted in %.1f s on features %s", alg, seconds, det.selected_names)
@@ -46,8 +46,8 @@ def run_scoring(spark: SparkSession, servers: str, topic: str, models_root: str,
                 index_host: str | None = None, index_folder: str | None = None,
                 checkpoint: str | None = None):
     """Start the scoring stream; returns the running query."""
-    if algorithm not in ("dt", "rf"):
-        raise ValueError("algorithm must be 'dt' or 'rf'")
+    if algorithm not in ("dt", "rf", "gbt"):
+        raise ValueError("algorithm must be 'dt', 'rf' or 'gbt'")
     model = training.Detector.load(models_root).scoring_model(algorithm)
     target = IndexTarget(host=index_host, folder=index_folder)
     checkpoint = checkpoint or (None if target.is_console else work_path(spark, "scoring-checkpoint"))
@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     t = sub.add_parser("train")
     t.add_argument("--records", required=True)
     t.add_argument("--models", required=True)
+    t.add_argument("--boosted", action="store_true", help="also train boosted trees")
     s = sub.add_parser("score")
     s.add_argument("--servers", required=True)
     s.add_argument("--topic", required=True)
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
     if args.command == "train":
-        run_training(spark, args.records, args.models).show()
+        run_training(spark, args.records, args.models, args.boosted).show()
     else:
         run_scoring(spark, args.servers, args.topic, args.models, args.algorithm,
                     args.index_host, args.index_folder, args.checkpoint).awaitTermination()

@@ -17,8 +17,8 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassificationModel,
-                                       RandomForestClassificationModel)
+from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
+                                       OneVsRestModel, RandomForestClassificationModel)
 from pyspark.ml.feature import StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +57,12 @@ class Detector:
         return [FEATURES[i] for i in self.selected]
 
     def scoring_model(self, algorithm: str = "rf") -> PipelineModel:
-        """Encode, slice, classify and decode, as one model for tables and streams."""
-        clf = self.classifiers["dt" if algorithm == "dt" else "rf"]
+        """Encode, slice, classify and decode, as one model for tables and streams.
+
+        ``dt`` is the tree, ``gbt`` the boosted trees (when trained), anything
+        else the forest.
+        """
+        clf = self.classifiers[algorithm if algorithm in ("dt", "gbt") else "rf"]
         return PipelineModel(stages=[*self.feature_model.stages, self.selector, clf,
                                      models.decoder(self.label_indexer)])
 
@@ -67,7 +71,7 @@ class Detector:
         self.feature_model.write().overwrite().save(f"{root}/feature_model")
         self.selector.write().overwrite().save(f"{root}/selector")
         self.label_indexer.write().overwrite().save(f"{root}/label_indexer")
-        names = {"dt": "tree", "rf": "forest"}
+        names = {"dt": "tree", "rf": "forest", "gbt": "boosted"}
         for alg, clf in self.classifiers.items():
             clf.write().overwrite().save(f"{root}/{names.get(alg, alg)}")
 
@@ -78,7 +82,11 @@ class Detector:
                        VectorSlicer.load(f"{root}/selector"),
                        StringIndexerModel.load(f"{root}/label_indexer"))
         for alg, name, cls in (("dt", "tree", DecisionTreeClassificationModel),
-                               ("rf", "forest", RandomForestClassificationModel)):
+                               ("rf", "forest", RandomForestClassificationModel),
+                               ("gbt", "boosted", GBTClassificationModel),
+                               ("gbt", "boosted", OneVsRestModel)):
+            if alg in det.classifiers:
+                continue
             try:
                 det.classifiers[alg] = cls.load(f"{root}/{name}")
             except Exception as exc:  # a root may hold only one classifier
@@ -116,9 +124,16 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
 
 
 def fit(prep: PreparedTraining, algorithm: str, weight_col: str | None = None, **kw):
-    """Fit one classifier on the prepared rows and record its fit time."""
-    est = {"dt": models.tree, "rf": models.forest, "gbt": models.boosted}[algorithm](
-        prep.max_bins, weight_col, **kw)
+    """Fit one classifier on the prepared rows and record its fit time.
+
+    Boosted trees separate two classes; with more class values one boosted
+    model per class is fitted against the rest.
+    """
+    if algorithm == "gbt" and len(prep.detector.label_indexer.labels) > 2:
+        est = models.one_vs_rest_boosted(prep.max_bins, parallelism=3)
+    else:
+        est = {"dt": models.tree, "rf": models.forest, "gbt": models.boosted}[algorithm](
+            prep.max_bins, weight_col, **kw)
     t0 = time.time()
     model = est.fit(prep.rows)
     prep.detector.fit_seconds[algorithm] = time.time() - t0

@@ -19,3 +19,15 @@ def test_train_from_record_files_then_load(spark, data_root, tmp_path):
         training.labelled_clean(spark, f"{data_root}/sf0.01"))
     acc = scored.select(F.avg((F.col("label") == F.col("predictedLabel")).cast("double"))).collect()[0][0]
     assert acc >= 0.9
+
+
+def test_boosted_artifacts_save_and_load(spark, data_root, tmp_path):
+    records = f"{data_root}/sf0.001/conn_records.parquet"
+    root = str(tmp_path / "models")
+    fits = {r["algorithm"] for r in jobs.run_training(spark, records, root, boosted=True).collect()}
+    assert fits == {"dt", "rf", "gbt"}
+    det = training.Detector.load(root)
+    assert set(det.classifiers) == {"dt", "rf", "gbt"}
+    scored = det.scoring_model("gbt").transform(training.labelled_clean(spark, f"{data_root}/sf0.001"))
+    acc = scored.select(F.avg((F.col("label") == F.col("predictedLabel")).cast("double"))).collect()[0][0]
+    assert acc >= 0.9
