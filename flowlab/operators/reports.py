@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.quality import is_finite
+from flowlab.functions.timeparts import utc_truncate
 
 
 def detection_timeline(docs: DataFrame, width: str = "1 minute", time_col: str = "timestamp") -> DataFrame:
@@ -52,8 +53,9 @@ def finite_sum(c: str):
 
 
 def traffic_profile(flows: DataFrame, time_col: str, unit: str, class_col: str) -> DataFrame:
-    """Connections and byte totals per time unit (UTC) and class."""
-    return (flows.groupBy(F.date_trunc(unit, F.col(time_col)).alias(unit), F.col(class_col).alias("label"))
+    """Connections and byte totals per UTC hour or day and class."""
+    seconds = {"hour": 3_600, "day": 86_400}[unit]
+    return (flows.groupBy(utc_truncate(F.col(time_col), seconds).alias(unit), F.col(class_col).alias("label"))
             .agg(F.count(F.lit(1)).alias("flows"), finite_sum("src_bytes").alias("src_bytes"),
                  finite_sum("dst_bytes").alias("dst_bytes")))
 

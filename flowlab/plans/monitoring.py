@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flowlab.functions import labels as L
 from flowlab.functions.quality import features_complete
 from flowlab.functions.records import parse_messages
+from flowlab.functions.timeparts import utc_day
 from flowlab.operators import audits, dedupe, reports, sketches
 from flowlab.operators.cleaning import clean_records
 from flowlab.schema import CATEGORICAL, NUMERIC
@@ -83,7 +84,7 @@ def daily_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections per UTC day and attack family."""
     pairs = L.taxonomy_pairs(tables.attack_types(spark, data_dir))
     flows = _unique_flows(spark, data_dir).select("capture_ts", "label")
-    return (flows.groupBy(F.to_date("capture_ts").alias("day"),
+    return (flows.groupBy(utc_day(F.col("capture_ts")).alias("day"),
                           L.traffic_family(F.col("label"), pairs).alias("family"))
             .agg(F.count(F.lit(1)).alias("flows")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import format_record, parse_messages
+from flowlab.functions.timeparts import utc_day
 from flowlab.operators import dedupe
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training as TR
@@ -96,7 +97,7 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic record unchanged in a table partitioned by UTC producer date."""
     base = work_path(spark, "raw-archive")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    out = msgs.withColumn("day", F.to_date("timestamp"))
+    out = msgs.withColumn("day", utc_day(F.col("timestamp")))
     run_to_end(out.writeStream.format("parquet").partitionBy("day")
                .option("path", f"{base}/table").option("checkpointLocation", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select(
