@@ -99,6 +99,7 @@ def test_adaptive_selection_takes_at_least_half(spark, data_dir):
 def test_producer_and_index_options():
     opts = producer_options("broker:9092", "flows")
     assert opts["kafka.acks"] == "all" and opts["kafka.enable.idempotence"] == "true"
+    # the user name is made up for the test
     es = IndexTarget(host="es", id_col="doc_id", options={"es.net.http.auth.user": "made-up-user"}).es_options()
     assert es["es.mapping.id"] == "doc_id" and es["es.write.operation"] == "upsert"
     assert es["es.resource"] == "kdddata" and es["es.net.http.auth.user"] == "made-up-user"
