@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages
-from flowlab.functions.quality import features_complete, record_complete
 from flowlab.operators import chisq, encoding
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans.preparation import labelled_training_records
@@ -172,12 +171,3 @@ def three_class_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = selection_vectors_frame(df, indexer)
     tests = chisq.chi_square_tests(vectors, "featuresForSelection", "label", list(FEATURES))
     return chisq.ranked(tests)
-
-
-def scorable(df: DataFrame) -> DataFrame:
-    """Rows whose 41 features are all present (label not required)."""
-    return df.filter(features_complete())
-
-
-def labelled_clean(df: DataFrame) -> DataFrame:
-    return df.filter(record_complete())
