@@ -131,15 +131,15 @@ def approx_quantile_bucketizer(df: DataFrame, columns: list[str] | tuple[str, ..
                                handleInvalid="keep").fit(df)
 
 
-def exact_quantile_cuts(df: DataFrame, columns: list[str] | tuple[str, ...],
-                        num_buckets: int = RANKING_BUCKETS) -> dict[str, QuantileCuts]:
-    """Exact quantile cuts: q_i is the smallest value with at least i*N/num_buckets rows at or below it.
+def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
+                   num_buckets: int = RANKING_BUCKETS) -> DataFrame:
+    """Exact quantile cuts as a DataFrame: column_name, v (the cut), prev (rows below it), n.
 
-    The running row count over the sorted distinct values is computed in
+    q_i is the smallest value with at least i*N/num_buckets rows at or below
+    it.  The running row count over the sorted distinct values is computed in
     coarse value ranges (from a quantile sketch), each range in its own task,
     and the ranges' totals are offset through a small table of range sums, so
-    no single task sees a whole column.  At most ``num_buckets - 1`` cuts per
-    column come back to the driver.
+    no single task sees a whole column.
     """
     columns = list(columns)
     q = int(num_buckets)
@@ -170,9 +170,14 @@ def exact_quantile_cuts(df: DataFrame, columns: list[str] | tuple[str, ...],
     # q_i lands on v when prev * q < i * n <= cum * q, for some i in 1..q-1 (integer arithmetic)
     i_lo = F.expr(f"(prev * {q}) div n + 1")
     i_hi = F.expr(f"(cum * {q}) div n")
-    cuts = cum.filter(i_lo <= F.least(i_hi, F.lit(q - 1))).select("column_name", "v", "prev", "n")
+    return cum.filter(i_lo <= F.least(i_hi, F.lit(q - 1))).select("column_name", "v", "prev", "n")
+
+
+def exact_quantile_cuts(df: DataFrame, columns: list[str] | tuple[str, ...],
+                        num_buckets: int = RANKING_BUCKETS) -> dict[str, QuantileCuts]:
+    """Exact quantile cuts per column, brought to the driver (at most num_buckets - 1 per column)."""
+    rows = exact_cut_rows(df, columns, num_buckets).collect()
     # every column with rows has at least one cut, and each cut row carries its column's total
-    rows = cuts.collect()
     totals = {r["column_name"]: int(r["n"]) for r in rows}
     out = {}
     for c in columns:
@@ -181,6 +186,26 @@ def exact_quantile_cuts(df: DataFrame, columns: list[str] | tuple[str, ...],
     return out
 
 
+def bucket_frame(cut_rows: DataFrame) -> DataFrame:
+    """column_name, bucket, lower, upper, rows for every bucket of the cut table, empty ones included.
+
+    Bucket b is [cut_b, cut_b+1); bucket 0 starts at -Infinity and the last
+    ends at +Infinity.  Row counts are differences of the rows below each cut.
+    The first cut of a column also emits bucket 0, so the cut table is read once.
+    """
+    by_value = Window.partitionBy("column_name").orderBy("v")
+    ranked = cut_rows.select(
+        "column_name", "v", "prev", F.row_number().over(by_value).alias("b"),
+        F.coalesce(F.lead("v").over(by_value), F.lit(float("inf"))).alias("next_v"),
+        F.coalesce(F.lead("prev").over(by_value), F.col("n")).alias("next_prev"))
+    this = F.struct(F.col("b").cast("int").alias("bucket"), F.col("v").alias("lower"),
+                    F.col("next_v").alias("upper"), (F.col("next_prev") - F.col("prev")).cast("long").alias("rows"))
+    below = F.struct(F.lit(0).alias("bucket"), F.lit(float("-inf")).alias("lower"), F.col("v").alias("upper"),
+                     F.col("prev").cast("long").alias("rows"))
+    items = F.when(F.col("b") == 1, F.array(below, this)).otherwise(F.array(this))
+    return ranked.select("column_name", F.inline(items))
+
+
 class ExactBuckets:
     """Applies exact cuts: a value's bucket is the number of interior cuts at or below it."""
 

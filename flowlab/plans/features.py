@@ -100,9 +100,7 @@ def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantile buckets (10,000 requested) of the wide-range columns with row counts."""
     df = labelled_training_records(spark, data_dir)
-    cuts = encoding.exact_quantile_cuts(df, WIDE)
-    return spark.createDataFrame(encoding.bucket_table(cuts),
-                                 "column_name string, bucket int, lower double, upper double, rows bigint")
+    return encoding.bucket_frame(encoding.exact_cut_rows(df, WIDE))
 
 
 def selection_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
