@@ -105,3 +105,15 @@ def test_approx_cuts_keep_rank_error(spark, data_root):
             assert any(abs(r - i * n / 10_000) <= 0.001 * n + 1
                        for r in (lo + 1, hi) for i in range(max(1, int((r - 0.002 * n) * 10_000 / n)),
                                                             min(9_999, int((r + 0.002 * n) * 10_000 / n) + 1) + 1))
+
+
+def test_bucket_frame_matches_cut_list(spark):
+    rnd = random.Random(11)
+    # made-up columns: one with a hot value at the bottom, one spread out
+    rows = [(0.0 if i % 3 == 0 else float(rnd.randint(1, 300)), float(rnd.randint(-50, 50))) for i in range(600)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    for q in (7, 100):
+        frame = sorted(tuple(r) for r in encoding.bucket_frame(encoding.exact_cut_rows(df, ["a", "b"], q)).collect())
+        listed = sorted(encoding.bucket_table(encoding.exact_quantile_cuts(df, ["a", "b"], q)))
+        assert frame == listed
+        assert sum(r[4] for r in frame if r[0] == "a") == 600
