@@ -67,6 +67,16 @@ def rank_features(df: DataFrame, class_col: str = "label", exact: bool = True,
     return Ranking(indexer, vectors, tests, selected, cuts, label_indexer)
 
 
+def adaptive_selector(selection: DataFrame, input_col: str = "featuresForSelection",
+                      output_col: str = "selectedFeatures") -> VectorSlicer:
+    """Slicer that keeps the adaptively selected slots of the bucketed ranking vector.
+
+    ``selection`` is the (per-feature, small) result of the adaptive p-value rule.
+    """
+    indices = sorted(int(r["feature_index"]) for r in selection.select("feature_index").collect())
+    return VectorSlicer(inputCol=input_col, outputCol=output_col, indices=indices)
+
+
 def selector(indices: list[int], input_col: str = "features",
              output_col: str = "selectedFeatures") -> VectorSlicer:
     """Cut the raw model vector down to the chosen slots (ascending order)."""

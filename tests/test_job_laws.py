@@ -103,3 +103,18 @@ def test_producer_and_index_options():
     es = IndexTarget(host="es", id_col="doc_id", options={"es.net.http.auth.user": "made-up-user"}).es_options()
     assert es["es.mapping.id"] == "doc_id" and es["es.write.operation"] == "upsert"
     assert es["es.resource"] == "kdddata" and es["es.net.http.auth.user"] == "made-up-user"
+
+
+def test_adaptive_selector_slices_the_ranking_vector(spark, data_dir):
+    from pyspark.ml.functions import vector_to_array
+    from flowlab.operators import chisq
+    from flowlab.operators.encoding import fit_category_indexer
+    from flowlab.plans.preparation import labelled_training_records
+    df = labelled_training_records(spark, data_dir)
+    vectors, _ = features.selection_vectors_frame(df, fit_category_indexer(df, CATEGORICAL))
+    tests = chisq.chi_square_tests(vectors, "featuresForSelection", "label", list(features.FEATURES))
+    chosen = chisq.adaptive_fpr_selection(tests)
+    slicer = features.adaptive_selector(chosen)
+    row = slicer.transform(vectors).select(vector_to_array("featuresForSelection").alias("a"),
+                                           vector_to_array("selectedFeatures").alias("s")).first()
+    assert row["s"] == [row["a"][i] for i in slicer.getIndices()]
