@@ -1,7 +1,7 @@
 """Command-line entry points for the two long-running jobs.
 
-    spark-submit -m flowlab.jobs train --records PATH --models ROOT
-    spark-submit -m flowlab.jobs score --servers HOSTS --topic NAME --models ROOT
+    spark-submit --py-files flowlab.zip flowlab/jobs.py train --records PATH --models ROOT
+    spark-submit --py-files flowlab.zip flowlab/jobs.py score --servers HOSTS --topic NAME --models ROOT
                  [--algorithm dt|rf|gbt] [--index-host HOST|console] [--index-folder DIR]
                  [--checkpoint DIR]
 

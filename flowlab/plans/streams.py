@@ -7,25 +7,17 @@ The functions return the job's result table, read back from its sink.
 """
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.functions import labels as L
-from flowlab.functions.records import format_record, parse_messages
-from flowlab.functions.timeparts import utc_day
+from flowlab.functions.records import format_record
 from flowlab.operators import dedupe
-from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training as TR
 from flowlab.session import work_path
 from flowlab.sources import tables
 from flowlab.sources.index import IndexTarget, stream_writer
 from flowlab.sources.topic import landing_records
-from flowlab.streaming import scoring, state
-
-log = logging.getLogger("flowlab.streams")
-
+from flowlab.streaming import aggregates, scoring, state
 
 def run_to_end(writer) -> None:
     """Start a stream writer, process everything available, and wait for it to stop."""
@@ -97,12 +89,9 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic record unchanged in a table partitioned by UTC producer date."""
     base = work_path(spark, "raw-archive")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    out = msgs.withColumn("day", utc_day(F.col("timestamp")))
-    run_to_end(out.writeStream.format("parquet").partitionBy("day")
-               .option("path", f"{base}/table").option("checkpointLocation", f"{base}/checkpoint"))
+    run_to_end(aggregates.archive_writer(msgs, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
-        F.col("day").cast("date").alias("day"))
+        *aggregates.RAW_COLUMNS, F.col("day").cast("date").alias("day"))
 
 
 def _running_aggregate(spark: SparkSession, agg: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -116,8 +105,7 @@ def _running_aggregate(spark: SparkSession, agg: DataFrame, name: str, keys: lis
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct non-null value once, with the number of messages that carried it."""
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    agg = msgs.filter(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
-    return _running_aggregate(spark, agg, "dedupe", ["value"])
+    return _running_aggregate(spark, aggregates.value_copies(msgs), "dedupe", ["value"])
 
 
 def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
@@ -128,22 +116,14 @@ def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | N
     (e.g. "6 hours") a watermark lets Spark drop state of closed windows.
     """
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    if late_limit:
-        msgs = msgs.withWatermark("timestamp", late_limit)
-    agg = (msgs.groupBy(F.window("timestamp", "5 minutes").start.alias("window_start"), "partition")
-           .agg(F.count(F.lit(1)).alias("messages")))
+    agg = aggregates.rate_windows(msgs, "5 minutes", late_limit)
     return _running_aggregate(spark, agg, "rate-windows", ["window_start", "partition"])
 
 
 def stream_label_share_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
     """Hourly share of attack records among clean labelled stream records (see ``late_limit`` above)."""
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    if late_limit:
-        msgs = msgs.withWatermark("timestamp", late_limit)
-    parsed = clean_records(parse_messages(msgs, keep=["timestamp"]))
-    agg = (parsed.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("records"),
-                F.count_if(L.two_class(F.col("label")) == F.lit(L.ATTACK)).alias("attacks")))
+    agg = aggregates.label_share_windows(msgs, "1 hour", late_limit)
     cur = _running_aggregate(spark, agg, "label-share", ["window_start"])
     return cur.withColumn("attack_share", F.col("attacks") / F.col("records"))
 
@@ -153,10 +133,7 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _saved_model(spark, data_dir)
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     scored = scoring.classify_messages(msgs, model)
-    agg = (scored.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("scored"),
-                F.count_if(F.col("predictedLabel") == F.lit(L.ATTACK)).alias("predicted_attacks")))
-    return _running_aggregate(spark, agg, "alert-counts", ["window_start"])
+    return _running_aggregate(spark, aggregates.alert_counts(scored), "alert-counts", ["window_start"])
 
 
 # --- batch ingest and table maintenance ---------------------------------------------------------
