@@ -55,3 +55,24 @@ def test_parse_matches_plain_python(spark, data_root, scale):
         if not all(_same(x, y) for x, y in zip(want, got)):
             bad.append((raw[(r["topic"], r["partition"], r["offset"])], got, want))
     assert not bad, bad[:3]
+
+
+def test_published_values_parse_back(spark, data_root):
+    from flowlab.functions.records import parse_records
+    from flowlab.plans import streams
+    data_dir = f"{data_root}/sf0.01"
+    published = streams.publish_flows_to_topic(spark, data_dir)
+    records = spark.read.parquet(f"{data_dir}/conn_records.parquet").select("flow_id", *RECORD_FIELDS)
+    back = parse_records(published, "value",
+                         keep=["flow_id"])
+    want = {}
+    for r in records.collect():
+        want.setdefault(r["flow_id"], set()).add(tuple("nan" if isinstance(r[c], float) and math.isnan(r[c])
+                                                       else (None if c == "label" and r[c] == "" else r[c])
+                                                       for c in RECORD_FIELDS))
+    n = 0
+    for r in back.collect():
+        got = tuple("nan" if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in RECORD_FIELDS)
+        assert got in want[r["flow_id"]], (r["flow_id"], got)
+        n += 1
+    assert n == records.count()
