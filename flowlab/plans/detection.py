@@ -130,11 +130,10 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "majority_share double")
 
 
-def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf") -> DataFrame:
-    """Score clean training records with the saved artifacts and decode predictions."""
-    root, _, prep = TR.train_and_save(spark, data_dir)
-    prep.rows.unpersist()
-    det = TR.Detector.load(root)
+def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf",
+                      models_root: str | None = None) -> DataFrame:
+    """Score clean training records with saved artifacts (trained first unless a root is given)."""
+    det = TR.saved_or_trained(spark, data_dir, models_root)
     rows = _two_class_rows(spark, data_dir)
     scored = det.scoring_model(algorithm).transform(rows)
     return scored.select("flow_id", "label", vector_to_array("probability").alias("probability"),
@@ -155,15 +154,13 @@ def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "flow_id").select("flow_id", "predicted_before", "predicted_after")
 
 
-def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_agreement(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
     """How often the saved tree and forest agree on clean stream records.
 
     Each model scores the clean records in its own narrow pass; the two
     predictions meet in a join on the message position.
     """
-    root, _, prep = TR.train_and_save(spark, data_dir)
-    prep.rows.unpersist()
-    det = TR.Detector.load(root)
+    det = TR.saved_or_trained(spark, data_dir, models_root)
     msgs = clean_records(parse_messages(tables.flow_messages(spark, data_dir)))
     keys = ["topic", "partition", "offset"]
     tree = det.scoring_model("dt").transform(msgs).select(*keys, F.col("predictedLabel").alias("by_tree"))

@@ -15,7 +15,7 @@ from flowlab.operators import dedupe
 from flowlab.plans import training as TR
 from flowlab.session import work_path
 from flowlab.sources import tables
-from flowlab.sources.index import IndexTarget, stream_writer
+from flowlab.sources.index import IndexTarget, read_index, stream_writer
 from flowlab.sources.topic import landing_records
 from flowlab.streaming import aggregates, scoring, state
 
@@ -27,10 +27,9 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
-def _saved_model(spark: SparkSession, data_dir: str, algorithm: str = "rf"):
-    root, _, prep = TR.train_and_save(spark, data_dir)
-    prep.rows.unpersist()
-    return TR.Detector.load(root).scoring_model(algorithm)
+def _saved_model(spark: SparkSession, data_dir: str, algorithm: str = "rf", models_root: str | None = None):
+    """The scoring model from saved artifacts: those under ``models_root``, or freshly trained ones."""
+    return TR.saved_or_trained(spark, data_dir, models_root).scoring_model(algorithm)
 
 
 def score_stream(spark: SparkSession, msgs: DataFrame, model, target: IndexTarget, checkpoint: str,
@@ -41,19 +40,23 @@ def score_stream(spark: SparkSession, msgs: DataFrame, model, target: IndexTarge
 
 
 def stream_scoring_job(spark: SparkSession, data_dir: str, algorithm: str = "rf",
-                       host: str | None = None) -> DataFrame:
+                       host: str | None = None,
+                       models_root: str | None = None) -> DataFrame:
     """Classify every clean labelled topic record with the saved models and append it to the index."""
-    model = _saved_model(spark, data_dir, algorithm)
+    model = _saved_model(spark, data_dir, algorithm, models_root)
     base = work_path(spark, "scoring")
     target = IndexTarget(host=host, folder=f"{base}/index")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    run_to_end(score_stream(spark, msgs, model, target, f"{base}/checkpoint"))
-    return spark.read.parquet(target.folder)
+    writer = score_stream(spark, msgs, model, target, f"{base}/checkpoint")
+    run_to_end(writer)
+    schema = scoring.classify_messages(msgs, model).schema
+    return read_index(spark, target, schema)
 
 
-def score_unlabelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unlabelled_flows(spark: SparkSession, data_dir: str,
+                           models_root: str | None = None) -> DataFrame:
     """Classify every topic record with complete features, labelled or not."""
-    model = _saved_model(spark, data_dir)
+    model = _saved_model(spark, data_dir, models_root=models_root)
     base = work_path(spark, "scoring-all")
     target = IndexTarget(folder=f"{base}/index")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
@@ -61,9 +64,10 @@ def score_unlabelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target.folder)
 
 
-def index_upsert_classified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
+                                  models_root: str | None = None) -> DataFrame:
     """Store classified flows under ids derived from topic, partition and offset."""
-    model = _saved_model(spark, data_dir)
+    model = _saved_model(spark, data_dir, models_root=models_root)
     base = work_path(spark, "index-upsert")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     keys = ["topic", "partition", "offset"]
@@ -74,9 +78,10 @@ def index_upsert_classified_flows(spark: SparkSession, data_dir: str) -> DataFra
     return state.latest_by_key(spark, f"{base}/index", keys)
 
 
-def directory_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_stream_scoring(spark: SparkSession, data_dir: str,
+                             models_root: str | None = None) -> DataFrame:
     """Classify clean record lines from landing files with the saved forest."""
-    model = _saved_model(spark, data_dir)
+    model = _saved_model(spark, data_dir, models_root=models_root)
     base = work_path(spark, "landing-scoring")
     lines = tables.stream_table(spark, data_dir, tables.LANDING_LINES)
     out = scoring.classify_lines(lines, model)
@@ -128,9 +133,10 @@ def stream_label_share_windows(spark: SparkSession, data_dir: str, late_limit: s
     return cur.withColumn("attack_share", F.col("attacks") / F.col("records"))
 
 
-def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_counts(spark: SparkSession, data_dir: str,
+                        models_root: str | None = None) -> DataFrame:
     """Scored and predicted-attack records per minute of processing time."""
-    model = _saved_model(spark, data_dir)
+    model = _saved_model(spark, data_dir, models_root=models_root)
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     scored = scoring.classify_messages(msgs, model)
     return _running_aggregate(spark, aggregates.alert_counts(scored), "alert-counts", ["window_start"])

@@ -168,6 +168,14 @@ def train_and_save(spark: SparkSession, data_dir: str, root: str | None = None,
     return root, det, prep
 
 
+def saved_or_trained(spark: SparkSession, data_dir: str, models_root: str | None = None) -> Detector:
+    """Artifacts saved under ``models_root``; without one, train on the tables and save first."""
+    if models_root is None:
+        models_root, _, prep = train_and_save(spark, data_dir)
+        prep.rows.unpersist()
+    return Detector.load(models_root)
+
+
 def predictions_frame(prep: PreparedTraining, model) -> DataFrame:
     """flow_id, label (class name) and prediction (class name) for each training row."""
     dec = models.decoder(prep.detector.label_indexer, "prediction", "prediction_name")

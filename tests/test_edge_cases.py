@@ -46,4 +46,8 @@ def test_stream_scoring_equals_batch(spark, data_root, tmp_path):
     streams.run_to_end(streams.score_stream(spark, tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES),
                                             model, target, str(tmp_path / "ck"), keep=keys))
     assert spark.read.parquet(target.folder).count() == batch.count()
+    # the job itself, with the saved artifacts instead of a fresh training run
+    job = streams.stream_scoring_job(spark, data_dir, models_root=root).drop("timestamp")
+    assert job.exceptAll(batch.drop("topic", "partition", "offset")).count() == 0
+    assert job.count() == batch.count()
 
