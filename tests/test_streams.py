@@ -19,25 +19,27 @@ def _messages_in_files(spark, data_root, folder, parts=3):
 
 
 def test_archive_restart_adds_no_rows(spark, data_root, tmp_path):
+    from flowlab.streaming.aggregates import archive_writer
     src = tmp_path / "src"
     src.mkdir()
     msgs = _messages_in_files(spark, data_root, tmp_path / "stage")
     schema = msgs.schema
-    for f in (tmp_path / "stage").glob("msgs-*.parquet"):
-        shutil.copy(f, src / f.name)
+    parts = sorted((tmp_path / "stage").glob("msgs-*.parquet"))
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
 
-    q = streams.run_to_end  # the job's own runner: availableNow, then stop
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-    first = (stream.withColumn("day", F.to_date("timestamp")).writeStream.format("parquet")
-             .partitionBy("day").option("path", out).option("checkpointLocation", ck)
-             .trigger(processingTime="0 seconds").start())
-    first.processAllAvailable()
-    first.stop()
-    # restart on the same checkpoint: nothing is read twice
-    q(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-      .withColumn("day", F.to_date("timestamp")).writeStream.format("parquet")
-      .partitionBy("day").option("path", out).option("checkpointLocation", ck))
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.run_to_end(archive_writer(stream, out, ck))
+
+    shutil.copy(parts[0], src / parts[0].name)
+    run()
+    first = spark.read.parquet(out).count()
+    assert 0 < first < msgs.count()
+    # new files arrive while the job is stopped; the restart reads only those
+    for f in parts[1:]:
+        shutil.copy(f, src / f.name)
+    run()
+    run()
     got = spark.read.parquet(out)
     assert got.count() == msgs.count()
     assert got.select("topic", "partition", "offset").distinct().count() == msgs.count()
