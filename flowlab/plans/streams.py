@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.functions.records import format_record
+from flowlab.functions.quality import features_complete
+from flowlab.functions.records import format_record, parse_messages
 from flowlab.operators import dedupe
+from flowlab.operators.cleaning import clean_records
+from flowlab.operators.encoding import stack_columns
 from flowlab.plans import training as TR
+from flowlab.schema import CATEGORICAL
 from flowlab.session import work_path
 from flowlab.sources import tables
 from flowlab.sources.index import IndexTarget, read_index, stream_writer
@@ -142,6 +146,22 @@ def stream_alert_counts(spark: SparkSession, data_dir: str,
     return _running_aggregate(spark, aggregates.alert_counts(scored), "alert-counts", ["window_start"])
 
 
+def stream_unseen_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of stream category values that no clean training record holds.
+
+    The training vocabulary (one row per column and value, bounded by the
+    categories) is the static side of a stream-static anti join; messages
+    whose 41 features are all present are checked, labelled or not.
+    """
+    train = clean_records(tables.conn_records(spark, data_dir))
+    seen = stack_columns(train, CATEGORICAL).select("column_name", "value").distinct()
+    msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
+    values = stack_columns(parse_messages(msgs).filter(features_complete()), CATEGORICAL)
+    unseen = values.join(seen, ["column_name", "value"], "left_anti")
+    agg = unseen.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("messages"))
+    return _running_aggregate(spark, agg, "unseen-categories", ["column_name", "value"])
+
+
 # --- batch ingest and table maintenance ---------------------------------------------------------
 
 def landing_to_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,13 @@ def test_index_upsert_one_document_per_message(spark, data_root):
     n = docs.count()
     assert n == docs.select("topic", "partition", "offset").distinct().count()
     assert n == streams.stream_scoring_job(spark, data_dir).count()
+
+
+def test_unseen_category_alerts_equal_batch_result(spark, data_root):
+    from flowlab.plans import monitoring
+    data_dir = f"{data_root}/sf0.01"
+    streamed = {(r["column_name"], r["value"]): r["messages"]
+                for r in streams.stream_unseen_category_alerts(spark, data_dir).collect()}
+    batch = {(r["column_name"], r["value"]): r["messages"]
+             for r in monitoring.unseen_category_values(spark, data_dir).collect()}
+    assert streamed == batch and batch
