@@ -97,3 +97,18 @@ def test_unseen_category_alerts_equal_batch_result(spark, data_root):
     batch = {(r["column_name"], r["value"]): r["messages"]
              for r in monitoring.unseen_category_values(spark, data_dir).collect()}
     assert streamed == batch and batch
+
+
+def test_console_target_needs_no_folder(spark, data_root, tmp_path):
+    from flowlab.sources import tables
+    from flowlab.sources.index import IndexTarget, read_index, stream_writer
+    msgs = tables.stream_table(spark, f"{data_root}/sf0.001", tables.FLOW_MESSAGES)
+    target = IndexTarget(host="console")
+    streams.run_to_end(stream_writer(msgs.select("topic", "partition", "offset"), target, str(tmp_path / "ck")))
+    assert read_index(spark, target, "topic string, partition int, offset long").count() == 0
+    try:
+        stream_writer(msgs, IndexTarget(folder=str(tmp_path / "x")), None)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised
