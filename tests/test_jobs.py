@@ -31,3 +31,18 @@ def test_boosted_artifacts_save_and_load(spark, data_root, tmp_path):
     scored = det.scoring_model("gbt").transform(training.labelled_clean(spark, f"{data_root}/sf0.001"))
     acc = scored.select(F.avg((F.col("label") == F.col("predictedLabel")).cast("double"))).collect()[0][0]
     assert acc >= 0.9
+
+
+def test_scoring_rejects_unknown_algorithm_and_missing_connector(spark, tmp_path):
+    import pytest
+    from flowlab.sources.topic import topic_stream
+    with pytest.raises(ValueError):
+        jobs.run_scoring(spark, "broker:9092", "flows", str(tmp_path), algorithm="xg")
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        has_connector = True
+    except Exception:
+        has_connector = False
+    if not has_connector:
+        with pytest.raises(RuntimeError, match="Kafka connector"):
+            topic_stream(spark, "broker:9092", "flows")
