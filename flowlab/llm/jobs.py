@@ -7,8 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.llm import byte_bpe, language, toxicity
+from flowlab.llm.benchmark_leaks import leaks
+from flowlab.llm.exact_duplicates import exact_duplicate_groups
 from flowlab.llm.near_duplicates import near_duplicate_groups
+from flowlab.llm.page_text import page_text
+from flowlab.llm.repeated_lines import drop_repeated_lines
 from flowlab.llm.token_counts import token_count
+from flowlab.llm.web_archives import read_archives, write_archives
 from flowlab.sources.tables import read_table
 
 # Texts of more tokens than this don't fit the context of a small model.
@@ -92,3 +97,39 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                          (F.col("id") == F.col("component")).alias("kept"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with the passage and its distance from the item."""
+    found = leaks(F.col("text"), read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    return (read_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("leak"))
+            .select("doc_id", F.col("leak.item").alias("item_id"), "leak.distance", "leak.passage"))
+
+
+def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal documents that each document belongs to, and which one stays."""
+    groups = exact_duplicate_groups(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier one holds them, and a fingerprint of the rest."""
+    left = drop_repeated_lines(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return left.select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    pages = read_table(spark, data_dir, "pages")
+    back = read_archives(write_archives(pages, "page_id", "url", "html"))
+    kind = pages.schema["page_id"].dataType
+    # a revisit record tells the length and digest of the payload that it stands for
+    return back.select(F.col("id").cast(kind).alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+                       F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+                       F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, laid out as a reader sees it."""
+    return read_table(spark, data_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))

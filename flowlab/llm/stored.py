@@ -21,7 +21,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def rows_with(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` occurs in ``ids``, a stored table of distinct values."""
+def rows_with(df: DataFrame, ids: DataFrame, column: str, absent: bool = False) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``ids``, a stored table of distinct values, or doesn't."""
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return df.join(wanted, column, "left_semi")
+    return df.join(wanted, column, "left_anti" if absent else "left_semi")
+
+
+def looked_up(df: DataFrame, details: DataFrame, column: str) -> DataFrame:
+    """All rows of ``df`` with the columns that ``details``, a stored table, has for some of them."""
+    return df.join(F.broadcast(details) if details.count() <= BROADCAST_IDS else details, column, "left")
