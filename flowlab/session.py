@@ -2,11 +2,13 @@
 
 Jobs that cut lineage, save models or keep streaming checkpoints write under
 the folder the cluster names in ``spark.checkpoint.dir``.  That folder must be
-shared by every executor (HDFS, S3, a network mount), so nothing here ever
-falls back to a machine-local temporary folder.
+shared by every executor (HDFS, S3, a network mount).  Only a session in local
+mode, whose executor is the driver itself, may leave it unset.
 """
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="flowlab-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor shares")
