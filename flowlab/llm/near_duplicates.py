@@ -1,8 +1,8 @@
 """Groups of nearly equal texts, found by min-max hashing.
 
-A text is the set of its five-word shingles.  Under each of 64 random orders
-both the smallest and the largest shingle are kept, so 64 hash evaluations give
-a signature of 128 values.  Texts that agree in a band of four values are
+A text is the set of its five-word shingles.  Under each of 128 random orders
+both the smallest and the largest shingle are kept, so 128 hash evaluations give
+a signature of 256 values.  Texts that agree in a band of four values are
 compared:
 
 1. Texts with equal shingle sets are represented by the one with the smallest id.
@@ -34,11 +34,12 @@ from flowlab.llm.stored import rows_with, stored
 SHINGLE_WORDS = 5
 # Texts are linked if 100 * shared shingles >= 75 * all their shingles.
 SIMILAR_PERCENT = 75
-ORDERS = 64
+ORDERS = 128
 BANDS = 32
-# Signatures agree in the share of values that the sets have in common, give or take 0.04;
+BAND_BYTES = 4 * 4
+# Signatures agree in the share of values that the sets have in common, give or take 0.03;
 # pairs below this share are not looked at further.
-LEAST_ESTIMATE = 0.65
+LEAST_ESTIMATE = 0.67
 # Buckets are compared in blocks of about so many texts.
 BLOCK = 4096
 
@@ -150,14 +151,17 @@ def _agreement(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different components with agreeing signatures, from rows sorted by block.
 
-    Rows are (block, id, component, side, signature).  In a block with two
-    sides only pairs across them are compared.
+    Rows are (block, band, id, component, side, signature).  In a block with
+    two sides only pairs across them are compared.  A pair that shares buckets
+    of several bands comes out of the first one only.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         component, side = (rows.column(k).to_numpy() for k in ("component", "side"))
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
         names, place, sizes = np.unique(component, return_inverse=True, return_counts=True)
         two_sided = side.min() != side.max()
+        band = rows.column("band")[0].as_py()
+        banded = values[:, :4 * BANDS].reshape(len(rows), BANDS, 4)
         largest = place == sizes.argmax()
         pairs = []
         for k in np.flatnonzero(~largest):
@@ -166,6 +170,7 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if two_sided:
                 others = others[side[others] != side[k]]
             near = others[(values[others] == values[k]).mean(axis=1) >= LEAST_ESTIMATE]
+            near = near[(banded[near] == banded[k]).all(axis=2).argmax(axis=1) == band]
             pairs.append(np.stack([np.full(len(near), k), near]))
         found = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
         ids = rows.column("id").combine_chunks()
@@ -187,7 +192,7 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _still_apart(members: DataFrame, leaders: DataFrame, component: DataFrame) -> DataFrame:
     """Close pairs (a, b) of different components that share a bucket."""
     placed = (members.join(component, members["id"] == component["node"], "left")
-              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+              .select("band", "bucket", "id", F.coalesce("component", "id").alias("component")))
     mixed = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"),
                                           F.max("component").alias("last")).where("first != last")
              .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts")))
@@ -197,7 +202,7 @@ def _still_apart(members: DataFrame, leaders: DataFrame, component: DataFrame) -
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .join(leaders.select("id", "signature"), "id")
            .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-                   "id", "component", (F.col("part") > F.col("other")).cast("int").alias("side"), "signature"))
+                   "band", "id", "component", (F.col("part") > F.col("other")).cast("int").alias("side"), "signature"))
     kind = leaders.schema["id"].dataType.simpleString()
     return (met.repartition("block").sortWithinPartitions("block")
             .mapInArrow(_close_pairs, f"a {kind}, b {kind}"))
@@ -216,21 +221,20 @@ def near_duplicate_groups(texts: DataFrame, id_column: str, text_column: str) ->
     leaders = stored(usable.groupBy("digest").agg(F.min(F.struct("id", "signature")).alias("leader"))
                      .select("digest", "leader.*"), "leaders")
 
-    width = 4 * 2 * ORDERS // BANDS
     bands = leaders.select("id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.struct(k.alias("band"), F.xxhash64(k, F.substring("signature", k * width + 1, F.lit(width)))
+        lambda k: F.struct(k.alias("band"), F.xxhash64(k, F.substring("signature", k * BAND_BYTES + 1, F.lit(BAND_BYTES)))
                            .alias("bucket")))).alias("b")).select("id", "b.*")
     # the central text differs between bands, lest one odd text stand in the middle everywhere
     buckets = (bands.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min(F.struct(F.xxhash64(F.col("band") % 8, "id"), "id"))["id"].alias("centre"))
         .where("size > 1"))
-    members = stored(bands.select("bucket", "id").join(buckets, "bucket"), "buckets")
+    members = stored(bands.join(buckets, "bucket"), "buckets")
 
     spokes = members.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     links = stored(_confirmed(_agreement(spokes.distinct(), leaders), texts), "links")
     component = stored(connected_components(links), "components")
-    rest = _still_apart(members.select("bucket", "id"), leaders, component)
+    rest = _still_apart(members.select("band", "bucket", "id"), leaders, component)
     more = _confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts)
     component = connected_components(stored(links.union(more), "links"))
 
