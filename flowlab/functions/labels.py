@@ -83,4 +83,4 @@ def traffic_family(label: Column, pairs: list[tuple[str, str]]) -> Column:
 
 def normalise_spelling(label: Column) -> Column:
     """Lower-case, trim white space, then strip trailing dots."""
-    return F.regexp_replace(F.trim(F.lower(label)), r"\.+$", "")
+    return F.regexp_replace(F.btrim(F.lower(label), F.lit(" \t\n\r\u000b\u000c")), r"\.+$", "")

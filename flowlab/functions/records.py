@@ -28,7 +28,13 @@ NUMBER_PADDING = " \t\n\r\u000b\u000c"
 
 _RAW_DDL = ", ".join(f"`{n}` string" for n in RECORD_FIELDS)
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false"}
+                "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+# The text parser takes up to 20,480 fields, so a longer text may have more and is cut after the
+# last field that counts.  A field is quoted text with what follows it, or text up to a comma.
+_LONG_TEXT = 20_000
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_COUNTED_FIELDS = rf"(?s)\A{_FIELD}(?:,{_FIELD}){{0,{len(RECORD_FIELDS) - 1}}}+"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -52,7 +58,8 @@ def parse_text(text: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Split one record line into a struct of 43 raw text fields."""
-    return F.from_csv(text, _RAW_DDL, _CSV_OPTIONS)
+    counted = F.when(F.length(text) > _LONG_TEXT, F.regexp_extract(text, _COUNTED_FIELDS, 0)).otherwise(text)
+    return F.from_csv(counted, _RAW_DDL, _CSV_OPTIONS)
 
 
 def parse_records(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -105,7 +112,7 @@ def format_record(fields: list[str] | tuple[str, ...] = RECORD_FIELDS) -> Column
     return F.to_csv(F.struct(*parts), {"ignoreLeadingWhiteSpace": "false",
                                        "ignoreTrailingWhiteSpace": "false",
                                        "nullValue": "", "emptyValue": "",
-                                       "quoteAll": "false"})
+                                       "quoteAll": "false", "escape": '"'})
 
 
 def strip_carriage_return(line: Column) -> Column:

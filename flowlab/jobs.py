@@ -3,7 +3,7 @@
     spark-submit --py-files flowlab.zip flowlab/jobs.py train --records PATH --models ROOT
     spark-submit --py-files flowlab.zip flowlab/jobs.py score --servers HOSTS --topic NAME --models ROOT
                  [--algorithm dt|rf|gbt] [--index-host HOST|console] [--index-folder DIR]
-                 [--checkpoint DIR]
+                 --checkpoint DIR (not needed for the console)
 
 ``train`` reads headerless record files (or a Parquet table) with the fixed
 schema, trains tree and forest and saves every artifact under ROOT.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowlab.functions import labels as L
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training
-from flowlab.session import build_session, work_path
+from flowlab.session import build_session
 from flowlab.sources.index import IndexTarget, stream_writer
 from flowlab.sources.records import read_record_files, typed_records
 from flowlab.sources.topic import topic_stream
@@ -50,7 +50,8 @@ def run_scoring(spark: SparkSession, servers: str, topic: str, models_root: str,
         raise ValueError("algorithm must be 'dt', 'rf' or 'gbt'")
     model = training.Detector.load(models_root).scoring_model(algorithm)
     target = IndexTarget(host=index_host, folder=index_folder)
-    checkpoint = checkpoint or (None if target.is_console else work_path(spark, "scoring-checkpoint"))
+    if not checkpoint and not target.is_console:
+        raise ValueError("name a checkpoint folder, so that a restart goes on where the stream stopped")
     out = classify_messages(topic_stream(spark, servers, topic), model)
     return stream_writer(out, target, checkpoint).start()
 

@@ -7,84 +7,25 @@ nothing extra.  There is no cap on the number of distinct values per feature.
 """
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 # Step added to the p-value threshold, and the margin that makes the final threshold inclusive.
 FPR_STEP = 0.001
 FPR_MARGIN = 0.000001
 
 
-def _survival_function():
-    """Build the chi-squared upper-tail function.
-
-    Everything it needs is defined inside, so Spark ships it to Python
-    workers by value and they need no copy of this package.
-    """
-    import math
-
-    def upper_gamma_regularized(a: float, x: float) -> float:
-        """Q(a, x) = Gamma(a, x) / Gamma(a): series below a + 1, continued fraction above."""
-        if x <= 0.0:
-            return 1.0
-        if math.isinf(x):
-            return 0.0
-        log_front = -x + a * math.log(x) - math.lgamma(a)
-        if x < a + 1.0:
-            term = total = 1.0 / a
-            ap = a
-            for _ in range(100_000):
-                ap += 1.0
-                term *= x / ap
-                total += term
-                if abs(term) < abs(total) * 1e-16:
-                    break
-            return max(0.0, 1.0 - total * math.exp(log_front))
-        tiny = 1e-300
-        b = x + 1.0 - a
-        c = 1.0 / tiny
-        d = 1.0 / b
-        h = d
-        for i in range(1, 100_000):
-            an = -i * (i - a)
-            b += 2.0
-            d = an * d + b
-            d = tiny if abs(d) < tiny else d
-            c = b + an / c
-            c = tiny if abs(c) < tiny else c
-            d = 1.0 / d
-            delta = d * c
-            h *= delta
-            if abs(delta - 1.0) < 1e-16:
-                break
-        return min(1.0, math.exp(log_front) * h)
-
-    def survival(statistic, dof) -> float:
-        """Upper-tail probability of the chi-squared distribution; 1 when dof is 0."""
-        if statistic is None or dof is None or math.isnan(statistic):
-            return float("nan")
-        if dof <= 0:
-            return 1.0
-        return upper_gamma_regularized(dof / 2.0, statistic / 2.0)
-
-    return survival
-
-
-chi2_survival = _survival_function()
-
-
-def chi2_survival_column(statistic, dof):
-    """Column of chi-squared upper-tail probabilities (Arrow-batched)."""
-    fn = _survival_function()
-
-    @F.pandas_udf(DoubleType())
-    def p_values(s: pd.Series, k: pd.Series) -> pd.Series:
-        return pd.Series([fn(float(a), int(b)) for a, b in zip(s, k)], dtype="float64")
-
-    return p_values(statistic, dof)
+def chi2_survival(spark: SparkSession, statistic: float, dof: int) -> float:
+    """Upper-tail probability of the chi-squared distribution; 1 when dof is 0."""
+    if statistic is None or dof is None or math.isnan(statistic):
+        return float("nan")
+    if dof <= 0:
+        return 1.0
+    gamma = spark.sparkContext._jvm.org.apache.commons.math3.special.Gamma
+    return float(gamma.regularizedGammaQ(dof / 2.0, statistic / 2.0))
 
 
 def contingency_cells(df: DataFrame, vector_col: str, class_col: str) -> DataFrame:
@@ -99,35 +40,42 @@ def chi_square_tests(df: DataFrame, vector_col: str, class_col: str,
     """One row per slot: feature_index, feature, statistic, dof, p_value.
 
     statistic = sum over all cells (o - e)^2 / e with e = row total * column
-    total / N; empty cells contribute e, which is folded in as N - sum(e over
-    non-empty cells).  dof = (categories - 1) * (classes - 1).
+    total / N, empty cells included.  dof = (categories - 1) * (classes - 1).
     """
     cells = contingency_cells(df, vector_col, class_col)
-    by_value = Window.partitionBy("feature_index", "value")
-    by_class = Window.partitionBy("feature_index", "cls")
-    by_slot = Window.partitionBy("feature_index")
-    with_totals = (cells
-                   .withColumn("row_total", F.sum("o").over(by_value))
-                   .withColumn("col_total", F.sum("o").over(by_class))
-                   .withColumn("n", F.sum("o").over(by_slot)))
-    e = F.col("row_total") * F.col("col_total") / F.col("n")
-    per_cell = with_totals.select(
-        "feature_index", "value", "cls", "n",
-        ((F.col("o") - e) * (F.col("o") - e) / e).alias("term"), e.alias("e"))
-    stats = (per_cell.groupBy("feature_index")
-             .agg(F.sum("term").alias("observed_terms"), F.sum("e").alias("expected_seen"),
-                  F.first("n").alias("n"), F.count_distinct("value").alias("categories"),
-                  F.count_distinct("cls").alias("classes")))
-    statistic = F.col("observed_terms") + (F.col("n") - F.col("expected_seen"))
-    # every row fills every slot, so each slot's table sees all classes
-    dof = ((F.col("categories") - 1) * (F.col("classes") - 1)).cast("int")
-    names_df = df.sparkSession.createDataFrame(
-        [(i, n) for i, n in enumerate(names)], "feature_index int, feature string")
-    out = (stats.select(F.col("feature_index").cast("int").alias("feature_index"),
-                        F.greatest(statistic, F.lit(0.0)).alias("statistic"), dof.alias("dof"))
-           .join(F.broadcast(names_df), "feature_index"))
-    return out.select("feature_index", "feature", "statistic", "dof",
-                      chi2_survival_column(F.col("statistic"), F.col("dof")).alias("p_value"))
+    totals = df.groupBy(F.col(class_col).alias("cls")).agg(F.count(F.lit(1)).alias("col_total")).collect()
+    n = sum(r["col_total"] for r in totals)
+    return tests_of_cells(cells, {r["cls"]: r["col_total"] for r in totals}, n, names)
+
+
+def tests_of_cells(cells: DataFrame, class_totals: dict[str, int], n: int,
+                   names: list[str] | tuple[str, ...]) -> DataFrame:
+    """The tests for the non-empty cells (feature_index, value, cls, o) of every slot's table.
+
+    Every row fills every slot, so all slots share the class totals.  A value's
+    cells are summed into one row of per-class counts, whose size is that of
+    the class list, and everything is multiplied as doubles, since the product
+    of two counts outgrows a 64-bit integer at a few billion rows.
+    """
+    spark = cells.sparkSession
+    classes = list(class_totals)
+    counts = [F.sum(F.when(F.col("cls").eqNullSafe(F.lit(c)), F.col("o")).otherwise(0)).cast("double").alias(f"o{i}")
+              for i, c in enumerate(classes)]
+    by_value = cells.groupBy("feature_index", "value").agg(F.sum("o").cast("double").alias("row_total"), *counts)
+    terms = F.lit(0.0)
+    for i, c in enumerate(classes):
+        e = F.col("row_total") * F.lit(float(class_totals[c])) / F.lit(float(n))
+        terms = terms + (F.col(f"o{i}") - e) * (F.col(f"o{i}") - e) / e
+    stats = by_value.groupBy("feature_index").agg(F.sum(terms).alias("statistic"), F.count("*").alias("categories"))
+    rows = []
+    for r in stats.collect():  # one row per feature slot
+        dof = (r["categories"] - 1) * (len(classes) - 1)
+        statistic = max(float(r["statistic"]), 0.0)
+        rows.append((int(r["feature_index"]), names[r["feature_index"]], statistic, dof,
+                     chi2_survival(spark, statistic, dof)))
+    return spark.createDataFrame(
+        rows, "feature_index int, feature string, statistic double, dof long, p_value double") \
+        .withColumn("dof", F.col("dof").cast("int"))
 
 
 def top_by_statistic(tests: DataFrame, k: int = 10) -> DataFrame:

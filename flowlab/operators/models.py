@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +63,10 @@ def one_vs_rest_boosted(max_bins: int, depth: int = BOOSTED_DEPTH,
                      featuresCol=FEATURES_COL, labelCol=LABEL_COL, parallelism=parallelism)
 
 
-def decoder(label_indexer: StringIndexerModel, input_col: str = "prediction",
+def decoder(names: list[str], input_col: str = "prediction",
             output_col: str = "predictedLabel") -> IndexToString:
     """Turn a predicted class index back into the class name of training."""
-    return IndexToString(inputCol=input_col, outputCol=output_col, labels=label_indexer.labels)
+    return IndexToString(inputCol=input_col, outputCol=output_col, labels=names)
 
 
 def accuracy(predictions: DataFrame, label_col: str = LABEL_COL,

@@ -58,7 +58,7 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_one(spark, df, algorithm, weight_col=None, exact=True, **kw) -> DataFrame:
     prep = TR.prepare(df, exact=exact)
     model = TR.fit(prep, algorithm, weight_col, **kw)
-    return TR.predictions_frame(prep, model)
+    return TR.predictions_frame(prep, model, algorithm)
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (depth 7) on the ten selected features; training predictions.
 
-    Boosted trees separate two classes.  The two-class rule keeps spellings
-    such as 'normal.' as classes of their own, so when more than two class
-    values occur, one boosted model per class is fitted against the rest.
+    One model separates attacks from everything else.
     """
     return _train_one(spark, _two_class_rows(spark, data_dir), "gbt")
 
@@ -172,8 +170,8 @@ def model_agreement(spark: SparkSession, data_dir: str, models_root: str | None
                       F.when(F.col("scored") > 0, F.col("agreeing") / F.col("scored")).alias("agreement_share"))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """3-fold cross-validated accuracy of every forest setting; refit and save the best."""
+def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
+    """3-fold cross-validated accuracy of every forest setting; refit the best and save it for scoring."""
     df = add_class_weights(_two_class_rows(spark, data_dir), L.TWO_CLASSES)
     prep = TR.prepare(df, exact=True)
     rows = prep.rows.withColumn("fold", F.pmod(F.xxhash64("flow_id"), F.lit(FOLDS)).cast("int"))
@@ -189,8 +187,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol="fold", numFolds=FOLDS, parallelism=4, seed=models.SEED)
     fitted = cv.fit(rows)
-    root = work_path(spark, "models")
-    fitted.bestModel.write().overwrite().save(f"{root}/forest")
+    prep.detector.classifiers["rf"] = fitted.bestModel
+    prep.detector.save(models_root or work_path(spark, "models"))
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     out = []
     for i, pm in enumerate(grid):

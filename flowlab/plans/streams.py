@@ -1,7 +1,7 @@
 """Streaming jobs, each run until the input at hand is processed (``availableNow``).
 
-Every job checkpoints under the shared folder, so a stopped job restarts
-where it left off: file and topic offsets are logged before a micro-batch
+Every job keeps its output and checkpoint in one folder.  A caller that names
+it as ``work_dir`` can stop the job and start it again where it left off: file and topic offsets are logged before a micro-batch
 runs, and sinks are either exactly-once (file sink) or idempotent per batch.
 The functions return the job's result table, read back from its sink.
 """
@@ -45,10 +45,11 @@ def score_stream(spark: SparkSession, msgs: DataFrame, model, target: IndexTarge
 
 def stream_scoring_job(spark: SparkSession, data_dir: str, algorithm: str = "rf",
                        host: str | None = None,
-                       models_root: str | None = None) -> DataFrame:
+                       models_root: str | None = None,
+                       work_dir: str | None = None) -> DataFrame:
     """Classify every clean labelled topic record with the saved models and append it to the index."""
     model = _saved_model(spark, data_dir, algorithm, models_root)
-    base = work_path(spark, "scoring")
+    base = work_dir or work_path(spark, "scoring")
     target = IndexTarget(host=host, folder=f"{base}/index")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     writer = score_stream(spark, msgs, model, target, f"{base}/checkpoint")
@@ -58,10 +59,11 @@ def stream_scoring_job(spark: SparkSession, data_dir: str, algorithm: str = "rf"
 
 
 def score_unlabelled_flows(spark: SparkSession, data_dir: str,
-                           models_root: str | None = None) -> DataFrame:
+                           models_root: str | None = None,
+                           work_dir: str | None = None) -> DataFrame:
     """Classify every topic record with complete features, labelled or not."""
     model = _saved_model(spark, data_dir, models_root=models_root)
-    base = work_path(spark, "scoring-all")
+    base = work_dir or work_path(spark, "scoring-all")
     target = IndexTarget(folder=f"{base}/index")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     run_to_end(score_stream(spark, msgs, model, target, f"{base}/checkpoint", require_label=False))
@@ -69,10 +71,11 @@ def score_unlabelled_flows(spark: SparkSession, data_dir: str,
 
 
 def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
-                                  models_root: str | None = None) -> DataFrame:
+                                  models_root: str | None = None,
+                                  work_dir: str | None = None) -> DataFrame:
     """Store classified flows under ids derived from topic, partition and offset."""
     model = _saved_model(spark, data_dir, models_root=models_root)
-    base = work_path(spark, "index-upsert")
+    base = work_dir or work_path(spark, "index-upsert")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     keys = ["topic", "partition", "offset"]
     out = scoring.classify_messages(msgs, model, True, keys)
@@ -83,10 +86,11 @@ def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
 
 
 def directory_stream_scoring(spark: SparkSession, data_dir: str,
-                             models_root: str | None = None) -> DataFrame:
+                             models_root: str | None = None,
+                             work_dir: str | None = None) -> DataFrame:
     """Classify clean record lines from landing files with the saved forest."""
     model = _saved_model(spark, data_dir, models_root=models_root)
-    base = work_path(spark, "landing-scoring")
+    base = work_dir or work_path(spark, "landing-scoring")
     lines = tables.stream_table(spark, data_dir, tables.LANDING_LINES)
     out = scoring.classify_lines(lines, model)
     run_to_end(out.writeStream.format("parquet").option("path", f"{base}/out")
@@ -94,30 +98,34 @@ def directory_stream_scoring(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{base}/out")
 
 
-def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_message_archive(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
     """Land every topic record unchanged in a table partitioned by UTC producer date."""
-    base = work_path(spark, "raw-archive")
+    base = work_dir or work_path(spark, "raw-archive")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     run_to_end(aggregates.archive_writer(msgs, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select(
         *aggregates.RAW_COLUMNS, F.col("day").cast("date").alias("day"))
 
 
-def _running_aggregate(spark: SparkSession, agg: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    base = work_path(spark, name)
+def _running_aggregate(spark: SparkSession, agg: DataFrame, name: str, keys: list[str],
+                       work_dir: str | None = None) -> DataFrame:
+    base = work_dir or work_path(spark, name)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
               .foreachBatch(state.batch_folder_writer(f"{base}/state")))
     run_to_end(writer)
     return state.latest_by_key(spark, f"{base}/state", keys)
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
     """Each distinct non-null value once, with the number of messages that carried it."""
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
-    return _running_aggregate(spark, aggregates.value_copies(msgs), "dedupe", ["value"])
+    return _running_aggregate(spark, aggregates.value_copies(msgs), "dedupe", ["value"], work_dir)
 
 
-def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
+def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None,
+                         work_dir: str | None = None) -> DataFrame:
     """Messages per partition in five-minute producer-time windows, late ones included.
 
     Without ``late_limit`` every message counts however late, and window state
@@ -126,27 +134,30 @@ def message_rate_windows(spark: SparkSession, data_dir: str, late_limit: str | N
     """
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     agg = aggregates.rate_windows(msgs, "5 minutes", late_limit)
-    return _running_aggregate(spark, agg, "rate-windows", ["window_start", "partition"])
+    return _running_aggregate(spark, agg, "rate-windows", ["window_start", "partition"], work_dir)
 
 
-def stream_label_share_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None) -> DataFrame:
+def stream_label_share_windows(spark: SparkSession, data_dir: str, late_limit: str | None = None,
+                               work_dir: str | None = None) -> DataFrame:
     """Hourly share of attack records among clean labelled stream records (see ``late_limit`` above)."""
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     agg = aggregates.label_share_windows(msgs, "1 hour", late_limit)
-    cur = _running_aggregate(spark, agg, "label-share", ["window_start"])
+    cur = _running_aggregate(spark, agg, "label-share", ["window_start"], work_dir)
     return cur.withColumn("attack_share", F.col("attacks") / F.col("records"))
 
 
 def stream_alert_counts(spark: SparkSession, data_dir: str,
-                        models_root: str | None = None) -> DataFrame:
+                        models_root: str | None = None,
+                        work_dir: str | None = None) -> DataFrame:
     """Scored and predicted-attack records per minute of processing time."""
     model = _saved_model(spark, data_dir, models_root=models_root)
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     scored = scoring.classify_messages(msgs, model)
-    return _running_aggregate(spark, aggregates.alert_counts(scored), "alert-counts", ["window_start"])
+    return _running_aggregate(spark, aggregates.alert_counts(scored), "alert-counts", ["window_start"], work_dir)
 
 
-def stream_unseen_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unseen_category_alerts(spark: SparkSession, data_dir: str,
+                                  work_dir: str | None = None) -> DataFrame:
     """Running count of stream category values that no clean training record holds.
 
     The training vocabulary (one row per column and value, bounded by the
@@ -154,12 +165,15 @@ def stream_unseen_category_alerts(spark: SparkSession, data_dir: str) -> DataFra
     whose 41 features are all present are checked, labelled or not.
     """
     train = clean_records(tables.conn_records(spark, data_dir))
-    seen = stack_columns(train, CATEGORICAL).select("column_name", "value").distinct()
+    # read and counted once, not in every micro-batch
+    vocabulary = work_path(spark, "vocabulary")
+    stack_columns(train, CATEGORICAL).select("column_name", "value").distinct().write.parquet(vocabulary)
+    seen = spark.read.parquet(vocabulary)
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     values = stack_columns(parse_messages(msgs).filter(features_complete()), CATEGORICAL)
     unseen = values.join(seen, ["column_name", "value"], "left_anti")
     agg = unseen.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("messages"))
-    return _running_aggregate(spark, agg, "unseen-categories", ["column_name", "value"])
+    return _running_aggregate(spark, agg, "unseen-categories", ["column_name", "value"], work_dir)
 
 
 # --- batch ingest and table maintenance ---------------------------------------------------------

@@ -5,7 +5,8 @@ Artifacts live under one root, each saved with ML persistence:
 * ``feature_model``: category indexer (unseen values kept) and model-vector assembler;
 * ``selector``: the slicer that keeps the chosen slots of the raw vector;
 * ``label_indexer``: the class vocabulary, used to decode predictions;
-* ``tree`` and ``forest``: the two classifiers.
+* ``tree``, ``forest`` and ``boosted``: the classifiers, as far as trained;
+* ``classifiers``: which of them belong to the last run.
 
 Ranking buckets are used only to choose features, so they are not saved.
 """
@@ -18,8 +19,8 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
-                                       OneVsRestModel, RandomForestClassificationModel)
-from pyspark.ml.feature import StringIndexerModel, VectorSlicer
+                                       RandomForestClassificationModel)
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ from flowlab.sources.records import typed_records
 log = logging.getLogger("flowlab.training")
 
 ALGORITHMS = ("dt", "rf")
+SAVED_AS = {"dt": ("tree", DecisionTreeClassificationModel), "rf": ("forest", RandomForestClassificationModel),
+            "gbt": ("boosted", GBTClassificationModel)}
 
 
 @dataclass
@@ -63,17 +66,24 @@ class Detector:
         else the forest.
         """
         clf = self.classifiers[algorithm if algorithm in ("dt", "gbt") else "rf"]
-        return PipelineModel(stages=[*self.feature_model.stages, self.selector, clf,
-                                     models.decoder(self.label_indexer)])
+        return PipelineModel(stages=[*self.feature_model.stages, self.selector, clf, self.decoder(algorithm)])
+
+    def decoder(self, algorithm: str, output_col: str = "predictedLabel") -> IndexToString:
+        """Class names for a classifier's predictions; boosted trees know two classes only."""
+        names = list(L.TWO_CLASSES) if algorithm == "gbt" else self.label_indexer.labels
+        return models.decoder(names, output_col=output_col)
 
     def save(self, root: str) -> None:
         """Write every artifact under ``root``, replacing an earlier run."""
         self.feature_model.write().overwrite().save(f"{root}/feature_model")
         self.selector.write().overwrite().save(f"{root}/selector")
         self.label_indexer.write().overwrite().save(f"{root}/label_indexer")
-        names = {"dt": "tree", "rf": "forest", "gbt": "boosted"}
         for alg, clf in self.classifiers.items():
-            clf.write().overwrite().save(f"{root}/{names.get(alg, alg)}")
+            clf.write().overwrite().save(f"{root}/{SAVED_AS[alg][0]}")
+        # an earlier run may have left classifiers that this one didn't train
+        spark = SparkSession.active()
+        spark.createDataFrame([(alg,) for alg in self.classifiers], "algorithm string") \
+            .write.mode("overwrite").parquet(f"{root}/classifiers")
 
     @staticmethod
     def load(root: str) -> "Detector":
@@ -81,16 +91,9 @@ class Detector:
         det = Detector(PipelineModel.load(f"{root}/feature_model"),
                        VectorSlicer.load(f"{root}/selector"),
                        StringIndexerModel.load(f"{root}/label_indexer"))
-        for alg, name, cls in (("dt", "tree", DecisionTreeClassificationModel),
-                               ("rf", "forest", RandomForestClassificationModel),
-                               ("gbt", "boosted", GBTClassificationModel),
-                               ("gbt", "boosted", OneVsRestModel)):
-            if alg in det.classifiers:
-                continue
-            try:
-                det.classifiers[alg] = cls.load(f"{root}/{name}")
-            except Exception as exc:  # a root may hold only one classifier
-                log.info("no %s under %s: %s", name, root, exc)
+        for row in SparkSession.active().read.parquet(f"{root}/classifiers").collect():
+            name, kind = SAVED_AS[row["algorithm"]]
+            det.classifiers[row["algorithm"]] = kind.load(f"{root}/{name}")
         return det
 
 
@@ -126,16 +129,16 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
 def fit(prep: PreparedTraining, algorithm: str, weight_col: str | None = None, **kw):
     """Fit one classifier on the prepared rows and record its fit time.
 
-    Boosted trees separate two classes; with more class values one boosted
-    model per class is fitted against the rest.
+    Boosted trees separate two classes: attacks and everything else.
     """
-    if algorithm == "gbt" and len(prep.detector.label_indexer.labels) > 2:
-        est = models.one_vs_rest_boosted(prep.max_bins, parallelism=3)
-    else:
-        est = {"dt": models.tree, "rf": models.forest, "gbt": models.boosted}[algorithm](
-            prep.max_bins, weight_col, **kw)
+    est = {"dt": models.tree, "rf": models.forest, "gbt": models.boosted}[algorithm](
+        prep.max_bins, weight_col, **kw)
+    rows = prep.rows
+    if algorithm == "gbt":
+        is_attack = (F.col("label") == F.lit(L.ATTACK)).cast("double")
+        rows = rows.withColumn(models.LABEL_COL, is_attack)
     t0 = time.time()
-    model = est.fit(prep.rows)
+    model = est.fit(rows)
     prep.detector.fit_seconds[algorithm] = time.time() - t0
     prep.detector.classifiers[algorithm] = model
     log.info("%s fitted in %.1f s", algorithm, prep.detector.fit_seconds[algorithm])
@@ -176,8 +179,8 @@ def saved_or_trained(spark: SparkSession, data_dir: str, models_root: str | None
     return Detector.load(models_root)
 
 
-def predictions_frame(prep: PreparedTraining, model) -> DataFrame:
+def predictions_frame(prep: PreparedTraining, model, algorithm: str = "rf") -> DataFrame:
     """flow_id, label (class name) and prediction (class name) for each training row."""
-    dec = models.decoder(prep.detector.label_indexer, "prediction", "prediction_name")
+    dec = prep.detector.decoder(algorithm, "prediction_name")
     out = dec.transform(model.transform(prep.rows))
     return out.select("flow_id", "label", F.col("prediction_name").alias("prediction"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from flowlab.operators import chisq, encoding
 
 
-def test_survival_function_known_values():
-    assert abs(chisq.chi2_survival(3.841458820694124, 1) - 0.05) < 1e-12
-    assert abs(chisq.chi2_survival(10.0, 5) - 0.07523524614651217) < 1e-12
-    assert chisq.chi2_survival(0.0, 3) == 1.0
-    assert chisq.chi2_survival(5.0, 0) == 1.0
+def test_survival_function_known_values(spark):
+    assert abs(chisq.chi2_survival(spark, 3.841458820694124, 1) - 0.05) < 1e-12
+    assert abs(chisq.chi2_survival(spark, 10.0, 5) - 0.07523524614651217) < 1e-12
+    assert chisq.chi2_survival(spark, 0.0, 3) == 1.0
+    assert chisq.chi2_survival(spark, 5.0, 0) == 1.0
 
 
 def test_top_k_ties_favour_higher_slot(spark):
@@ -59,7 +59,7 @@ def test_chi_square_matches_brute_force(spark):
         stat, dof = _brute_chi2([(float(x[0][i]), x[1]) for x in data])
         assert abs(got[i]["statistic"] - stat) < 1e-9 * max(1.0, stat)
         assert got[i]["dof"] == dof
-        assert abs(got[i]["p_value"] - chisq.chi2_survival(stat, dof)) < 1e-12
+        assert abs(got[i]["p_value"] - chisq.chi2_survival(spark, stat, dof)) < 1e-12
     assert got[2]["statistic"] == 0.0 and got[2]["dof"] == 0 and got[2]["p_value"] == 1.0
 
 
@@ -117,3 +117,14 @@ def test_bucket_frame_matches_cut_list(spark):
         listed = sorted(encoding.bucket_table(encoding.exact_quantile_cuts(df, ["a", "b"], q)))
         assert frame == listed
         assert sum(r[4] for r in frame if r[0] == "a") == 600
+
+
+def test_counts_of_billions_of_rows(spark):
+    # counts made up so that the product of two totals doesn't fit a 64-bit integer
+    n = 5_000_000_000
+    cells = spark.createDataFrame([(0, 1.0, "attack", n // 2), (0, 1.0, "normal", n // 2),
+                                   (1, 1.0, "attack", n // 2), (1, 2.0, "normal", n // 2)],
+                                  "feature_index int, value double, cls string, o long")
+    tests = chisq.tests_of_cells(cells, {"attack": n // 2, "normal": n // 2}, n, ["constant", "telling"])
+    got = {r["feature"]: (r["statistic"], r["dof"], r["p_value"]) for r in tests.collect()}
+    assert got == {"constant": (0.0, 0, 1.0), "telling": (float(n), 1, 0.0)}
