@@ -12,6 +12,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 # Limits on what a Python worker remembers; reaching one empties that store.
-REMEMBERED_PIECES = 800_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PIECES = 300_000
+REMEMBERED_PAIRS = 250_000
 REMEMBERED_LENGTH = 48
 
 
@@ -49,27 +50,32 @@ class ByteEncoder(dict):
             self._matches.add_word(token.decode("latin-1"), (len(token), rank))
         self._matches.make_automaton()
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Ids after merging the lowest-ranked neighbours again and again; for short data."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self._ranks.get(parts[i] + parts[i + 1], len(self._ranks)), i)
-                          for i in range(len(parts) - 1))
-            if rank == len(self._ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self._ranks[p] for p in parts]
-
     def _can_adjoin(self, left: int, right: int) -> bool:
         pair = (left, right)
         known = self._compatible.get(pair)
         if known is None:
             if len(self._compatible) >= REMEMBERED_PAIRS:
                 self._compatible.clear()
-            known = self._merge(self._tokens[left] + self._tokens[right]) == [left, right]
-            self._compatible[pair] = known
+            known = self._compatible[pair] = self._stay_apart(self._tokens[left], self._tokens[right])
         return known
 
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether merging two tokens' bytes by rank never merges across the border between them."""
+        data = left + right
+        parts = [data[i:i + 1] for i in range(len(data))]
+        border = len(left) - 1  # the pair that lies across it
+        never = len(self._ranks)
+        while True:
+            ranks = [self._ranks.get(a + b, never) for a, b in pairwise(parts)]
+            lowest = min(ranks)
+            if lowest == never:
+                return True
+            i = ranks.index(lowest)
+            if i == border:
+                return False
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            border -= i < border
+
     def _next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of this one."""
         if token not in self._shorter:
