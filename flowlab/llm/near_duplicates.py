@@ -52,7 +52,7 @@ _PLACES = _random.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2)
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word)
-        if len(self) < 500_000 and len(word) < 64:
+        if len(self) < 300_000 and len(word) < 64:
             self[word] = value
         return value
 
@@ -97,11 +97,15 @@ def sketches(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Number of shingles, digest of the shingle set and signature of each text (id, n_shingles, digest, signature)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py()) for t in batch.column(1)]
+            sizes, digests, signatures = [], [], []
+            for t in batch.column(1):
+                found = shingles(t.as_py())
+                sizes.append(len(found))
+                digests.append(hashlib.blake2b(found, digest_size=16).digest() if len(found) else None)
+                signatures.append(signature(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                pa.array(signatures, pa.binary()),
             ], ["id", "n_shingles", "digest", "signature"])
 
     kind = texts.schema[id_column].dataType.simpleString()
