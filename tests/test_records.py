@@ -102,3 +102,11 @@ def test_strip_one_carriage_return(spark):
     df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",), ("",)], "line string")
     got = [r[0] for r in df.select(strip_carriage_return(F.col("line"))).collect()]
     assert got == ["a", "a\r", "a", ""]
+
+
+def test_long_messages_and_doubled_quotes(spark):
+    # made-up messages with far more fields than a record has
+    lines = spark.createDataFrame([("1,tcp,http" + "," * 25_000,), ('1,"t""cp","a,b"' + "," * 25_000,), ('1,"t""cp","a,b",x',)],
+                                  "line string")
+    rows = parse_records(lines, "line").select("duration", "protocol_type", "service", "flag").collect()
+    assert [tuple(r) for r in rows] == [(1.0, "tcp", "http", None), (1.0, 't"cp', "a,b", None), (1.0, 't"cp', "a,b", "x")]
