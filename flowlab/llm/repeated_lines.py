@@ -20,7 +20,6 @@ from flowlab.llm.stored import stored
 
 LEAST_CHARACTERS = 10
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 # A filter has 16 to 32 bits for each line of the collection.  It stops growing at 64 MB: beyond
 # some 30 million lines more of them are suspected and shuffled, and the result stays the same.
@@ -33,7 +32,8 @@ SLICE_BYTES = 1 << 17
 
 def line_key(line: str) -> str | None:
     """What makes two lines equal; None for lines too short to count."""
-    key = line.strip(WHITE_SPACE).translate(_LOWER)
+    # lower() of bytes changes A-Z only
+    key = line.strip(WHITE_SPACE).encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
     return key if len(key) >= LEAST_CHARACTERS else None
 
 
