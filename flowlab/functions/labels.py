@@ -17,7 +17,7 @@ TWO_CLASSES = ("normal", "attack")
 THREE_CLASSES = ("normal", "dos", "probe")
 FIVE_CLASSES = ("normal", "dos", "probe", "u2r", "r2l")
 
-# Largest taxonomy turned into a literal lookup; larger ones are joined instead.
+# The taxonomy becomes a literal lookup in the plan; a table with more names than this is refused.
 MAX_TAXONOMY_ENTRIES = 100_000
 
 

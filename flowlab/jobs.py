@@ -1,14 +1,17 @@
-"""Command-line entry points for the two long-running jobs.
+"""Command-line entry points for training, scoring and publishing.
 
     spark-submit --py-files flowlab.zip flowlab/jobs.py train --records PATH --models ROOT
     spark-submit --py-files flowlab.zip flowlab/jobs.py score --servers HOSTS --topic NAME --models ROOT
                  [--algorithm dt|rf|gbt] [--index-host HOST|console] [--index-folder DIR]
                  --checkpoint DIR (not needed for the console)
+    spark-submit --py-files flowlab.zip flowlab/jobs.py publish --folder DIR --servers HOSTS --topic NAME
+                 --checkpoint DIR
 
 ``train`` reads headerless record files (or a Parquet table) with the fixed
 schema, trains tree and forest and saves every artifact under ROOT.
 ``score`` loads the artifacts once, subscribes to the topic from the earliest
 offset and appends classified flows to the index (or prints them).
+``publish`` sends every line of the files that arrive in a folder to a topic.
 """
 from __future__ import annotations
 
@@ -24,7 +27,7 @@ from flowlab.plans import training
 from flowlab.session import build_session
 from flowlab.sources.index import IndexTarget, stream_writer
 from flowlab.sources.records import read_record_files, typed_records
-from flowlab.sources.topic import topic_stream
+from flowlab.sources.topic import folder_lines, landing_records, publish_stream, topic_stream
 from flowlab.streaming.scoring import classify_messages
 
 log = logging.getLogger("flowlab.jobs")
@@ -71,11 +74,17 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--index-host")
     s.add_argument("--index-folder")
     s.add_argument("--checkpoint")
+    p = sub.add_parser("publish")
+    for name in ("--folder", "--servers", "--topic", "--checkpoint"):
+        p.add_argument(name, required=True)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
     if args.command == "train":
         run_training(spark, args.records, args.models, args.boosted).show()
+    elif args.command == "publish":
+        lines = landing_records(folder_lines(spark, args.folder))
+        publish_stream(lines, args.servers, args.topic, args.checkpoint).start().awaitTermination()
     else:
         run_scoring(spark, args.servers, args.topic, args.models, args.algorithm,
                     args.index_host, args.index_folder, args.checkpoint).awaitTermination()

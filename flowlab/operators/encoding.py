@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (Bucketizer, OneHotEncoder, QuantileDiscretizer, StringIndexer,
                                 SQLTransformer, StringIndexerModel, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ from flowlab.schema import DEFAULT_SPEC, FeatureSpec
 RANKING_BUCKETS = 10_000
 RANKING_RELATIVE_ERROR = 0.001
 
-# Coarse ranges used only to spread the exact quantile computation over tasks.
-COARSE_RANGES = 1_000
+# The exact quantile computation is spread over tasks in value ranges of about so many rows.
+ROWS_PER_RANGE = 10_000_000
 
 
 def stack_columns(df: DataFrame, columns: list[str] | tuple[str, ...], value_type: str = "string",
@@ -143,9 +143,10 @@ def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
     """
     columns = list(columns)
     q = int(num_buckets)
-    probes = [i / COARSE_RANGES for i in range(1, COARSE_RANGES)]
-    sketch = df.approxQuantile(columns, probes, 1.0 / COARSE_RANGES)
-    coarse_splits = [[float("-inf")] + sorted(set(s) - {float("-inf"), float("inf")}) + [float("inf")]
+    ranges = df.count() // ROWS_PER_RANGE + 2
+    sketch = df.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.5 / ranges)
+    # a column for which the sketch has no finite value is parted at zero
+    coarse_splits = [[float("-inf")] + (sorted(set(s) - {float("-inf"), float("inf")}) or [0.0]) + [float("inf")]
                      for s in sketch]
     coarse_cols = [f"{c}__range" for c in columns]
     ranged = Bucketizer(splitsArray=coarse_splits, inputCols=columns, outputCols=coarse_cols,
@@ -161,10 +162,10 @@ def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
         "column_name", "coarse",
         (F.sum("range_rows").over(upto) - F.col("range_rows")).alias("base"),
         F.sum("range_rows").over(Window.partitionBy("column_name")).alias("n"))
-    # The offsets table has at most COARSE_RANGES rows per column.
     within = Window.partitionBy("column_name", "coarse").orderBy("v") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counts.join(F.broadcast(offsets), ["column_name", "coarse"])
+    # the join needs the same partitioning as the window after it
+    cum = (counts.join(offsets, ["column_name", "coarse"])
            .withColumn("cum", F.col("base") + F.sum("cnt").over(within))
            .withColumn("prev", F.col("cum") - F.col("cnt")))
     # q_i lands on v when prev * q < i * n <= cum * q, for some i in 1..q-1 (integer arithmetic)
@@ -215,18 +216,20 @@ class ExactBuckets:
 
     def transform(self, df: DataFrame) -> DataFrame:
         cols = list(self.cuts)
-        splits, low_shift, high_fix = [], {}, {}
+        splits, low_shift, high_fix, parted = [], {}, {}, {}
         for c in cols:
             interior = self.cuts[c].cuts
             finite = [x for x in interior if x not in (float("inf"), float("-inf"))]
-            splits.append([float("-inf")] + finite + [float("inf")])
+            # Bucketizer wants a cut; where there is none, both sides of zero are one bucket
+            splits.append([float("-inf")] + (finite or [0.0]) + [float("inf")])
+            parted[c] = 1.0 if finite else 0.0
             low_shift[c] = 1 if float("-inf") in interior else 0
             high_fix[c] = 1 if float("inf") in interior else 0
         tmp = [f"{c}__b" for c in cols]
         out = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=tmp,
                          handleInvalid="keep").transform(df)
         for c, t in zip(cols, tmp):
-            b = F.col(t) + F.lit(float(low_shift[c]))
+            b = F.col(t) * F.lit(parted[c]) + F.lit(float(low_shift[c]))
             if high_fix[c]:
                 b = b + F.when(F.col(c) == F.lit(float("inf")), F.lit(1.0)).otherwise(F.lit(0.0))
             out = out.withColumn(self.spec.bucketed(c), b).drop(t)
@@ -283,5 +286,5 @@ def feature_model(indexer: StringIndexerModel, spec: FeatureSpec = DEFAULT_SPEC,
 
 
 def densify(vector_col: str):
-    """Any vector (sparse or dense) as a dense double array column."""
-    return vector_to_array(F.col(vector_col), "float64")
+    """Any vector (sparse or dense) as a dense vector column."""
+    return array_to_vector(vector_to_array(F.col(vector_col), "float64"))

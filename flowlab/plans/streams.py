@@ -1,9 +1,10 @@
 """Streaming jobs, each run until the input at hand is processed (``availableNow``).
 
 Every job keeps its output and checkpoint in one folder.  A caller that names
-it as ``work_dir`` can stop the job and start it again where it left off: file and topic offsets are logged before a micro-batch
-runs, and sinks are either exactly-once (file sink) or idempotent per batch.
-The functions return the job's result table, read back from its sink.
+it as ``work_dir`` can stop the job and start it again where it left off: file
+and topic offsets are logged before a micro-batch runs, and sinks are either
+exactly-once (file sink) or idempotent per batch.  The functions return the
+job's result table, read back from its sink.
 """
 from __future__ import annotations
 
@@ -20,9 +21,10 @@ from flowlab.schema import CATEGORICAL
 from flowlab.session import work_path
 from flowlab.sources import tables
 from flowlab.sources.index import IndexTarget, read_index, stream_writer
-from flowlab.sources.topic import landing_records
+from flowlab.sources.topic import landing_records, publish_values
 from flowlab.streaming import aggregates, scoring, state
 
+
 def run_to_end(writer) -> None:
     """Start a stream writer, process everything available, and wait for it to stop."""
     query = writer.trigger(availableNow=True).start()
@@ -72,13 +74,22 @@ def score_unlabelled_flows(spark: SparkSession, data_dir: str,
 
 def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
                                   models_root: str | None = None,
-                                  work_dir: str | None = None) -> DataFrame:
-    """Store classified flows under ids derived from topic, partition and offset."""
+                                  work_dir: str | None = None,
+                                  host: str | None = None) -> DataFrame:
+    """Store classified flows under ids derived from topic, partition and offset.
+
+    With a host they are upserted into its index by document id.
+    """
     model = _saved_model(spark, data_dir, models_root=models_root)
     base = work_dir or work_path(spark, "index-upsert")
     msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
     keys = ["topic", "partition", "offset"]
     out = scoring.classify_messages(msgs, model, True, keys)
+    if host:
+        target = IndexTarget(host=host, id_col="document_id")
+        out = out.withColumn("document_id", scoring.document_id(keys))
+        run_to_end(stream_writer(out, target, f"{base}/checkpoint"))
+        return read_index(spark, target, out.schema)
     writer = (out.writeStream.option("checkpointLocation", f"{base}/checkpoint")
               .foreachBatch(state.batch_folder_writer(f"{base}/index")))
     run_to_end(writer)
@@ -178,25 +189,36 @@ def stream_unseen_category_alerts(spark: SparkSession, data_dir: str,
 
 # --- batch ingest and table maintenance ---------------------------------------------------------
 
-def landing_to_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every landing file version as a topic value (one trailing CR removed).
+def _published(values: DataFrame, servers: str | None, topic: str | None) -> DataFrame:
+    """The values themselves, sent to a live topic first if its servers are named."""
+    if servers and topic:
+        publish_values(values, servers, topic)
+    return values
 
-    ``publish_values`` sends the ``value`` column to a live topic.
-    """
-    return landing_records(tables.landing_lines(spark, data_dir))
+
+def landing_to_topic_ingest(spark: SparkSession, data_dir: str, servers: str | None = None,
+                            topic: str | None = None) -> DataFrame:
+    """Every line of every landing file version as a topic value (one trailing CR removed)."""
+    return _published(landing_records(tables.landing_lines(spark, data_dir)), servers, topic)
 
 
-def publish_flows_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_flows_to_topic(spark: SparkSession, data_dir: str, servers: str | None = None,
+                           topic: str | None = None) -> DataFrame:
     """Training records as keyless comma-separated topic values in record order."""
-    return tables.conn_records(spark, data_dir).select("flow_id", format_record().alias("value"))
+    values = tables.conn_records(spark, data_dir).select("flow_id", format_record().alias("value"))
+    return _published(values, servers, topic)
 
 
-def merge_landing_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each landing file's newest version, merged into a table keyed by (file_path, line_no)."""
+def merge_landing_file_versions(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Keep each landing file's newest version, keyed by (file_path, line_no).
+
+    ``current`` is the table so far, if there is one; the merged table is written beside it.
+    """
     target = work_path(spark, "landing-files")
-    empty = spark.createDataFrame([], tables.landing_lines(spark, data_dir).schema)
-    merged = merge_file_versions(empty, tables.landing_lines(spark, data_dir))
-    merged.write.mode("overwrite").parquet(target)
+    delivery = tables.landing_lines(spark, data_dir)
+    if current is None:
+        current = spark.createDataFrame([], delivery.schema)
+    merge_file_versions(current, delivery).write.parquet(target)
     return spark.read.parquet(target).select("file_path", "line_no", "file_mtime", "line")
 
 
@@ -206,10 +228,10 @@ def merge_file_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     return dedupe.latest_versions(both, "file_path", "file_mtime").dropDuplicates(["file_path", "line_no"])
 
 
-def upsert_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered records into an (initially empty) training table by flow_id."""
-    target = work_path(spark, "training-table")
+def upsert_training_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Add delivered records with new flow_ids to the training table in folder ``table``, or to a new one."""
+    target = table or work_path(spark, "training-table")
     delivery = tables.conn_records(spark, data_dir)
-    existing = spark.createDataFrame([], delivery.schema)
+    existing = spark.read.parquet(table) if table else spark.createDataFrame([], delivery.schema)
     dedupe.merge_new_by_key(existing, delivery, "flow_id").write.mode("append").parquet(target)
     return spark.read.parquet(target)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowlab.functions.records import strip_carriage_return
 
@@ -59,6 +60,14 @@ def publish_values(df: DataFrame, servers: str, topic: str, value_col: str = "va
     writer.save()
 
 
+def publish_stream(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                   value_col: str = "value") -> DataStreamWriter:
+    """A stream writer that sends each row's ``value_col`` as one keyless record."""
+    _require_kafka(df.sparkSession)
+    return (df.select(F.col(value_col).cast("string").alias("value")).writeStream.format(KAFKA_FORMAT)
+            .options(**producer_options(servers, topic)).option("checkpointLocation", checkpoint))
+
+
 def folder_lines(spark: SparkSession, folder: str, streaming: bool = True,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the text files in a landing folder, one row per line of each file version.

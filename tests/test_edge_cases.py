@@ -1,9 +1,8 @@
 """Empty and single-class inputs, and stream scoring equal to batch scoring."""
-from pyspark.ml.linalg import Vectors
-
+from pyspark.ml.linalg import DenseVector, Vectors
 
 from flowlab.functions import labels as L
-from flowlab.operators import chisq
+from flowlab.operators import chisq, encoding
 from flowlab.operators.classes import class_weights
 from flowlab.operators.cleaning import clean_records, cleaning_report
 from flowlab.schema import record_schema
@@ -16,6 +15,24 @@ def test_empty_table(spark):
     assert class_weights(empty.select("label"), L.TWO_CLASSES).count() == 0
 
 
+def test_exact_cuts_without_finite_values(spark):
+    column = "src_bytes"
+    empty = spark.createDataFrame([], f"{column} double")
+    cuts = encoding.exact_quantile_cuts(empty, [column], 4)
+    assert cuts[column].cuts == []
+    some = spark.createDataFrame([(-1.0,), (5.0,)], f"{column} double")
+    bucket = encoding.DEFAULT_SPEC.bucketed(column)
+    assert [r[bucket] for r in encoding.ExactBuckets(cuts).transform(some).collect()] == [0.0, 0.0]
+    endless = spark.createDataFrame([(float("inf"),)] * 3, f"{column} double")
+    assert encoding.exact_quantile_cuts(endless, [column], 4)[column].cuts == [float("inf")]
+
+
+def test_densify(spark):
+    rows = spark.createDataFrame([(Vectors.sparse(3, [1], [2.0]),)], ["v"])
+    dense = rows.select(encoding.densify("v").alias("v")).first()["v"]
+    assert isinstance(dense, DenseVector) and list(dense) == [0.0, 2.0, 0.0]
+
+
 def test_single_class(spark):
     df = spark.createDataFrame([("attack",)] * 5, "label string")
     rows = class_weights(df, L.TWO_CLASSES).collect()
@@ -50,4 +67,3 @@ def test_stream_scoring_equals_batch(spark, data_root, tmp_path):
     job = streams.stream_scoring_job(spark, data_dir, models_root=root).drop("timestamp")
     assert job.exceptAll(batch.drop("topic", "partition", "offset")).count() == 0
     assert job.count() == batch.count()
-

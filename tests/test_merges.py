@@ -1,8 +1,10 @@
 """Insert-only merges by key and file-version merges, on small made-up tables."""
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from flowlab.operators import dedupe
-from flowlab.plans.streams import merge_file_versions
+from flowlab.plans.streams import merge_file_versions, upsert_training_records
 
 
 def test_merge_new_by_key_is_insert_only(spark):
@@ -29,3 +31,15 @@ def test_redundant_documents_are_the_extra_copies(spark):
                                  "doc_id string, v double, w string")
     assert [r[0] for r in dedupe.redundant_documents(docs, "doc_id").collect()] == ["b"]
     assert sorted(r[0] for r in dedupe.dedupe_documents(docs, "doc_id").collect()) == ["a", "c"]
+
+
+def test_delivery_adds_only_new_records_to_an_existing_table(spark, data_root, tmp_path):
+    data_dir, table = f"{data_root}/sf0.001", str(tmp_path / "table")
+    delivery = spark.read.parquet(f"{data_dir}/conn_records.parquet")
+    known = delivery.where("flow_id % 2 = 0").dropDuplicates(["flow_id"]).withColumn("label", F.lit("kept"))
+    known.write.parquet(table)
+    n_known = known.count()
+    for _ in range(2):
+        merged = upsert_training_records(spark, data_dir, table)
+        assert merged.count() == delivery.select("flow_id").distinct().count()
+        assert merged.where("label = 'kept'").count() == n_known > 0

@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once results across restarts, and equality with batch."""
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlab.plans import streams
@@ -45,6 +46,21 @@ def test_archive_restart_adds_no_rows(spark, data_root, tmp_path):
     assert got.select("topic", "partition", "offset").distinct().count() == msgs.count()
 
 
+@pytest.mark.parametrize("job", [streams.raw_message_archive, streams.stream_dedupe_messages,
+                                 streams.stream_label_share_windows])
+def test_stopped_job_goes_on_where_it_left_off(spark, data_root, tmp_path, job):
+    _messages_in_files(spark, data_root, tmp_path, parts=2)
+    table = tmp_path / "data" / "flow_messages.parquet"
+    table.mkdir(parents=True)
+    shutil.copy(tmp_path / "msgs-0.parquet", table)
+    job(spark, str(table.parent), work_dir=str(tmp_path / "work"))
+    shutil.copy(tmp_path / "msgs-1.parquet", table)
+    resumed = job(spark, str(table.parent), work_dir=str(tmp_path / "work"))
+    at_once = job(spark, f"{data_root}/sf0.001")
+    assert resumed.count() == at_once.count() > 0
+    assert resumed.exceptAll(at_once).count() == 0
+
+
 def test_running_counts_match_batch(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     got = {(r["window_start"], r["partition"]): r["messages"]
@@ -65,10 +81,8 @@ def test_upsert_log_keeps_newest_row(spark, tmp_path):
     assert got == {"a": 2, "b": 1}
 
 
-def test_stream_scoring_equals_batch_scoring(spark, data_root):
+def test_unlabelled_scoring_adds_to_labelled_scoring(spark, data_root):
     from flowlab.functions.records import parse_messages
-    from flowlab.plans import training
-    from flowlab.streaming import scoring
     data_dir = f"{data_root}/sf0.001"
     streamed = streams.stream_scoring_job(spark, data_dir)
     assert set(r[0] for r in streamed.select("predictedLabel").distinct().collect()) <= {"normal", "attack"}
@@ -78,7 +92,6 @@ def test_stream_scoring_equals_batch_scoring(spark, data_root):
     unlabelled = streams.score_unlabelled_flows(spark, data_dir)
     assert unlabelled.count() >= streamed.count()
     assert unlabelled.filter(F.col("label").isNull()).count() > 0
-    _ = (training, scoring)
 
 
 def test_index_upsert_one_document_per_message(spark, data_root):
