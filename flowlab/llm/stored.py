@@ -27,6 +27,6 @@ def rows_with(df: DataFrame, ids: DataFrame, column: str, absent: bool = False)
     return df.join(wanted, column, "left_anti" if absent else "left_semi")
 
 
-def looked_up(df: DataFrame, details: DataFrame, column: str) -> DataFrame:
+def looked_up(df: DataFrame, details: DataFrame, column: str | list[str]) -> DataFrame:
     """All rows of ``df`` with the columns that ``details``, a stored table, has for some of them."""
     return df.join(F.broadcast(details) if details.count() <= BROADCAST_IDS else details, column, "left")

@@ -38,7 +38,8 @@ def format_record(page_id: object, url: str | None, payload: bytes, refers_to: o
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if refers_to is not None else payload)
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        # a page without an id has a record name without one
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": _DATE,
         # line ends in a URL would start a new header
         "WARC-Target-URI": "".join((url or "").split()),
@@ -116,15 +117,16 @@ def write_archives(pages: DataFrame, id_column: str, url_column: str, html_colum
     """Store pages in normalised archives under the shared folder (archive, index, records: one row each).
 
     A null page is stored as an empty one.  Of pages with equal payloads the
-    one with the smallest id is the response and the others refer to it.
+    one with the smallest id is the response and the others refer to it.  Every
+    row gives one record, also where several rows share an id.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
-                         F.coalesce(html_column, F.lit("")).alias("html"))
-    digests = stored(pages.select("id", F.unhex(F.sha1("html")).alias("digest")), "payloads")
+                         F.coalesce(html_column, F.lit("")).alias("html")).withColumn("digest", F.unhex(F.sha1("html")))
+    digests = stored(pages.select("id", "digest"), "payloads")
     first = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    revisits = stored(digests.join(first.drop("pages"), "digest").where("id != refers_to").select("id", "refers_to"),
-                      "revisits")
+    revisits = stored(digests.join(first.drop("pages"), "digest").where("id != refers_to")
+                      .select("id", "digest", "refers_to").distinct(), "revisits")
     folder = work_path(spark, "archives")
     delivered, final = f"{folder}/delivered", f"{folder}/records"
     for path in (delivered, final):
@@ -157,7 +159,7 @@ def write_archives(pages: DataFrame, id_column: str, url_column: str, html_colum
                 yield pa.RecordBatch.from_pydict({"archive": [archive], "index": [f"{archive}.index"],
                                                   "records": pa.array([count], pa.int64())})
 
-    names = stored(looked_up(pages, revisits, "id").select("id", "url", "html", "refers_to")
+    names = stored(looked_up(pages, revisits, ["id", "digest"]).select("id", "url", "html", "refers_to")
                    .mapInArrow(deliver, "name string"), "delivered-archives")
     archives = stored(names.repartition("name").mapInArrow(rewrite, "archive string, index string, records long"),
                       "normalised-archives")
@@ -206,4 +208,4 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def _page(name: str | None) -> str | None:
-    return name.removeprefix("<urn:page:").removesuffix(">") if name else None
+    return name.removeprefix("<urn:page:").removesuffix(">") or None if name else None

@@ -86,6 +86,15 @@ def test_archives_give_every_page_back(spark):
     assert web_archives.read_archives(web_archives.write_archives(frame.limit(0), "page_id", "url", "html")).collect() == []
 
 
+def test_archives_keep_repeated_page_ids_apart(spark):
+    pages = [(1, "same"), (7, "same"), (7, "same"), (7, "changed since"), (None, "same"), (1, "same")]
+    frame = spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u"))
+    rows = web_archives.read_archives(web_archives.write_archives(frame, "page_id", "url", "html")).collect()
+    assert sorted((r.id or "", r.type, r.refers_to or "", r.payload_length) for r in rows) == [
+        ("", "response", "", 4), ("1", "response", "", 4), ("1", "response", "", 4), ("7", "response", "", 13),
+        ("7", "revisit", "1", 4), ("7", "revisit", "1", 4)]
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<p>One<p>Two <b>bold</b>\n text", "One\n\nTwo bold text"),
     ("<ul><li>a<li>b<ol><li>c<li>d</ol></ul>e", "- a\n- b\n  1. c\n  2. d\n\ne"),
