@@ -30,3 +30,11 @@ def rows_with(df: DataFrame, ids: DataFrame, column: str, absent: bool = False)
 def looked_up(df: DataFrame, details: DataFrame, column: str | list[str]) -> DataFrame:
     """All rows of ``df`` with the columns that ``details``, a stored table, has for some of them."""
     return df.join(F.broadcast(details) if details.count() <= BROADCAST_IDS else details, column, "left")
+
+
+def task_for_each(df: DataFrame) -> DataFrame:
+    """A stored table whose rows are few but stand for much work, such as names of files, with a task for each row.
+
+    Spark sizes tasks by bytes and would put all such rows into one.
+    """
+    return df.repartition(max(df.count(), 1))

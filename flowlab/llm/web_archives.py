@@ -20,7 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlab.llm.stored import looked_up, stored
+from flowlab.llm.stored import looked_up, stored, task_for_each
 from flowlab.session import work_path
 
 CHUNK = 1 << 20
@@ -161,7 +161,7 @@ def write_archives(pages: DataFrame, id_column: str, url_column: str, html_colum
 
     names = stored(looked_up(pages, revisits, ["id", "digest"]).select("id", "url", "html", "refers_to")
                    .mapInArrow(deliver, "name string"), "delivered-archives")
-    archives = stored(names.repartition("name").mapInArrow(rewrite, "archive string, index string, records long"),
+    archives = stored(task_for_each(names).mapInArrow(rewrite, "archive string, index string, records long"),
                       "normalised-archives")
     files, place = FileSystem.from_uri(delivered)  # made above in this run, and no longer needed
     files.delete_dir(place)
@@ -202,7 +202,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     fields = pa.schema([("id", pa.string()), ("url", pa.string()), ("type", pa.string()), ("digest", pa.string()),
                         ("payload_length", pa.int64()), ("refers_to", pa.string()), ("payload", pa.binary())])
-    return (archives.select("archive", "index").mapInArrow(locate, "archive string, offset long, length long")
+    return (task_for_each(archives.select("archive", "index")).mapInArrow(locate, "archive string, offset long, length long")
             .mapInArrow(read, "id string, url string, type string, digest string, payload_length long, "
                               "refers_to string, payload binary"))
 
