@@ -41,7 +41,6 @@ def run_training(spark: SparkSession, records: str, models_root: str, boosted: b
     det.save(models_root)
     for alg, seconds in det.fit_seconds.items():
         log.info("%s fitted in %.1f s on features %s", alg, seconds, det.selected_names)
-    prep.rows.unpersist()
     return spark.createDataFrame([(a, s) for a, s in det.fit_seconds.items()], "algorithm string, seconds double")
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
@@ -50,7 +50,6 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("%s: selected %s, fit %.1f s, training accuracy %.4f",
                  alg, det.selected_names, det.fit_seconds[alg], acc)
         out.append((alg, n, len(det.selected), det.selected_names, acc))
-    prep.rows.unpersist()
     return spark.createDataFrame(out, "algorithm string, train_rows bigint, feature_count int, "
                                       "selected_features array<string>, train_accuracy double")
 
@@ -105,15 +104,12 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = TR.fit(prep, "rf")
     imp = forest.featureImportances.toArray()
     rows = [(int(i), FEATURES[i], float(imp[pos])) for pos, i in enumerate(prep.detector.selected)]
-    prep.rows.unpersist()
     return spark.createDataFrame(rows, "feature_index int, feature string, importance double")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest accuracy on held-out rows (flow_id divisible by 5), fitted on the rest."""
-    df = _two_class_rows(spark, data_dir)
-    test_rows = F.pmod(F.col("flow_id"), F.lit(5)) == 0
-    train, test = df.filter(~test_rows), df.filter(test_rows)
+    train, test = _held_out_rows(_two_class_rows(spark, data_dir))
     det, prep = TR.train_detector(train, exact=True)
     n_test = test.count()
     majority = models.majority_share(test, "label")
@@ -123,11 +119,60 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         acc = scored.select(F.avg((F.col("predictedLabel") == F.col("label")).cast("double"))
                             .alias("a")).collect()[0]["a"]
         out.append((alg, n_test, float(acc or 0.0), majority))
-    prep.rows.unpersist()
     return spark.createDataFrame(out, "algorithm string, test_rows bigint, accuracy double, "
                                       "majority_share double")
 
 
+def _held_out_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to train on, and those with a flow_id divisible by 5 to test with."""
+    test_rows = F.pmod(F.col("flow_id"), F.lit(5)) == 0
+    return df.filter(~test_rows), df.filter(test_rows)
+
+
+def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caught attacks and false alarms on held-out rows at every alarm threshold from 0 to 100 percent."""
+    train, test = _held_out_rows(_two_class_rows(spark, data_dir))
+    det, prep = TR.train_detector(train, exact=True, algorithms=("rf",))
+    names = det.label_indexer.labels
+    certainty = (vector_to_array("probability")[names.index(L.ATTACK)] if L.ATTACK in names else F.lit(0.0))
+    thresholds = F.sequence(F.lit(0), F.lit(100))
+    # a row raises the alarm at every threshold up to its own highest one
+    highest = F.size(F.filter(thresholds, lambda t: certainty >= t / 100)) - 1
+    counts = (det.scoring_model("rf").transform(test)
+              .groupBy(highest.alias("threshold"))
+              .agg(F.count_if(~F.col("label").startswith(L.NORMAL)).alias("attacks"),
+                   F.count_if(F.col("label").startswith(L.NORMAL)).alias("normals")))
+    every = spark.range(101).select(F.col("id").cast("int").alias("threshold"))
+    # windows over 101 rows
+    rows = every.join(counts, "threshold", "left").na.fill(0).withColumn("all", F.lit(1))
+    whole, from_top = Window.partitionBy("all"), Window.partitionBy("all").orderBy(F.desc("threshold"))
+    return rows.select("threshold", F.sum("attacks").over(whole).alias("attacks"),
+                       F.sum("normals").over(whole).alias("normals"), F.sum("attacks").over(from_top).alias("caught"),
+                       F.sum("normals").over(from_top).alias("false_alarms"))
+
+
+def novel_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out attacks of each family caught by a forest that knows the family and by one that never saw it."""
+    taxonomy = tables.attack_types(spark, data_dir).where("attack is not null and family is not null")
+    pairs = L.taxonomy_pairs(taxonomy)
+    df = clean_records(tables.conn_records(spark, data_dir)).withColumn("family", L.family_of(F.col("label"), pairs))
+    train, test = _held_out_rows(df.withColumn("label", L.two_class(F.col("label"))))
+
+    def caught(known: DataFrame, rows: DataFrame) -> DataFrame:
+        det, prep = TR.train_detector(known, exact=True, algorithms=("rf",))
+        return (det.scoring_model("rf").transform(rows).groupBy("family")
+                .agg(F.count(F.lit(1)).alias("test_rows"),
+                     F.count_if(F.col("predictedLabel") == L.ATTACK).alias("caught")))
+
+    by_all = {r["family"]: r for r in caught(train, test.where("family is not null")).collect()}
+    out = []
+    for family, row in sorted(by_all.items()):
+        others = train.where(~F.col("family").eqNullSafe(family))
+        novel = caught(others, test.where(F.col("family") == family)).first()
+        out.append((family, row["test_rows"], row["caught"], novel["caught"]))
+    return spark.createDataFrame(out, "family string, test_rows bigint, caught_known bigint, caught_novel bigint")
+
+
 def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf",
                       models_root: str | None = None) -> DataFrame:
     """Score clean training records with saved artifacts (trained first unless a root is given)."""
@@ -141,7 +186,6 @@ def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf",
 def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions before saving and after reloading, side by side."""
     root, det, prep = TR.train_and_save(spark, data_dir)
-    prep.rows.unpersist()
     reloaded = TR.Detector.load(root)
     rows = _two_class_rows(spark, data_dir)
     before = det.scoring_model("rf").transform(rows) \
@@ -195,6 +239,5 @@ def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | No
         p = {k.name: v for k, v in pm.items()}
         out.append((int(p["maxDepth"]), int(p["numTrees"]), bool(p["weightCol"]), p["impurity"],
                     float(fitted.avgMetrics[i]), i == best))
-    prep.rows.unpersist()
     return spark.createDataFrame(out, "max_depth int, num_trees int, weighted boolean, impurity string, "
                                       "mean_accuracy double, best boolean")

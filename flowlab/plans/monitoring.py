@@ -1,21 +1,26 @@
 """Dashboards and audits: stored classified flows, captured traffic and topic input."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.quality import features_complete
 from flowlab.functions.records import parse_messages
 from flowlab.functions.timeparts import utc_day
-from flowlab.operators import audits, dedupe, reports, sketches
+from flowlab.operators import audits, dedupe, intervals, reports, sketches
 from flowlab.operators.cleaning import clean_records
+from flowlab.operators.encoding import stack_columns
 from flowlab.schema import CATEGORICAL, NUMERIC
 from flowlab.session import work_path
 from flowlab.sources import tables
 
 # Features whose distribution is summarised per class.
 PERCENTILE_FEATURES = ("duration", "src_bytes", "dst_bytes", "count")
+# Attacks on a host belong to one incident unless so many minutes pass without any.
+INCIDENT_GAP_MINUTES = 30
+# From this difference between new and training shares on, a detector should be trained again.
+DRIFT_LIMIT = 0.05
 
 
 def _unique_docs(spark, data_dir) -> DataFrame:
@@ -195,3 +200,63 @@ def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream category values that no clean training record holds."""
     train = clean_records(tables.conn_records(spark, data_dir))
     return audits.unseen_values(train, _stream_side(spark, data_dir), CATEGORICAL)
+
+
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves of attack connections to the same host, so that analysts handle one case for each."""
+    flows = _unique_flows(spark, data_dir).select("dst_host", "capture_ts", "service", "label")
+    attacks = flows.where((F.col("label") != "") & ~F.col("label").startswith(L.NORMAL))
+    return intervals.incidents(
+        attacks, "dst_host", "capture_ts", INCIDENT_GAP_MINUTES,
+        {"connections": F.count(F.lit(1)), "services": F.collect_set("service"), "attacks": F.collect_set("label")},
+        {"connections": F.sum("connections"),
+         "services": F.size(F.array_distinct(F.flatten(F.collect_list("services")))).cast("long"),
+         "attacks": F.sort_array(F.array_distinct(F.flatten(F.collect_list("attacks"))))})
+
+
+def scoring_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records scored, duration and delay since producer time for every run of the scoring stream."""
+    runs = tables.read_table(spark, data_dir, tables.SCORING_BATCHES)
+    ranges = (tables.read_table(spark, data_dir, tables.BATCH_OFFSETS).distinct()
+              .join(runs.select("batch_id", "started"), "batch_id"))
+    msgs = clean_records(parse_messages(tables.flow_messages(spark, data_dir),
+                                        keep=["topic", "partition", "offset", "timestamp"]))
+    scored = intervals.in_ranges(msgs.select("topic", "partition", "offset", "timestamp"), ranges)
+    lag = (F.unix_micros("started") - F.unix_micros("timestamp")) / 1e6
+    per_run = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), F.avg(lag).alias("mean_lag_seconds"),
+                                             F.max(lag).alias("max_lag_seconds"))
+    return runs.join(per_run, "batch_id", "left").select(
+        "batch_id", "started", F.coalesce("records", F.lit(0)).alias("records"),
+        ((F.unix_micros("finished") - F.unix_micros("started")) / 1e6).alias("duration_seconds"),
+        "mean_lag_seconds", "max_lag_seconds")
+
+
+def retrain_drift_trigger(spark: SparkSession, data_dir: str, limit: float = DRIFT_LIMIT) -> DataFrame:
+    """How far categories and classes of the latest day's messages are from the training table, and whether to retrain.
+
+    Drift is half the summed difference between a value's share of the new
+    and of the training rows: 0 for equal mixes, 1 for mixes without a common
+    value.
+    """
+    compared = [*CATEGORICAL, "label"]
+    two_class = L.two_class(F.when(F.col("label") != "", F.col("label")))
+    msgs = parse_messages(tables.flow_messages(spark, data_dir), keep=["timestamp"]).where(features_complete())
+    by_day = (stack_columns(msgs.withColumn("label", two_class).withColumn("day", utc_day(F.col("timestamp"))),
+                            compared, carry=["day"])
+              .groupBy("day", "column_name", "value").agg(F.count(F.lit(1)).alias("new")))
+    latest = by_day.agg(F.max("day").alias("day")).where("day is not null")
+    new = by_day.where("value is not null").join(F.broadcast(latest), "day").drop("day")
+    train = (stack_columns(clean_records(tables.conn_records(spark, data_dir)).withColumn("label", two_class), compared)
+             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("train")))
+    counts = new.join(train, ["column_name", "value"], "full").na.fill(0, ["new", "train"])
+    totals = counts.groupBy("column_name").agg(F.sum("new").alias("new_rows"), F.sum("train").alias("train_rows"))
+    # no share, and so no drift, where one side has no rows
+    apart = F.abs(F.try_divide("new", "new_rows") - F.try_divide("train", "train_rows"))
+    drift = (counts.join(totals, "column_name").groupBy("column_name")
+             .agg(F.first("new_rows").alias("new_rows"), F.first("train_rows").alias("train_rows"),
+                  (F.sum(apart) / 2).alias("drift")))
+    report = (latest.select("day", F.explode(F.array(*map(F.lit, compared))).alias("column_name"))
+              .join(drift, "column_name", "left").na.fill(0, ["new_rows", "train_rows"])
+              .withColumn("drifted", F.coalesce(F.col("drift") > limit, F.lit(False))))
+    return report.select("column_name", "day", "new_rows", "train_rows", "drift", "drifted",
+                         F.max("drifted").over(Window.partitionBy("day")).alias("retrain"))

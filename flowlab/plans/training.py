@@ -16,7 +16,6 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
                                        RandomForestClassificationModel)
@@ -111,7 +110,8 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     """Rank features on labelled clean rows and build the narrow training table.
 
     The training table keeps only the sliced vector, the label index and the
-    ``keep`` columns, and is persisted for the repeated passes of the fits.
+    ``keep`` columns, and is written to the shared folder for the repeated
+    passes of the fits, so that no job leaves a cached table behind.
     """
     ranking = rank_features(df, "label", exact=exact, k=k, relative_error=relative_error)
     fmodel = encoding.feature_model(ranking.indexer, finite=True)
@@ -120,7 +120,9 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     extra = [c for c in (*keep, "classWeight") if c in df.columns and c != "label"]
     rows = label_indexer.transform(slicer.transform(fmodel.transform(df))) \
         .select(*extra, "label", "label_Indexed", "selectedFeatures")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_path(df.sparkSession, "training-rows")
+    rows.write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
     bins = models.bins_for(encoding.largest_vocabulary(ranking.indexer))
     log.info("selected features %s", [FEATURES[i] for i in ranking.selected])
     return PreparedTraining(ranking, Detector(fmodel, slicer, label_indexer), rows, bins)
@@ -174,8 +176,7 @@ def train_and_save(spark: SparkSession, data_dir: str, root: str | None = None,
 def saved_or_trained(spark: SparkSession, data_dir: str, models_root: str | None = None) -> Detector:
     """Artifacts saved under ``models_root``; without one, train on the tables and save first."""
     if models_root is None:
-        models_root, _, prep = train_and_save(spark, data_dir)
-        prep.rows.unpersist()
+        models_root, _, _ = train_and_save(spark, data_dir)
     return Detector.load(models_root)
 
 

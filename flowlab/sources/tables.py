@@ -12,6 +12,8 @@ FLOW_MESSAGES = "flow_messages"
 LANDING_LINES = "landing_lines"
 ALERT_DOCS = "alert_docs"
 ATTACK_TYPES = "attack_types"
+SCORING_BATCHES = "scoring_batches"
+BATCH_OFFSETS = "batch_offsets"
 
 
 def table_path(data_dir: str, name: str) -> str:

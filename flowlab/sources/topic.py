@@ -70,27 +70,20 @@ def publish_stream(df: DataFrame, servers: str, topic: str, checkpoint: str,
 
 def folder_lines(spark: SparkSession, folder: str, streaming: bool = True,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files in a landing folder, one row per line of each file version.
+    """Lines of the text files in a landing folder (file_path, file_mtime, line).
 
-    Each file is read whole (``wholetext``) so lines keep their numbers; a
-    file stream checkpoints which files it has read.  Columns: file_path,
-    file_mtime, line_no, line (a trailing line feed ends a line; a carriage
-    return before it stays in the line).
+    Large files are split over several tasks.  A file stream checkpoints which
+    files it has read.  A line feed ends a line; a carriage return before it
+    stays in the line.
     """
     reader = spark.readStream if streaming else spark.read
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder, wholetext=True).select(
+    return reader.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_mtime"),
-        F.col("value")).filter(F.length("value") > 0)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("file_path", "file_mtime",
-                         F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("file_path", "file_mtime", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        F.col("_metadata.file_modification_time").alias("file_mtime"), F.col("value").alias("line"))
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
     """Topic values for landing lines: the line text with one trailing carriage return removed."""
-    return lines.select("file_path", "file_mtime", "line_no",
-                        strip_carriage_return(F.col("line")).alias("value"))
+    return lines.select(*[c for c in lines.columns if c != "line"], strip_carriage_return(F.col("line")).alias("value"))
