@@ -68,6 +68,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == near_duplicates_by_brute_force(rows)
 
 
+def test_near_duplicates_are_found_where_signatures_agree_less_than_the_texts(spark):
+    choose = random.Random(1379)  # the signatures of these two texts agree in 64%, their shingles in 76%
+    words = [f"w{choose.randrange(10**6)}" for _ in range(150)]
+    changed = words[:-20] + [f"v{choose.randrange(10**6)}" for _ in range(20)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.id: r.component for r in got} == {1: 1, 2: 1}
+
+
 def test_near_duplicates_take_odd_rows(odd_documents):
     rows = near_duplicate_groups(odd_documents, "doc_id", "text").collect()
     assert len(rows) == odd_documents.count()
