@@ -18,6 +18,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Never shown, whatever their style.
 UNSEEN = frozenset("head script style template noscript title datalist object iframe canvas svg math "
                    "audio video select textarea".split())
+# All that a head can hold; anything else ends it, as pages may leave out its end tag.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template head".split())
 # Blocks with a blank line around them, and those that only start on a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 LINED = frozenset("address article aside body caption center dd details dialog div dt figcaption footer form "
@@ -116,14 +118,20 @@ class PageLayout:
                 self._start(value, attributes)
             elif kind == "end":
                 self._end_tag(value)
-            elif not self.open[-1].hidden:
+            else:
                 shown = html.unescape(value)
+                while self.open[-1].tag == "head" and shown.strip(" \t\n\r\f"):
+                    self._end()
+                if self.open[-1].hidden:
+                    continue
                 self.open[-1].flow.append(Kept(shown) if self.open_tags.get("pre") else _spaces.sub(" ", shown))
         while len(self.open) > 1:
             self._end()
         return lay_out(self.flow)
 
     def _start(self, tag: str, attributes: str) -> None:
+        while self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._end()
         if tag in _ENDS:
             self._end_nearest(*_ENDS[tag])
         elif tag in SPACED or tag in LINED:

@@ -101,6 +101,8 @@ def test_archives_keep_repeated_page_ids_apart(spark):
     ("<table><tr><th>Name<th>No<tr><td>longer name<td>3</table>", "Name         No\nlonger name  3"),
     ("a<script>if (a<b) '</p>'</script>b<style>p{}</style><!-- <p> -->c", "abc"),
     ("<head><title>t</title></head><body>x<div style='display: none'>y<p>z</p></div><p hidden>q</p>", "x"),
+    ("<html><head><title>t</title><p>Hello", "Hello"),
+    ("<head>\n<meta charset=utf-8><style>p{}</style>\n<template><p>t</template> Hello <b>you</b>", "Hello you"),
     ("<pre>a\n  b</pre>c<br>d &amp; e &lt; 3 < 4", "a\n  b\n\nc\nd & e < 3 < 4"),
     ("text <a href='x", "text"), ("<!-- open", ""), ("", ""), (None, ""),
     ('<a title="1 > 0">link</a>', "link"),
