@@ -2,13 +2,14 @@
 
 Elements are closed where HTML implies it and leave out what a browser hides.
 Blocks are set apart by line breaks, list items get a bullet or number, and
-the cells of a table are aligned in columns.
+the cells of a table are aligned in columns.  Formulas and the labels of drawings
+count as text, and so does what the fields of a form show.
 """
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,8 +17,15 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Never shown, whatever their style.
-UNSEEN = frozenset("head script style template noscript title datalist object iframe canvas svg math "
-                   "audio video select textarea".split())
+UNSEEN = frozenset("head script style template noscript title datalist object iframe canvas "
+                   "audio video".split())
+# Parts of drawings (svg) and formulas (math) that aren't shown, and those that hold HTML again.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml mphantom".split())
+HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext".split())
+# These tags end a drawing or formula that was left open.
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li "
+                         "listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul "
+                         "var".split())
 # All that a head can hold; anything else ends it, as pages may leave out its end tag.
 IN_HEAD = frozenset("base link meta title style script noscript noframes template head".split())
 # Blocks with a blank line around them, and those that only start on a new line.
@@ -35,8 +43,11 @@ _ENDS: dict[str, tuple[frozenset[str], frozenset[str]]] = {
     "tbody": (frozenset({"thead", "tbody", "tfoot"}), frozenset({"table"})),
     "tfoot": (frozenset({"thead", "tbody", "tfoot"}), frozenset({"table"})),
     "body": (frozenset({"head"}), frozenset({"html"})),
+    "option": (frozenset({"option"}), frozenset()),
+    "optgroup": (frozenset({"option", "optgroup"}), frozenset()),
+    "select": (frozenset({"select"}), frozenset()),
 }
-_ENDS_PARAGRAPH = (frozenset({"p"}), frozenset({"table", "td", "th", "li", "dd", "button"}))
+_ENDS_PARAGRAPH = (frozenset({"p"}), frozenset({"table", "td", "th", "li", "dd", "button", "foreignobject"}))
 # Cells wider than this push the next column aside instead of widening it everywhere.
 WIDEST_COLUMN = 40
 LINE, BLANK = 1, 2
@@ -49,11 +60,12 @@ _raw_ends = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE)
              for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, str]]:
+def tokens(page: str, in_drawing: Callable[[], bool]) -> Iterator[tuple[str, str, str]]:
     """Parts of a page as (kind, name or text, attributes); kind is text, start or end.
 
     A tag, comment or script that never ends takes in the rest of the page, as
-    in a browser, so each character is looked at only a few times.
+    in a browser, so each character is looked at only a few times.  In a drawing
+    or formula, scripts and titles are elements like others.
     """
     position, size = 0, len(page)
     while position < size:
@@ -70,11 +82,18 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if tag is None:
                 return
             name = tag[2].lower()
+            raw = not tag[1] and name in _raw_ends and not in_drawing()
             yield ("end" if tag[1] else "start"), name, tag[3]
             position = tag.end()
-            if not tag[1] and name in _raw_ends:
+            if raw:
                 end = _raw_ends[name].search(page, position)
-                position = end.start() if end else size
+                start, position = position, end.start() if end else size
+                if name == "textarea":
+                    yield "text", page[start:position].strip("\r\n"), ""
+        elif page.startswith("<![CDATA[", start) and in_drawing():
+            end = page.find("]]>", start)
+            position = end + 3 if end >= 0 else size
+            yield "text", html.escape(page[start + 9:end if end >= 0 else size]), ""
         elif following[:1] in ("!", "?", "/"):
             comment = page.startswith("<!--", start)
             end = page.find("-->" if comment else ">", start + 2)
@@ -90,12 +109,16 @@ class Kept(str):
 
 class Element:
     """An open element: its tag and the flow of text that it writes to."""
-    __slots__ = ("tag", "flow", "outer", "hidden", "rows", "count")
+    __slots__ = ("tag", "flow", "outer", "hidden", "given", "drawing", "mute", "lined", "rows", "count", "options")
 
-    def __init__(self, tag: str, flow: list, outer: list, hidden: bool):
-        self.tag, self.flow, self.outer, self.hidden = tag, flow, outer, hidden
+    def __init__(self, tag: str, flow: list, outer: list, hidden: bool, given: dict[str, str]):
+        self.tag, self.flow, self.outer, self.hidden, self.given = tag, flow, outer, hidden, given
+        self.drawing = False  # whether its content belongs to a drawing or formula
+        self.mute = False  # whether only elements inside it can show text
+        self.lined = False  # whether it stands apart within a drawing or formula
         self.rows: list[list[str]] = [[]]  # of a table
         self.count = 0  # of items in a list
+        self.options: list[tuple[str, dict[str, str]]] = []  # of a select: text and attributes
 
 
 class PageLayout:
@@ -107,13 +130,14 @@ class PageLayout:
 
     def __init__(self):
         self.flow: list = []
-        self.open: list[Element] = [Element("", self.flow, self.flow, False)]
+        self.open: list[Element] = [Element("", self.flow, self.flow, False, {})]
         self.open_tags: dict[str, int] = {}
         self.lists: list[Element] = []
         self.tables: list[Element] = []
+        self.selects: list[Element] = []
 
     def text(self, page: str) -> str:
-        for kind, value, attributes in tokens(page):
+        for kind, value, attributes in tokens(page, lambda: self.open[-1].drawing):
             if kind == "start":
                 self._start(value, attributes)
             elif kind == "end":
@@ -122,9 +146,10 @@ class PageLayout:
                 shown = html.unescape(value)
                 while self.open[-1].tag == "head" and shown.strip(" \t\n\r\f"):
                     self._end()
-                if self.open[-1].hidden:
+                if self.open[-1].hidden or self.open[-1].mute:
                     continue
-                self.open[-1].flow.append(Kept(shown) if self.open_tags.get("pre") else _spaces.sub(" ", shown))
+                kept = self.open_tags.get("pre") or self.open_tags.get("textarea")
+                self.open[-1].flow.append(Kept(shown) if kept else _spaces.sub(" ", shown))
         while len(self.open) > 1:
             self._end()
         return lay_out(self.flow)
@@ -132,14 +157,28 @@ class PageLayout:
     def _start(self, tag: str, attributes: str) -> None:
         while self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._end()
+        while self.open[-1].drawing and tag in ENDS_DRAWING:
+            self._end()
         if tag in _ENDS:
             self._end_nearest(*_ENDS[tag])
         elif tag in SPACED or tag in LINED:
             self._end_nearest(*_ENDS_PARAGRAPH)
         top = self.open[-1]
         given = {name.lower(): html.unescape(a or b or c) for name, a, b, c in _attribute.findall(attributes)}
-        hidden = (top.hidden or tag in UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
-                  or bool(_hidden_style.search(given.get("style", ""))))
+        unseen = (tag in UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
+                  or bool(_hidden_style.search(given.get("style", "")))
+                  or top.drawing and (tag in UNDRAWN or given.get("display") == "none" or given.get("visibility") == "hidden"))
+        option = tag == "option" and bool(self.selects)
+        if option:
+            if unseen:  # it can still be the chosen one
+                given["hidden"] = ""
+            if top.tag == "optgroup" and "disabled" in top.given:
+                given["disabled"] = ""
+        elif tag == "optgroup" and self.selects and not unseen:
+            self.selects[-1].options.append((given.get("label", ""), {"disabled": ""}))
+        hidden = top.hidden or unseen and not option
+        lined = (tag == "math" and given.get("display") == "block" or top.drawing and (
+            tag in ("text", "foreignobject", "mtr") or tag == "tspan" and ("x" in given or "y" in given)))
         if not hidden:
             self._break(top.flow, tag)
             if tag == "br":
@@ -148,15 +187,28 @@ class PageLayout:
                 top.flow.append(given.get("alt", ""))
             elif tag == "li":
                 top.flow.append(self._bullet())
+            elif lined:
+                top.flow.append(LINE)
+            elif tag == "textarea" or top.drawing and (tag in ("mtd", "mspace") or top.tag == "mfrac"):
+                top.flow.append(" ")
         if tag not in VOID:
-            own = tag in ("td", "th", "table")
-            element = Element(tag, [] if own else top.flow, top.flow, hidden)
+            own = tag in ("td", "th", "table", "select") or option
+            element = Element(tag, [] if own else top.flow, top.flow, hidden, given)
+            drawn = top.drawing or tag in ("svg", "math")
+            element.drawing = drawn and tag not in HOLDS_HTML and not (
+                tag == "annotation-xml" and "html" in given.get("encoding", "").lower())
+            element.mute = tag == "svg" or top.mute and tag not in ("text", "foreignobject")
+            element.lined = lined
             self.open.append(element)
             self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
             if tag in ("ul", "ol"):
                 self.lists.append(element)
             elif tag == "table":
                 self.tables.append(element)
+            elif tag == "select":
+                self.selects.append(element)
+            if drawn and attributes.endswith("/"):
+                self._end()
 
     def _end_tag(self, tag: str) -> None:
         if self.open_tags.get(tag):
@@ -198,6 +250,8 @@ class PageLayout:
             self.lists.pop()
         elif tag == "table":
             self.tables.pop()
+        elif tag == "select":
+            self.selects.pop()
         if element.hidden:
             return
         if tag in ("td", "th"):
@@ -210,10 +264,29 @@ class PageLayout:
             self.tables[-1].rows.append([])
         elif tag == "table":
             element.outer.extend([BLANK, *element.flow, LINE, Kept(align(element.rows)), BLANK])
+        elif tag == "option" and self.selects:
+            text = element.given.get("label") or lay_out(element.flow)
+            self.selects[-1].options.append((_spaces.sub(" ", text).strip(" "), element.given))
+        elif tag == "select":
+            element.outer.extend(shown_options(element))
+        elif element.lined:
+            element.flow.append(LINE)
+        elif tag == "textarea":
+            element.flow.append(" ")
         else:
             self._break(element.flow, tag)
 
 
+def shown_options(select: Element) -> list:
+    """The chosen option of a select that drops down, or every line of one that stands open."""
+    size = select.given.get("size", "").strip().lstrip("0")
+    if "multiple" in select.given or size.isdecimal() and size != "1":
+        return [x for text, given in select.options if "hidden" not in given for x in (LINE, text)] + [LINE]
+    chosen = ([text for text, given in select.options if "selected" in given][-1:]
+              or [text for text, given in select.options if "disabled" not in given][:1])
+    return [" ", *chosen, " "]
+
+
 def align(rows: list[list[str]]) -> str:
     """Rows of cells as lines with their columns under one another."""
     widths: list[int] = []

@@ -103,6 +103,14 @@ def test_archives_keep_repeated_page_ids_apart(spark):
     ("<head><title>t</title></head><body>x<div style='display: none'>y<p>z</p></div><p hidden>q</p>", "x"),
     ("<html><head><title>t</title><p>Hello", "Hello"),
     ("<head>\n<meta charset=utf-8><style>p{}</style>\n<template><p>t</template> Hello <b>you</b>", "Hello you"),
+    ("a <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>tex</annotation></math> b", "a x= 1 2 b"),
+    ("<svg>no svg<title>t</title><style/><text>north</text><g><text>south</text></g></svg>", "north\nsouth"),
+    ("<p>a<svg/>b<math/>c<svg><title/><path d='M0'/></svg>d", "abcd"),
+    ("<svg><path d='M0'><p>left open", "left open"),
+    ("<p><svg><foreignObject><div>box</div></foreignObject><style/><text><![CDATA[1 < 2]]></text></svg>", "box\n1 < 2"),
+    ("Size <select><option>S<option selected>M<option>L</select> each", "Size M each"),
+    ("<p><select><option disabled>Pick<option>S</select><select multiple><option>a<option>b</select>", "S\na\nb"),
+    ("Note<textarea>\none\n  <b> &amp; two</textarea>end", "Note one\n  <b> & two end"),
     ("<pre>a\n  b</pre>c<br>d &amp; e &lt; 3 < 4", "a\n  b\n\nc\nd & e < 3 < 4"),
     ("text <a href='x", "text"), ("<!-- open", ""), ("", ""), (None, ""),
     ('<a title="1 > 0">link</a>', "link"),
@@ -112,6 +120,7 @@ def test_page_text(page, text):
 
 
 def test_page_text_stays_fast_on_broken_pages(spark, odd_documents):
-    for page in ("<a '" * 50_000, "<div>" * 50_000 + "x", "<!--" * 50_000, "</b>" * 50_000, "<a b='" * 50_000):
+    for page in ("<a '" * 50_000, "<div>" * 50_000 + "x", "<!--" * 50_000, "</b>" * 50_000, "<a b='" * 50_000,
+                 "<svg>" * 50_000, "<select><option>" * 50_000, "<svg><![CDATA[" * 50_000):
         text_of_page(page)
     assert len(odd_documents.select(page_text(F.col("text"))).collect()) == odd_documents.count()
