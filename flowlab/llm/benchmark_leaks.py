@@ -4,6 +4,7 @@ An item may differ from the document by one edit in 20 characters.  Cut into
 one piece more than it may have edits, it leaves at least one piece untouched
 wherever it occurs.  So one pass finds exact hits of all pieces, and only the
 text around a hit is compared with the item, by Myers' bit-parallel distance.
+Short items count only as exact copies of whole words, and only if asked for.
 """
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARACTERS_PER_EDIT = 20
-# Shorter items turn up by chance, so they prove nothing and aren't searched.
+# Shorter items also turn up by chance, so a hit alone is no reason to drop a document.
 LEAST_CHARACTERS = 40
 # Items are searched in groups of at most so many characters, each with a pass of its own over the text.
 CHARACTERS_AT_ONCE = 20_000_000
@@ -55,9 +56,9 @@ def closest_end(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
 
 
 class LeakFinder:
-    """Finds items (id, text) in texts."""
+    """Finds items (id, text) in texts, short ones only with ``short_items``."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], *, short_items: bool = False):
         self._items = [(key, plain(text)) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(self._items):
@@ -66,6 +67,8 @@ class LeakFinder:
                 cuts = [len(text) * k // parts for k in range(parts + 1)]
                 for start, end in zip(cuts, cuts[1:]):
                     pieces.setdefault(text[start:end], []).append((number, start))
+            elif text and short_items:
+                pieces.setdefault(text, []).append((number, 0))
         self._pieces = ahocorasick.Automaton()
         for piece, where in pieces.items():
             self._pieces.add_word(piece, (len(piece), where))
@@ -86,6 +89,10 @@ class LeakFinder:
                 start = end + 1 - length - offset
                 if (number, start) in compared or found.get(number, (1,))[0] == 0:
                     continue
+                if len(item) < LEAST_CHARACTERS:
+                    if not text[start - 1:start].strip() and not text[end + 1:end + 2].strip():
+                        found[number] = 0, item
+                    continue
                 compared.add((number, start))
                 window = text[max(0, start - budget):start + len(item) + budget]
                 match = closest_end(item, window, budget)
@@ -94,10 +101,11 @@ class LeakFinder:
         return [{"item": self._items[n][0], "distance": d, "passage": p} for n, (d, p) in sorted(found.items())]
 
 
-def leaks(text: Column, items: DataFrame, id_column: str, text_column: str) -> Column:
+def leaks(text: Column, items: DataFrame, id_column: str, text_column: str, *, short_items: bool = False) -> Column:
     """Array column of the items in each text: structs of item, distance and passage.
 
-    Null and empty texts hold none; items without text are passed over.
+    Null and empty texts hold none; items without text are passed over.  Items
+    of under 40 characters are searched only with ``short_items``.
     """
     items = items.where(F.col(text_column).isNotNull()).select(id_column, text_column)
     kind = items.schema[id_column].dataType.simpleString()
@@ -110,7 +118,7 @@ def leaks(text: Column, items: DataFrame, id_column: str, text_column: str) -> C
 
         @F.arrow_udf(f"array<struct<item:{kind},distance:int,passage:string>>")
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = LeakFinder(sent.value)
+            finder = LeakFinder(sent.value, short_items=short_items)
             for texts in batches:
                 yield pa.array([finder.find(t.as_py()) for t in texts], pa.list_(pa.struct([
                     ("item", id_type), ("distance", pa.int32()), ("passage", pa.string())])))

@@ -101,7 +101,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item found in a document, with the passage and its distance from the item."""
-    found = leaks(F.col("text"), read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    found = leaks(F.col("text"), read_table(spark, data_dir, "benchmark"), "item_id", "text", short_items=True)
     return (read_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("leak"))
             .select("doc_id", F.col("leak.item").alias("item_id"), "leak.distance", "leak.passage"))
 

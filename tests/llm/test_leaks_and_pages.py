@@ -7,7 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from flowlab.llm import web_archives
+from flowlab.llm import jobs, web_archives
 from flowlab.llm.benchmark_leaks import LeakFinder, closest_end, leaks
 from flowlab.llm.page_text import page_text, text_of_page
 
@@ -44,6 +44,15 @@ def test_finds_items_with_few_edits_and_leaves_other_texts_alone():
     assert finder.find(ITEM.replace("river", "mountain").replace("old", "new")) == []
 
 
+def test_short_items_are_reported_where_they_occur_word_for_word(spark, tmp_path):
+    texts = ["Who wrote it?", "So: who WROTE it, then", "who wrote items", "awho wrote it", "who wrot it", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(7, "Who wrote it?"), (8, "?"), (9, ITEM)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = jobs.document_benchmark_leaks(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(0, 7, 0, "who wrote it"), (1, 7, 0, "who wrote it")]
+
+
 def test_leaks_take_odd_rows_and_empty_benchmarks(spark, odd_documents):
     items = spark.createDataFrame([(1, "word " * 20), (1, "word " * 20), (2, None), (None, ITEM)], "item_id long, text string")
     rows = odd_documents.select("doc_id", leaks(F.col("text"), items, "item_id", "text").alias("found")).collect()
