@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 # The weights are fitted on at most so many texts of each language, taken by their hash.
 SAMPLE_PER_LANGUAGE = 1_000
-# Languages told apart, the most frequent ones first.
-MAX_LANGUAGES = 256
 UNDETERMINED = "und"
 
 _LETTERS = re.compile(r"[^\W\d_]+").findall
@@ -92,10 +90,13 @@ def inverse_document_frequency(texts: DataFrame) -> np.ndarray:
     return (np.log((1 + n[BUCKETS]) / (1 + n[:BUCKETS])) + 1).astype(np.float32)
 
 
-def follow_the_leader(rows: list[np.ndarray], classes: np.ndarray, n_classes: int, *, passes: int = 4,
+def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, n_classes: int, *, passes: int = 4,
                       alpha: float = 2.0, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01,
                       seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and biases of a multinomial classifier, one update per row and pass."""
+    """Weights and biases of a multinomial classifier, one update per row and pass.
+
+    A row is the buckets of a text and their values.
+    """
     z = np.zeros((BUCKETS + 1, n_classes))
     squares = np.zeros_like(z)
 
@@ -104,10 +105,9 @@ def follow_the_leader(rows: list[np.ndarray], classes: np.ndarray, n_classes: in
         return -shrunk / ((beta + np.sqrt(squares[where])) / alpha + l2)
 
     order = np.random.default_rng(seed)
-    used = [np.append(np.flatnonzero(x), BUCKETS) for x in rows]  # the last place is the bias
     for _ in range(passes):
         for k in order.permutation(len(rows)):
-            where, values = used[k], np.append(rows[k][used[k][:-1]], 1.0)
+            where, values = np.append(rows[k][0], BUCKETS), np.append(rows[k][1], 1.0)  # the last place is the bias
             w = weights_at(where, l1)
             miss = softmax(values @ w)
             miss[classes[k]] -= 1
@@ -134,7 +134,7 @@ def fit(texts: DataFrame, *, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     labelled text the model finds every text undetermined.
     """
     labelled = texts.where("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in counts)
     idf = inverse_document_frequency(labelled)
     if not languages:
@@ -145,20 +145,25 @@ def fit(texts: DataFrame, *, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     sample = labelled.where(F.rand(seed=7) < share[F.col("lang")]).limit(2 * sample_per_language * len(languages))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, classes = [], []
+        rows, classes, left_out = [], [], []
+        seen = np.zeros(len(languages), np.int64)
         for batch in batches:
             for text, lang in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 x = tf_idf(buckets_of(text), idf)
                 if x is not None:
-                    rows.append(x)
+                    used = np.flatnonzero(x)
+                    rows.append((used.astype(np.uint16), x[used]))
                     classes.append(place[lang])
+                    # every fifth text of a language, so that one with few texts is learned too
+                    seen[place[lang]] += 1
+                    left_out.append(seen[place[lang]] % 5 == 0)
         classes = np.array(classes, np.int64)
-        left_out = np.arange(len(rows)) % 5 == 4
+        left_out = np.array(left_out, bool)
         kept = np.flatnonzero(~left_out)
         weights, bias = follow_the_leader([rows[k] for k in kept], classes[kept], len(languages))
         temperature = 1.0
         if left_out.any():
-            logits = np.array([rows[k] @ weights + bias for k in np.flatnonzero(left_out)])
+            logits = np.array([rows[k][1] @ weights[rows[k][0]] + bias for k in np.flatnonzero(left_out)])
             temperature = best_temperature(logits, classes[left_out])
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias.tolist()],
                                           "temperature": [temperature]})

@@ -58,6 +58,13 @@ def test_language_of_held_out_texts(spark, odd_documents, data_root):
     assert language.fit(odd_documents.limit(0)).predict("some text") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned_among_many(spark):
+    # made-up languages, each with a letter of its own and one text or two
+    rows = [(f"{chr(0x4E00 + i)} " * 9, f"x{i:03}") for i in range(300) for _ in range(1 + (i < 256))]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.predict(text)[0] for text, _ in rows] == [lang for _, lang in rows]
+
+
 def test_temperature_softens_overconfident_scores():
     logits = np.array([[9.0, 0.0]] * 10)
     classes = np.array([0] * 7 + [1] * 3)
