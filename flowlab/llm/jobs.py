@@ -12,6 +12,7 @@ from flowlab.llm.exact_duplicates import exact_duplicate_groups
 from flowlab.llm.near_duplicates import near_duplicate_groups
 from flowlab.llm.page_text import page_text
 from flowlab.llm.repeated_lines import drop_repeated_lines
+from flowlab.llm.simhash_duplicates import simhash_groups
 from flowlab.llm.token_counts import token_count
 from flowlab.llm.web_archives import read_archives, write_archives
 from flowlab.sources.tables import read_table
@@ -133,3 +134,10 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, laid out as a reader sees it."""
     return read_table(spark, data_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+
+
+def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group of documents whose fingerprints are nearly equal."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         F.col("component").alias("component_id"))
