@@ -11,7 +11,8 @@
 schema, trains tree and forest and saves every artifact under ROOT.
 ``score`` loads the artifacts once, subscribes to the topic from the earliest
 offset and appends classified flows to the index (or prints them).
-``publish`` sends every line of the files that arrive in a folder to a topic.
+``publish`` sends every line of the files that arrive in a folder to a topic, and
+those of a file that is written again once more.
 """
 from __future__ import annotations
 
@@ -27,11 +28,15 @@ from flowlab.plans import training
 from flowlab.session import build_session
 from flowlab.sources.index import IndexTarget, stream_writer
 from flowlab.sources.records import read_record_files, typed_records
-from flowlab.sources.topic import folder_lines, landing_records, publish_stream, topic_stream
+from flowlab.sources.topic import landing_records, publish_values, topic_stream
+from flowlab.streaming.folder_versions import follow_folder
 from flowlab.streaming.scoring import classify_messages
 
 log = logging.getLogger("flowlab.jobs")
 
+# How often a landing folder is looked at.
+WATCH_SECONDS = 10
+
 
 def run_training(spark: SparkSession, records: str, models_root: str, boosted: bool = False) -> DataFrame:
     """Train on every clean labelled record at ``records`` and save all artifacts."""
@@ -82,8 +87,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "train":
         run_training(spark, args.records, args.models, args.boosted).show()
     elif args.command == "publish":
-        lines = landing_records(folder_lines(spark, args.folder))
-        publish_stream(lines, args.servers, args.topic, args.checkpoint).start().awaitTermination()
+        follow_folder(spark, args.folder, args.checkpoint, every_seconds=WATCH_SECONDS, process=lambda lines, _:
+                      publish_values(landing_records(lines), args.servers, args.topic))
     else:
         run_scoring(spark, args.servers, args.topic, args.models, args.algorithm,
                     args.index_host, args.index_folder, args.checkpoint).awaitTermination()

@@ -1,12 +1,14 @@
 """Training, saving, loading and scoring the detector.
 
-Artifacts live under one root, each saved with ML persistence:
+Each save is a version of its own under one root, and switching to it is a
+single step (see ``sources.model_store``).  A version holds, saved with ML
+persistence:
 
 * ``feature_model``: category indexer (unseen values kept) and model-vector assembler;
 * ``selector``: the slicer that keeps the chosen slots of the raw vector;
 * ``label_indexer``: the class vocabulary, used to decode predictions;
 * ``tree``, ``forest`` and ``boosted``: the classifiers, as far as trained;
-* ``classifiers``: which of them belong to the last run.
+* ``classifiers``: which of them there are.
 
 Ranking buckets are used only to choose features, so they are not saved.
 """
@@ -30,7 +32,7 @@ from flowlab.operators.cleaning import clean_records
 from flowlab.plans.features import SELECTED_FEATURES, Ranking, rank_features, selector
 from flowlab.schema import CATEGORICAL, DEFAULT_SPEC, FEATURES
 from flowlab.session import work_path
-from flowlab.sources import tables
+from flowlab.sources import model_store, tables
 from flowlab.sources.records import typed_records
 
 log = logging.getLogger("flowlab.training")
@@ -72,27 +74,39 @@ class Detector:
         names = list(L.TWO_CLASSES) if algorithm == "gbt" else self.label_indexer.labels
         return models.decoder(names, output_col=output_col)
 
-    def save(self, root: str) -> None:
-        """Write every artifact under ``root``, replacing an earlier run."""
-        self.feature_model.write().overwrite().save(f"{root}/feature_model")
-        self.selector.write().overwrite().save(f"{root}/selector")
-        self.label_indexer.write().overwrite().save(f"{root}/label_indexer")
+    def save_version(self, root: str) -> str:
+        """Write every artifact as a new version under ``root``, which nobody loads before it is promoted."""
+        version = model_store.new_version()
+        folder = model_store.version_path(root, version)
+        self.feature_model.write().save(f"{folder}/feature_model")
+        self.selector.write().save(f"{folder}/selector")
+        self.label_indexer.write().save(f"{folder}/label_indexer")
         for alg, clf in self.classifiers.items():
-            clf.write().overwrite().save(f"{root}/{SAVED_AS[alg][0]}")
-        # an earlier run may have left classifiers that this one didn't train
+            clf.write().save(f"{folder}/{SAVED_AS[alg][0]}")
         spark = SparkSession.active()
-        spark.createDataFrame([(alg,) for alg in self.classifiers], "algorithm string") \
-            .write.mode("overwrite").parquet(f"{root}/classifiers")
+        spark.createDataFrame([(alg,) for alg in self.classifiers], "algorithm string").write.parquet(f"{folder}/classifiers")
+        return version
+
+    def save(self, root: str) -> str:
+        """Write every artifact under ``root`` and serve them all at once in place of an earlier run's."""
+        version = self.save_version(root)
+        model_store.promote(SparkSession.active(), root, version)
+        return version
 
     @staticmethod
-    def load(root: str) -> "Detector":
-        """Load all saved artifacts once."""
-        det = Detector(PipelineModel.load(f"{root}/feature_model"),
-                       VectorSlicer.load(f"{root}/selector"),
-                       StringIndexerModel.load(f"{root}/label_indexer"))
-        for row in SparkSession.active().read.parquet(f"{root}/classifiers").collect():
+    def load(root: str, version: str | None = None) -> "Detector":
+        """Load all artifacts of one version: the serving one, unless another is named."""
+        spark = SparkSession.active()
+        version = version or model_store.serving_version(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no saved detector is served under {root}")
+        folder = model_store.version_path(root, version)
+        det = Detector(PipelineModel.load(f"{folder}/feature_model"),
+                       VectorSlicer.load(f"{folder}/selector"),
+                       StringIndexerModel.load(f"{folder}/label_indexer"))
+        for row in spark.read.parquet(f"{folder}/classifiers").collect():
             name, kind = SAVED_AS[row["algorithm"]]
-            det.classifiers[row["algorithm"]] = kind.load(f"{root}/{name}")
+            det.classifiers[row["algorithm"]] = kind.load(f"{folder}/{name}")
         return det
 
 

@@ -1,7 +1,7 @@
 """Look up a job function by name across the plan modules."""
-from flowlab.plans import detection, features, monitoring, preparation, streams
+from flowlab.plans import detection, features, monitoring, preparation, promotion, streams
 
-MODULES = (preparation, features, detection, monitoring, streams)
+MODULES = (preparation, features, detection, promotion, monitoring, streams)
 
 
 def job(name: str):

@@ -37,7 +37,7 @@ def test_scoring_rejects_unknown_algorithm_and_missing_connector(spark, tmp_path
     import pytest
     from flowlab.sources.topic import topic_stream
     with pytest.raises(ValueError):
-        jobs.run_scoring(spark, "broker:9092", "flows", str(tmp_path), algorithm="xg")
+        jobs.run_scoring(spark, "broker:9092", "flows", str(tmp_path), algorithm="svm")
     try:
         spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
         has_connector = True
