@@ -8,9 +8,11 @@ compared:
 1. Texts with equal shingle sets are represented by the one with the smallest id.
 2. In each bucket of a band every text is compared with one central text, which
    joins most of a large group at a cost in proportion to its size.
-3. Texts of a bucket that are still apart are compared by signature in blocks,
-   and all pairs that look close enough go on.
-4. A link counts only if the full shingle sets confirm it.
+3. Texts of a bucket that are still apart are compared by signature in blocks.
+   A text that looks close enough to some member of another group visits that
+   whole group, whose shingles lie together in parcels.
+4. A link counts only if the full shingle sets confirm it.  One for each parcel
+   is enough to join a visitor to the group, so no row stands for a pair.
 
 Two texts of similarity 0.75 miss each other in all 32 bands once in 190,000
 times, and their signatures look too different once in 540,000 times.  Together
@@ -44,6 +46,8 @@ BAND_BYTES = 4 * 4
 LEAST_ESTIMATE = 0.62
 # Buckets are compared in blocks of about so many texts.
 BLOCK = 4096
+# Members of a group whose shingles are held together.
+PARCEL = 256
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -154,33 +158,29 @@ def _agreement(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
             .where(close("of_a", "of_b")).select("a", "b"))
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components with agreeing signatures, from rows sorted by block.
+def _close_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts and the other components in which they have a close signature (id, component), from rows sorted by block.
 
-    Rows are (block, band, id, component, side, signature).  In a block with
-    two sides only pairs across them are compared.  A pair that shares buckets
-    of several bands comes out of the first one only.
+    Rows are (block, id, component, side, signature).  In a block with two
+    sides only texts across them are compared.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         component, side = (rows.column(k).to_numpy() for k in ("component", "side"))
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
         names, place, sizes = np.unique(component, return_inverse=True, return_counts=True)
         two_sided = side.min() != side.max()
-        band = rows.column("band")[0].as_py()
-        banded = values[:, :4 * BANDS].reshape(len(rows), BANDS, 4)
         largest = place == sizes.argmax()
-        pairs = []
+        visits = []
         for k in np.flatnonzero(~largest):
-            # each pair once: with the largest component from the outside, among the others by position
+            # each two once: with the largest component from the outside, among the others by position
             others = np.flatnonzero((place != place[k]) & (largest | (np.arange(len(rows)) > k)))
             if two_sided:
                 others = others[side[others] != side[k]]
-            near = others[(values[others] == values[k]).mean(axis=1) >= LEAST_ESTIMATE]
-            near = near[(banded[near] == banded[k]).all(axis=2).argmax(axis=1) == band]
-            pairs.append(np.stack([np.full(len(near), k), near]))
-        found = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
-        ids = rows.column("id").combine_chunks()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(found[0])), ids.take(pa.array(found[1]))], ["a", "b"])
+            near = np.unique(place[others[(values[others] == values[k]).mean(axis=1) >= LEAST_ESTIMATE]])
+            visits.append(np.stack([np.full(len(near), k), near]))
+        found = np.concatenate(visits, axis=1) if visits else np.empty((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([rows.column("id").combine_chunks().take(pa.array(found[0])),
+                                           pa.array(names[found[1]], rows.schema.field("component").type)], ["id", "component"])
 
     waiting: pa.Table | None = None
     for batch in batches:
@@ -195,10 +195,75 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(waiting)
 
 
-def _still_apart(members: DataFrame, leaders: DataFrame, component: DataFrame) -> DataFrame:
-    """Close pairs (a, b) of different components that share a bucket."""
-    placed = (members.join(component, members["id"] == component["node"], "left")
-              .select("band", "bucket", "id", F.coalesce("component", "id").alias("component")))
+class _Parcel:
+    """The shingles of some members of a group, each with its owner."""
+
+    def __init__(self, ids: list, texts: list[str]):
+        found = [shingles(t) for t in texts]
+        together = np.concatenate(found)
+        order = np.argsort(together)
+        self.ids, self.sizes = ids, np.array([len(x) for x in found])
+        self.shingles, self.owners = together[order], np.repeat(np.arange(len(ids)), self.sizes)[order]
+
+    def similar(self, text: str) -> object | None:
+        """The id of a member that shares enough of its shingles with a text."""
+        own = _recent_shingles(text)
+        first, last = (np.searchsorted(self.shingles, own, side) for side in ("left", "right"))
+        # positions of all equal shingles, run by run
+        runs = last - first
+        at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        shared = np.bincount(self.owners[at], minlength=len(self.ids))
+        linked = np.flatnonzero(100 * shared >= SIMILAR_PERCENT * (len(own) + self.sizes - shared))
+        return self.ids[linked[0]] if len(linked) else None
+
+
+def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) of visitors with a member, from rows (place, visits, id, text) with the members of each place first."""
+    place, ids, texts, parcel = None, [], [], None
+    for batch in batches:
+        a, b = [], []
+        for at, visits, key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if at != place:
+                place, ids, texts, parcel = at, [], [], None
+            if not visits:
+                ids.append(key)
+                texts.append(text)
+                continue
+            if not ids:  # no member was dealt into this parcel
+                continue
+            if parcel is None:
+                parcel, texts = _Parcel(ids, texts), []
+            if (met := parcel.similar(text)) is not None:
+                a.append(key)
+                b.append(met)
+        kind = batch.schema.field("id").type
+        yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
+
+
+def _visited(visits: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) between visitors and the groups that they visit, at most one for each parcel of a group.
+
+    ``visits`` has (id, component) and ``groups`` the component of every text's representative (id, component).
+    """
+    visits = stored(visits.distinct(), "visits")
+    hosts = stored(groups.join(visits.select("component").distinct(), "component", "left_semi"), "hosts")
+    parcels = stored(hosts.groupBy("component").agg(F.ceil(F.count("*") / PARCEL).cast("int").alias("parcels")), "parcels")
+    ids = stored(visits.select("id").union(hosts.select("id")).distinct(), "visit-ids")
+    needed = stored(rows_with(texts, ids, "id"), "visit-texts")
+    members = hosts.join(parcels, "component").select(
+        "id", F.xxhash64("component", F.pmod(F.xxhash64("id"), F.col("parcels")).cast("int")).alias("place"),
+        F.lit(False).alias("visits"))
+    guests = visits.join(parcels, "component").withColumn(
+        "parcel", F.explode(F.sequence(F.lit(0), F.col("parcels") - 1))).select(
+        "id", F.xxhash64("component", "parcel").alias("place"), F.lit(True).alias("visits"))
+    kind = needed.schema["id"].dataType.simpleString()
+    return (members.union(guests).join(needed, "id").select("place", "visits", "id", "text")
+            .repartition("place").sortWithinPartitions("place", "visits").mapInArrow(_visit, f"a {kind}, b {kind}"))
+
+
+def _still_apart(members: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts (id) that share a bucket with a close one of another group (component)."""
+    placed = members.join(groups, "id").select("bucket", "id", "component")
     mixed = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("first"),
                                           F.max("component").alias("last")).where("first != last")
              .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts")))
@@ -208,18 +273,18 @@ def _still_apart(members: DataFrame, leaders: DataFrame, component: DataFrame) -
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .join(leaders.select("id", "signature"), "id")
            .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-                   "band", "id", "component", (F.col("part") > F.col("other")).cast("int").alias("side"), "signature"))
+                   "id", "component", (F.col("part") > F.col("other")).cast("int").alias("side"), "signature"))
     kind = leaders.schema["id"].dataType.simpleString()
     return (met.repartition("block").sortWithinPartitions("block")
-            .mapInArrow(_close_pairs, f"a {kind}, b {kind}"))
+            .mapInArrow(_close_groups, f"id {kind}, component {kind}"))
 
 
 def near_duplicate_groups(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The group of each text (id, n_shingles, component), named by its smallest id.
 
     One row comes back for every input row.  Texts that are null or hold no
-    word are alone in their group, and so are rows without an id.  Rows that
-    share an id count as one text.
+    word are alone in their group.  Rows without an id are in none and have null
+    for it.  Rows that share an id count as one text.
     """
     texts = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketched = stored(sketches(texts, "id", "text"), "sketches")
@@ -239,12 +304,13 @@ def near_duplicate_groups(texts: DataFrame, id_column: str, text_column: str) ->
 
     spokes = members.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     links = stored(_confirmed(_agreement(spokes.distinct(), leaders), texts), "links")
-    component = stored(connected_components(links), "components")
-    rest = _still_apart(members.select("band", "bucket", "id"), leaders, component)
-    more = _confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts)
+    component = connected_components(links)
+    groups = stored(leaders.select("id").join(component, F.col("id") == F.col("node"), "left")
+                    .select("id", F.coalesce("component", "id").alias("component")), "groups")
+    more = _visited(_still_apart(members.select("bucket", "id"), leaders, groups), groups, texts)
     component = connected_components(stored(links.union(more), "links"))
 
     named = (leaders.select("digest", "id").join(component, F.col("id") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "id").alias("component")))
     return (sketched.select("id", "n_shingles", "digest").join(named, "digest", "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
+            .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))

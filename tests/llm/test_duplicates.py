@@ -4,6 +4,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from flowlab.llm import near_duplicates
 from flowlab.llm.components import connected_components
 from flowlab.llm.exact_duplicates import exact_duplicate_groups
 from flowlab.llm.near_duplicates import near_duplicate_groups
@@ -68,6 +71,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == near_duplicates_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("size", [2, 3])
+def test_near_duplicates_in_small_blocks_and_parcels(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK", size)
+    monkeypatch.setattr(near_duplicates, "PARCEL", size)
+    choose = random.Random(size)
+    base = [f"w{i}" for i in range(120)]
+    # a large group and texts at its border, of which some are linked to few members only
+    rows = []
+    for i in range(70):
+        text, start = list(base), choose.randrange(90)
+        for k in range(start, start + choose.choice([1, 4, 9, 15, 17, 19, 21, 30])):
+            text[k % 120] = f"v{choose.randrange(3)}"
+        rows.append((i * 31 % 101, " ".join(text)))
+    frame = spark.createDataFrame([*rows, (None, rows[0][1])], "doc_id long, text string").repartition(4)
+    got = {r.id: (r.n_shingles, r.component) for r in near_duplicate_groups(frame, "doc_id", "text").collect()}
+    assert got.pop(None)[1] is None
+    expected = near_duplicates_by_brute_force(rows)
+    assert got == expected and len({c for _, c in expected.values()}) > 1
+
+
 def test_near_duplicates_are_found_where_signatures_agree_less_than_the_texts(spark):
     choose = random.Random(1379)  # the signatures of these two texts agree in 64%, their shingles in 76%
     words = [f"w{choose.randrange(10**6)}" for _ in range(150)]
