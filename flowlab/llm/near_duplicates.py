@@ -113,6 +113,7 @@ def sketches(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.array(signatures, pa.binary()),
             ], ["id", "n_shingles", "digest", "signature"])
+        _word_hashes.clear()  # idle workers keep what they hold
 
     kind = texts.schema[id_column].dataType.simpleString()
     return texts.select(id_column, text_column).mapInArrow(
