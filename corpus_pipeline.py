@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowlab.llm import byte_bpe, jobs
 from flowlab.llm.benchmark_leaks import leaks
 from flowlab.llm.near_duplicates import near_duplicate_groups
-from flowlab.llm.repeated_lines import drop_repeated_lines
+from flowlab.llm.repeated_lines import WHITE_SPACE, drop_repeated_lines
 from flowlab.llm.stored import rows_with, stored
 from flowlab.llm.toxicity import toxicity_score
 from flowlab.sources.tables import read_table
@@ -26,8 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of a document that an earlier one holds; all documents stay."""
+    """Take lines out of a document that an earlier one holds; a document of which nothing is left goes.
+
+    Documents that were blank before stay as they are.
+    """
     left = drop_repeated_lines(docs, "doc_id", "text")
+    left = left.where((F.col("n_dropped") == 0) | (F.translate("text", WHITE_SPACE, "") != ""))
     columns = {c: F.col("document")[c] for c in docs.columns}
     # a document that lost nothing keeps its text as it was, null included
     columns["text"] = F.when(F.col("n_dropped") > 0, F.col("text")).otherwise(columns["text"])
