@@ -248,9 +248,8 @@ def _visited(visits: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFram
     """
     visits = stored(visits.distinct(), "visits")
     hosts = stored(groups.join(visits.select("component").distinct(), "component", "left_semi"), "hosts")
-    parcels = stored(hosts.groupBy("component").agg(F.ceil(F.count("*") / PARCEL).cast("int").alias("parcels")), "parcels")
-    ids = stored(visits.select("id").union(hosts.select("id")).distinct(), "visit-ids")
-    needed = stored(rows_with(texts, ids, "id"), "visit-texts")
+    parcels = hosts.groupBy("component").agg(F.ceil(F.count("*") / PARCEL).cast("int").alias("parcels"))
+    needed = rows_with(texts, visits.select("id").union(hosts.select("id")).distinct(), "id")
     members = hosts.join(parcels, "component").select(
         "id", F.xxhash64("component", F.pmod(F.xxhash64("id"), F.col("parcels")).cast("int")).alias("place"),
         F.lit(False).alias("visits"))
