@@ -2,7 +2,7 @@
 
     spark-submit --py-files flowlab.zip flowlab/jobs.py train --records PATH --models ROOT
     spark-submit --py-files flowlab.zip flowlab/jobs.py score --servers HOSTS --topic NAME --models ROOT
-                 [--algorithm dt|rf|gbt] [--index-host HOST|console] [--index-folder DIR]
+                 [--algorithm dt|rf|gbt|xg] [--index-host HOST|console] [--index-folder DIR]
                  --checkpoint DIR (not needed for the console)
     spark-submit --py-files flowlab.zip flowlab/jobs.py publish --folder DIR --servers HOSTS --topic NAME
                  --checkpoint DIR
@@ -53,8 +53,8 @@ def run_scoring(spark: SparkSession, servers: str, topic: str, models_root: str,
                 index_host: str | None = None, index_folder: str | None = None,
                 checkpoint: str | None = None):
     """Start the scoring stream; returns the running query."""
-    if algorithm not in ("dt", "rf", "gbt"):
-        raise ValueError("algorithm must be 'dt', 'rf' or 'gbt'")
+    if algorithm not in training.SAVED_AS:
+        raise ValueError(f"algorithm must be one of {', '.join(training.SAVED_AS)}")
     model = training.Detector.load(models_root).scoring_model(algorithm)
     target = IndexTarget(host=index_host, folder=index_folder)
     if not checkpoint and not target.is_console:

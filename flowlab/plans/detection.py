@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages
-from flowlab.operators import models
+from flowlab.operators import models, sparse_boosting
 from flowlab.operators.classes import add_class_weights
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training as TR
@@ -78,6 +78,16 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_one(spark, _two_class_rows(spark, data_dir), "gbt")
 
 
+def train_sparse_boosted_trees(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
+    """Boosted trees that treat zero as missing, saved for scoring as ``xg``; one row for each node of each tree."""
+    prep = TR.prepare(_two_class_rows(spark, data_dir), exact=True)
+    trees = TR.fit_sparse(prep)
+    prep.detector.save(models_root or work_path(spark, "models"))
+    return spark.createDataFrame(sparse_boosting.tree_rows(trees, prep.detector.selected_names),
+                                 "round int, node int, rows bigint, feature string, threshold double, zeros_left boolean, "
+                                 "weight double")
+
+
 def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest with rows weighted by their two-class weight."""
     df = add_class_weights(_two_class_rows(spark, data_dir), L.TWO_CLASSES)

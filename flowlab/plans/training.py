@@ -7,7 +7,7 @@ persistence:
 * ``feature_model``: category indexer (unseen values kept) and model-vector assembler;
 * ``selector``: the slicer that keeps the chosen slots of the raw vector;
 * ``label_indexer``: the class vocabulary, used to decode predictions;
-* ``tree``, ``forest`` and ``boosted``: the classifiers, as far as trained;
+* ``tree``, ``forest``, ``boosted`` and ``sparse_boosted``: the classifiers, as far as trained;
 * ``classifiers``: which of them there are.
 
 Ranking buckets are used only to choose features, so they are not saved.
@@ -21,13 +21,13 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, GBTClassificationModel,
                                        RandomForestClassificationModel)
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorSlicer
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
-from flowlab.operators import encoding, models
+from flowlab.operators import encoding, models, sparse_boosting
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans.features import SELECTED_FEATURES, Ranking, rank_features, selector
 from flowlab.schema import CATEGORICAL, DEFAULT_SPEC, FEATURES
@@ -39,7 +39,9 @@ log = logging.getLogger("flowlab.training")
 
 ALGORITHMS = ("dt", "rf")
 SAVED_AS = {"dt": ("tree", DecisionTreeClassificationModel), "rf": ("forest", RandomForestClassificationModel),
-            "gbt": ("boosted", GBTClassificationModel)}
+            "gbt": ("boosted", GBTClassificationModel), "xg": ("sparse_boosted", SQLTransformer)}
+# Boosted trees know two classes only.
+TWO_CLASS_ONLY = ("gbt", "xg")
 
 
 @dataclass
@@ -63,15 +65,15 @@ class Detector:
     def scoring_model(self, algorithm: str = "rf") -> PipelineModel:
         """Encode, slice, classify and decode, as one model for tables and streams.
 
-        ``dt`` is the tree, ``gbt`` the boosted trees (when trained), anything
-        else the forest.
+        ``dt`` is the tree, ``gbt`` the boosted trees, ``xg`` those that take zero
+        as missing (when trained), anything else the forest.
         """
-        clf = self.classifiers[algorithm if algorithm in ("dt", "gbt") else "rf"]
+        clf = self.classifiers[algorithm if algorithm in SAVED_AS else "rf"]
         return PipelineModel(stages=[*self.feature_model.stages, self.selector, clf, self.decoder(algorithm)])
 
     def decoder(self, algorithm: str, output_col: str = "predictedLabel") -> IndexToString:
         """Class names for a classifier's predictions; boosted trees know two classes only."""
-        names = list(L.TWO_CLASSES) if algorithm == "gbt" else self.label_indexer.labels
+        names = list(L.TWO_CLASSES) if algorithm in TWO_CLASS_ONLY else self.label_indexer.labels
         return models.decoder(names, output_col=output_col)
 
     def save_version(self, root: str) -> str:
@@ -161,6 +163,18 @@ def fit(prep: PreparedTraining, algorithm: str, weight_col: str | None = None, *
     return model
 
 
+def fit_sparse(prep: PreparedTraining) -> list[sparse_boosting.Tree]:
+    """Fit boosted trees that take zero as missing, as the classifier ``xg``, and give the trees."""
+    t0 = time.time()
+    rows = prep.rows.select(vector_to_array("selectedFeatures").alias("values"),
+                            (~F.col("label").startswith(L.NORMAL)).cast("double").alias("y"))
+    trees = sparse_boosting.fit(rows, len(prep.detector.selected))
+    inputs = prep.detector.feature_model.stages[-1].getInputCols()
+    prep.detector.classifiers["xg"] = sparse_boosting.scorer(trees, [inputs[i] for i in prep.detector.selected])
+    prep.detector.fit_seconds["xg"] = time.time() - t0
+    return trees
+
+
 def labelled_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training input: records with the fixed schema, cleaned, with two-class labels."""
     raw = tables.conn_records(spark, data_dir)
