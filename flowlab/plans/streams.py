@@ -16,10 +16,11 @@ from flowlab.functions.records import format_record, parse_messages
 from flowlab.operators import dedupe
 from flowlab.operators.cleaning import clean_records
 from flowlab.operators.encoding import stack_columns
+from flowlab.plans import detection
 from flowlab.plans import training as TR
 from flowlab.schema import CATEGORICAL
 from flowlab.session import work_path
-from flowlab.sources import tables
+from flowlab.sources import model_store, tables
 from flowlab.sources.index import IndexTarget, read_index, stream_writer
 from flowlab.sources.topic import landing_records, publish_values
 from flowlab.streaming import aggregates, scoring, state
@@ -72,6 +73,24 @@ def score_unlabelled_flows(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target.folder)
 
 
+def tuned_detector_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Tune the forest, save the best one as the one that scoring loads, and classify the topic's records with it.
+
+    A restart with the same ``work_dir`` keeps the saved forest and goes on
+    with the messages that have not been read.
+    """
+    base = work_dir or work_path(spark, "tuned-scoring")
+    root = f"{base}/models"
+    if model_store.serving_version(spark, root) is None:
+        detection.forest_grid_search(spark, data_dir, root)
+    model = TR.Detector.load(root).scoring_model("rf")
+    keys = ["topic", "partition", "offset"]
+    msgs = tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES)
+    out = scoring.classify_messages(msgs, model, True, keys).select(*keys, "label", "predictedLabel")
+    run_to_end(stream_writer(out, IndexTarget(folder=f"{base}/classified"), f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/classified")
+
+
 def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
                                   models_root: str | None = None,
                                   work_dir: str | None = None,
