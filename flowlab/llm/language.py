@@ -8,12 +8,12 @@ the probabilities honest.
 """
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ BUCKETS = 1 << 15
 SAMPLE_PER_LANGUAGE = 1_000
 UNDETERMINED = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+").findall
+# numerals such as ½ are no letters
+_LETTERS = regex.compile(r"\p{L}+").findall
 
 
 def buckets_of(text: str | None) -> np.ndarray:

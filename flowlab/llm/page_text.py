@@ -52,6 +52,10 @@ _ENDS_PARAGRAPH = (frozenset({"p"}), frozenset({"table", "td", "th", "li", "dd",
 WIDEST_COLUMN = 40
 LINE, BLANK = 1, 2
 
+# Kinds of input that show no text of their own.
+UNWRITTEN = frozenset({"hidden", "password", "checkbox", "radio", "file", "range", "color", "image"})
+# Columns that a cell can take at most, as in browsers.
+WIDEST_SPAN = 1000
 _hidden_style = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _spaces = re.compile(r"[ \t\n\r\f\v]+")
 _tag = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>""")
@@ -103,13 +107,19 @@ def tokens(page: str, in_drawing: Callable[[], bool]) -> Iterator[tuple[str, str
             position = start + 1
 
 
+def whole_number(value: str | None, otherwise: int) -> int:
+    """The number that an attribute gives, if it is one of at most nine digits."""
+    return int(value) if value and re.fullmatch(r"\s*-?[0-9]{1,9}\s*", value) else otherwise
+
+
 class Kept(str):
     """Text whose white space stays as it is."""
 
 
 class Element:
     """An open element: its tag and the flow of text that it writes to."""
-    __slots__ = ("tag", "flow", "outer", "hidden", "given", "drawing", "mute", "lined", "rows", "count", "options")
+    __slots__ = ("tag", "flow", "outer", "hidden", "given", "drawing", "mute", "lined", "rows", "taken", "count",
+                 "options")
 
     def __init__(self, tag: str, flow: list, outer: list, hidden: bool, given: dict[str, str]):
         self.tag, self.flow, self.outer, self.hidden, self.given = tag, flow, outer, hidden, given
@@ -117,10 +127,23 @@ class Element:
         self.mute = False  # whether only elements inside it can show text
         self.lined = False  # whether it stands apart within a drawing or formula
         self.rows: list[list[str]] = [[]]  # of a table
+        self.taken: dict[int, int] = {}  # column of a table: last row that a cell from above reaches
         self.count = 0  # of items in a list
         self.options: list[tuple[str, dict[str, str]]] = []  # of a select: text and attributes
 
 
+    def place_cell(self, cell: str, given: dict[str, str]) -> None:
+        """Add a cell to the table's last row, right of what reaches into it from above."""
+        row, number = self.rows[-1], len(self.rows) - 1
+        while self.taken.get(len(row), -1) >= number:
+            row.append("")
+        start = len(row)
+        row += [cell, *[""] * (min(whole_number(given.get("colspan"), 1), WIDEST_SPAN) - 1)]
+        down = whole_number(given.get("rowspan"), 1)
+        if down > 1:
+            self.taken.update(dict.fromkeys(range(start, len(row)), number + down - 1))
+
+
 class PageLayout:
     """Keeps the open elements of a page and lays out the text of cells and tables as they close.
 
@@ -131,7 +154,7 @@ class PageLayout:
     def __init__(self):
         self.flow: list = []
         self.open: list[Element] = [Element("", self.flow, self.flow, False, {})]
-        self.open_tags: dict[str, int] = {}
+        self.open_tags: dict[str, list[int]] = {}  # where the open elements of each tag stand
         self.lists: list[Element] = []
         self.tables: list[Element] = []
         self.selects: list[Element] = []
@@ -165,7 +188,7 @@ class PageLayout:
             self._end_nearest(*_ENDS_PARAGRAPH)
         top = self.open[-1]
         given = {name.lower(): html.unescape(a or b or c) for name, a, b, c in _attribute.findall(attributes)}
-        unseen = (tag in UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
+        unseen = (tag in UNSEEN or "hidden" in given
                   or bool(_hidden_style.search(given.get("style", "")))
                   or top.drawing and (tag in UNDRAWN or given.get("display") == "none" or given.get("visibility") == "hidden"))
         option = tag == "option" and bool(self.selects)
@@ -185,8 +208,10 @@ class PageLayout:
                 top.flow.append(Kept("\n"))
             elif tag == "img":
                 top.flow.append(given.get("alt", ""))
+            elif tag == "input" and given.get("type", "").lower() not in UNWRITTEN:
+                top.flow.extend([" ", given.get("value", ""), " "])
             elif tag == "li":
-                top.flow.append(self._bullet())
+                top.flow.append(self._bullet(given))
             elif lined:
                 top.flow.append(LINE)
             elif tag == "textarea" or top.drawing and (tag in ("mtd", "mspace") or top.tag == "mfrac"):
@@ -200,8 +225,9 @@ class PageLayout:
             element.mute = tag == "svg" or top.mute and tag not in ("text", "foreignobject")
             element.lined = lined
             self.open.append(element)
-            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
+            self.open_tags.setdefault(tag, []).append(len(self.open) - 1)
             if tag in ("ul", "ol"):
+                element.count = whole_number(given.get("start"), 1) - 1
                 self.lists.append(element)
             elif tag == "table":
                 self.tables.append(element)
@@ -216,10 +242,10 @@ class PageLayout:
             self._end_nearest(frozenset({tag}), frozenset() if tag in ("table", "tr", "td", "th", "body", "html")
                               else frozenset({"td", "th"}))
 
-    def _bullet(self) -> Kept:
+    def _bullet(self, given: dict[str, str]) -> Kept:
         if not self.lists:
             return Kept("- ")
-        self.lists[-1].count += 1
+        self.lists[-1].count = whole_number(given.get("value"), self.lists[-1].count + 1)
         # more than a few levels are not told apart by eye
         indent = "  " * min(len(self.lists) - 1, 8)
         return Kept(indent + (f"{self.lists[-1].count}. " if self.lists[-1].tag == "ol" else "- "))
@@ -232,20 +258,15 @@ class PageLayout:
 
     def _end_nearest(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the innermost open element of the given tags and all inside it."""
-        if not any(self.open_tags.get(t) for t in tags):
-            return
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place].tag in tags:
-                while len(self.open) > place:
-                    self._end()
-                return
-            if self.open[place].tag in within:
-                return
+        place, border = (max((self.open_tags[t][-1] for t in some if self.open_tags.get(t)), default=0) for some in (tags, within))
+        if place and place >= border:
+            while len(self.open) > place:
+                self._end()
 
     def _end(self) -> None:
         element = self.open.pop()
         tag = element.tag
-        self.open_tags[tag] -= 1
+        self.open_tags[tag].pop()
         if tag in ("ul", "ol"):
             self.lists.pop()
         elif tag == "table":
@@ -257,7 +278,7 @@ class PageLayout:
         if tag in ("td", "th"):
             cell = _spaces.sub(" ", lay_out(element.flow))
             if self.tables:
-                self.tables[-1].rows[-1].append(cell)
+                self.tables[-1].place_cell(cell, element.given)
             else:
                 element.outer.extend([" ", cell, " "])
         elif tag == "tr" and self.tables:

@@ -2,6 +2,7 @@
 import io
 import json
 import random
+import time
 import zlib
 
 import pytest
@@ -133,3 +134,21 @@ def test_page_text_stays_fast_on_broken_pages(spark, odd_documents):
                  "<svg>" * 50_000, "<select><option>" * 50_000, "<svg><![CDATA[" * 50_000):
         text_of_page(page)
     assert len(odd_documents.select(page_text(F.col("text"))).collect()) == odd_documents.count()
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<p aria-hidden="true">seen by eye</p>', "seen by eye"),
+    ('<form><input type=submit value="Send now"><input type=hidden value=no></form>', "Send now"),
+    ("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>", "5. a\n6. b\n9. c\n10. d"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab     c\n1   2  3"),
+    ("<table><tr><td rowspan=2>x<td>y<tr><td>z<tr><td>u<td>v</table>", "x  y\n   z\nu  v"),
+    ("<ol start=x><li>a</ol><table><tr><td colspan=-3 rowspan=0>b</table>", "1. a\n\nb"),
+])
+def test_forms_lists_and_spanning_cells(page, text):
+    assert text_of_page(page) == text
+
+
+def test_deeply_nested_tags_take_time_in_proportion():
+    start = time.process_time()
+    assert text_of_page("<p><button>" + "<div>" * 200_000 + "deep") == "deep"
+    assert time.process_time() - start < 60  # seconds; it took hours when every open element was looked at for each tag

@@ -90,3 +90,7 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
     encoded = corpus_pipeline.STAGES[-1][1](spark, state, folder)
     assert encoded.where("not round_trip").count() == 0
     assert encoded.count() == state.count()
+
+
+def test_numerals_are_no_letters():
+    assert [len(language.buckets_of(text)) for text in ("½ ② Ⅷ 42 _", "", None)] == [0, 0, 0] and len(language.buckets_of("é½"))
