@@ -35,57 +35,79 @@ def contingency_cells(df: DataFrame, vector_col: str, class_col: str) -> DataFra
     return slots.groupBy("feature_index", "value", "cls").agg(F.count(F.lit(1)).alias("o"))
 
 
-def chi_square_tests(df: DataFrame, vector_col: str, class_col: str,
-                     names: list[str] | tuple[str, ...]) -> DataFrame:
-    """One row per slot: feature_index, feature, statistic, dof, p_value.
+def class_totals(cells: DataFrame, *keys: str, slot: int = 0) -> DataFrame:
+    """(keys, cls, class_total, n, classes): rows of each class and of all, and the number of classes.
+
+    Every row fills every slot, so the cells of one slot tell them.
+    """
+    totals = (cells.filter(F.col("feature_index") == slot)
+              .groupBy(*keys, "cls").agg(F.sum("o").cast("double").alias("class_total")))
+    together = Window.partitionBy(*keys)
+    return totals.withColumn("n", F.sum("class_total").over(together)) \
+        .withColumn("classes", F.count(F.lit(1)).over(together))
+
+
+def statistics_of_cells(cells: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """(keys, feature_index, statistic, dof) of every slot's table, from its non-empty cells and the class totals.
 
     statistic = sum over all cells (o - e)^2 / e with e = row total * column
-    total / N, empty cells included.  dof = (categories - 1) * (classes - 1).
+    total / n.  An empty cell adds its e, and all e of a table sum to n, so
+    only non-empty cells are visited, however many classes there are.
+    Everything is multiplied as doubles, since the product of two counts
+    outgrows a 64-bit integer at a few billion rows.
     """
-    cells = contingency_cells(df, vector_col, class_col)
-    totals = df.groupBy(F.col(class_col).alias("cls")).agg(F.count(F.lit(1)).alias("col_total")).collect()
-    n = sum(r["col_total"] for r in totals)
-    return tests_of_cells(cells, {r["cls"]: r["col_total"] for r in totals}, n, names)
+    row = Window.partitionBy(*keys, "feature_index", "value")
+    of_class = F.struct(*keys, "cls").alias("of_class")  # fields of structs are equal also where both are null
+    filled = cells.select(*keys, "feature_index", "value", of_class, F.col("o").cast("double").alias("o"),
+                          F.sum("o").over(row).cast("double").alias("row_total"))
+    e = F.col("row_total") * F.col("class_total") / F.col("n")
+    return (filled.join(totals.select(of_class, "class_total", "n", "classes"), "of_class")
+            .withColumn("e", e)
+            .groupBy(*keys, "feature_index")
+            .agg((F.sum((F.col("o") - F.col("e")) * (F.col("o") - F.col("e")) / F.col("e"))
+                  + F.max("n") - F.sum("e")).alias("statistic"),
+                 ((F.count_distinct("value") - 1) * (F.max("classes") - 1)).alias("dof"))
+            .withColumn("statistic", F.greatest("statistic", F.lit(0.0))))
 
 
-def tests_of_cells(cells: DataFrame, class_totals: dict[str, int], n: int,
-                   names: list[str] | tuple[str, ...]) -> DataFrame:
-    """The tests for the non-empty cells (feature_index, value, cls, o) of every slot's table.
+def chi_square_tests(df: DataFrame, vector_col: str, class_col: str,
+                     names: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per slot: feature_index, feature, statistic, dof, p_value.
 
-    Every row fills every slot, so all slots share the class totals.  A value's
-    cells are summed into one row of per-class counts, whose size is that of
-    the class list, and everything is multiplied as doubles, since the product
-    of two counts outgrows a 64-bit integer at a few billion rows.
+    dof = (categories - 1) * (classes - 1).
     """
+    return tests_of_cells(contingency_cells(df, vector_col, class_col), names)
+
+
+def tests_of_cells(cells: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """The tests for the non-empty cells (feature_index, value, cls, o) of every slot's table."""
     spark = cells.sparkSession
-    classes = list(class_totals)
-    counts = [F.sum(F.when(F.col("cls").eqNullSafe(F.lit(c)), F.col("o")).otherwise(0)).cast("double").alias(f"o{i}")
-              for i, c in enumerate(classes)]
-    by_value = cells.groupBy("feature_index", "value").agg(F.sum("o").cast("double").alias("row_total"), *counts)
-    terms = F.lit(0.0)
-    for i, c in enumerate(classes):
-        e = F.col("row_total") * F.lit(float(class_totals[c])) / F.lit(float(n))
-        terms = terms + (F.col(f"o{i}") - e) * (F.col(f"o{i}") - e) / e
-    stats = by_value.groupBy("feature_index").agg(F.sum(terms).alias("statistic"), F.count("*").alias("categories"))
     rows = []
-    for r in stats.collect():  # one row per feature slot
-        dof = (r["categories"] - 1) * (len(classes) - 1)
-        statistic = max(float(r["statistic"]), 0.0)
-        rows.append((int(r["feature_index"]), names[r["feature_index"]], statistic, dof,
-                     chi2_survival(spark, statistic, dof)))
+    for r in statistics_of_cells(cells, class_totals(cells)).collect():  # one row per feature slot
+        rows.append((int(r["feature_index"]), names[r["feature_index"]], r["statistic"], r["dof"],
+                     chi2_survival(spark, r["statistic"], r["dof"])))
     return spark.createDataFrame(
         rows, "feature_index int, feature string, statistic double, dof long, p_value double") \
         .withColumn("dof", F.col("dof").cast("int"))
 
 
+def strongest_first() -> list:
+    """Sort order of tests: largest statistic first, equal ones by the higher slot.
+
+    Sums differ in their last digits with the order of rows, so statistics
+    count as equal if their first ten digits are.
+    """
+    return [F.format_string("%.9e", "statistic").cast("double").desc(), F.col("feature_index").desc()]
+
+
 def top_by_statistic(tests: DataFrame, k: int = 10) -> DataFrame:
     """The k largest statistics; equal statistics favour the higher slot."""
-    return tests.orderBy(F.col("statistic").desc(), F.col("feature_index").desc()).limit(k)
+    return tests.orderBy(*strongest_first()).limit(k)
 
 
 def ranked(tests: DataFrame) -> DataFrame:
     """Rank 1.. by descending statistic, ties to the higher slot (over the per-slot results)."""
-    order = Window.orderBy(F.col("statistic").desc(), F.col("feature_index").desc())
+    order = Window.orderBy(*strongest_first())
     return tests.withColumn("rank", F.row_number().over(order).cast("int"))
 
 

@@ -131,6 +131,35 @@ def approx_quantile_bucketizer(df: DataFrame, columns: list[str] | tuple[str, ..
                                handleInvalid="keep").fit(df)
 
 
+def range_splits(df: DataFrame, columns: list[str], rows: int) -> list[list[float]]:
+    """Per column, splits into value ranges of about ROWS_PER_RANGE of its ``rows`` values each, from a sketch."""
+    ranges = rows // ROWS_PER_RANGE + 2
+    sketch = df.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.5 / ranges)
+    # a column for which the sketch has no finite value is parted at zero
+    return [[float("-inf")] + (sorted(set(s) - {float("-inf"), float("inf")}) or [0.0]) + [float("inf")]
+            for s in sketch]
+
+
+def running_rows(counts: DataFrame, *keys: str) -> DataFrame:
+    """Counts (keys, coarse, v, cnt, ...) with ``cum``, the rows up to and at v, and ``n``, all rows of the keys.
+
+    Each value range ``coarse`` is summed by a task of its own, and starts from
+    the total of the ranges below it.
+    """
+    per_range = counts.groupBy(*keys, "coarse").agg(F.sum("cnt").alias("range_rows"))
+    upto = Window.partitionBy(*keys).orderBy("coarse") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = per_range.select(
+        *keys, "coarse",
+        (F.sum("range_rows").over(upto) - F.col("range_rows")).alias("base"),
+        F.sum("range_rows").over(Window.partitionBy(*keys)).alias("n"))
+    within = Window.partitionBy(*keys, "coarse").orderBy("v") \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # the join needs the same partitioning as the window after it
+    return (counts.join(offsets, [*keys, "coarse"])
+            .withColumn("cum", F.col("base") + F.sum("cnt").over(within)).drop("base"))
+
+
 def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
                    num_buckets: int = RANKING_BUCKETS) -> DataFrame:
     """Exact quantile cuts as a DataFrame: column_name, v (the cut), prev (rows below it), n.
@@ -143,11 +172,7 @@ def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
     """
     columns = list(columns)
     q = int(num_buckets)
-    ranges = df.count() // ROWS_PER_RANGE + 2
-    sketch = df.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.5 / ranges)
-    # a column for which the sketch has no finite value is parted at zero
-    coarse_splits = [[float("-inf")] + (sorted(set(s) - {float("-inf"), float("inf")}) or [0.0]) + [float("inf")]
-                     for s in sketch]
+    coarse_splits = range_splits(df, columns, df.count())
     coarse_cols = [f"{c}__range" for c in columns]
     ranged = Bucketizer(splitsArray=coarse_splits, inputCols=columns, outputCols=coarse_cols,
                         handleInvalid="keep").transform(df.select(*columns))
@@ -155,19 +180,7 @@ def exact_cut_rows(df: DataFrame, columns: list[str] | tuple[str, ...],
                                F.col(c).cast("double").alias("v")) for c, rc in zip(columns, coarse_cols)])
     counts = (ranged.select(F.inline(items))
               .groupBy("column_name", "coarse", "v").agg(F.count(F.lit(1)).alias("cnt")))
-    per_range = counts.groupBy("column_name", "coarse").agg(F.sum("cnt").alias("range_rows"))
-    upto = Window.partitionBy("column_name").orderBy("coarse") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_range.select(
-        "column_name", "coarse",
-        (F.sum("range_rows").over(upto) - F.col("range_rows")).alias("base"),
-        F.sum("range_rows").over(Window.partitionBy("column_name")).alias("n"))
-    within = Window.partitionBy("column_name", "coarse").orderBy("v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # the join needs the same partitioning as the window after it
-    cum = (counts.join(offsets, ["column_name", "coarse"])
-           .withColumn("cum", F.col("base") + F.sum("cnt").over(within))
-           .withColumn("prev", F.col("cum") - F.col("cnt")))
+    cum = running_rows(counts, "column_name").withColumn("prev", F.col("cum") - F.col("cnt"))
     # q_i lands on v when prev * q < i * n <= cum * q, for some i in 1..q-1 (integer arithmetic)
     i_lo = F.expr(f"(prev * {q}) div n + 1")
     i_hi = F.expr(f"(cum * {q}) div n")

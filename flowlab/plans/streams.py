@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlab.functions import labels as L
 from flowlab.functions.quality import features_complete
 from flowlab.functions.records import format_record, parse_messages
-from flowlab.operators import dedupe
+from flowlab.operators import daily_ranking, dedupe
 from flowlab.operators.cleaning import clean_records
 from flowlab.operators.encoding import stack_columns
 from flowlab.plans import detection
 from flowlab.plans import training as TR
+from flowlab.plans.features import SELECTED_FEATURES
 from flowlab.schema import CATEGORICAL
 from flowlab.session import work_path
 from flowlab.sources import model_store, tables
@@ -206,6 +208,23 @@ def stream_unseen_category_alerts(spark: SparkSession, data_dir: str,
     return _running_aggregate(spark, agg, "unseen-categories", ["column_name", "value"], work_dir)
 
 
+def feature_ranking_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ten strongest features as of every capture day, kept current as records arrive.
+
+    Each micro-batch of new records stores its own counts by capture day, so
+    late records correct their day and no record is read twice, also after a
+    restart with the same ``work_dir``.
+    """
+    base = work_dir or work_path(spark, "daily-ranking")
+    records = clean_records(tables.stream_table(spark, data_dir, tables.CONN_RECORDS))
+    store = state.batch_folder_writer(f"{base}/counts")
+    writer = (records.withColumn("label", L.two_class(F.col("label")))
+              .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: store(daily_ranking.daily_counts(batch), batch_id)))
+    run_to_end(writer)
+    return daily_ranking.ranking_by_day(state.read_batches(spark, f"{base}/counts"), SELECTED_FEATURES)
+
+
 # --- batch ingest and table maintenance ---------------------------------------------------------
 
 def _published(values: DataFrame, servers: str | None, topic: str | None) -> DataFrame:

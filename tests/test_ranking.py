@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -125,6 +126,20 @@ def test_counts_of_billions_of_rows(spark):
     cells = spark.createDataFrame([(0, 1.0, "attack", n // 2), (0, 1.0, "normal", n // 2),
                                    (1, 1.0, "attack", n // 2), (1, 2.0, "normal", n // 2)],
                                   "feature_index int, value double, cls string, o long")
-    tests = chisq.tests_of_cells(cells, {"attack": n // 2, "normal": n // 2}, n, ["constant", "telling"])
+    tests = chisq.tests_of_cells(cells, ["constant", "telling"])
     got = {r["feature"]: (r["statistic"], r["dof"], r["p_value"]) for r in tests.collect()}
     assert got == {"constant": (0.0, 0, 1.0), "telling": (float(n), 1, 0.0)}
+
+
+def test_thousands_of_classes(spark):
+    # made-up labels: every row has a spelling of its own
+    df = spark.range(10_000).select(array_to_vector(F.array((F.col("id") % 2).cast("double"))).alias("v"),
+                                    F.concat(F.lit("normal"), F.col("id")).alias("cls"))
+    test = chisq.chi_square_tests(df, "v", "cls", ["parity"]).first()
+    assert abs(test["statistic"] - 10_000) < 1e-6 and test["dof"] == 9_999
+
+
+def test_statistics_equal_but_for_rounding_favour_the_higher_slot(spark):
+    tests = spark.createDataFrame([(0, "a", 0.30000000000000004), (1, "b", 0.3)],
+                                  "feature_index int, feature string, statistic double")
+    assert chisq.top_by_statistic(tests, 1).first()["feature"] == "b"
