@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages, parse_records, decode_utf8
-from flowlab.operators import classes, cleaning, dedupe
+from flowlab.operators import classes, cleaning, dedupe, traffic
 from flowlab.schema import DEFAULT_SPEC
 from flowlab.session import work_path
 from flowlab.sources import tables
@@ -161,3 +161,15 @@ def message_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (_message_status(spark, data_dir)
               .groupBy("partition", "status").agg(F.count(F.lit(1)).alias("messages")))
     return cleaning.with_share(counts, ["partition"], "messages", "share")
+
+
+def derive_traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic statistics of every captured connection, derived from the connections before it.
+
+    They let users train on and score captures that hold only time, host,
+    service and flag.  Copies are removed once, into a narrow table.
+    """
+    connections = work_path(spark, "connections")
+    records = traffic.plain_connections(tables.conn_records(spark, data_dir))
+    dedupe.dedupe_by_key(records, "flow_id").write.parquet(connections)
+    return traffic.traffic_features(spark.read.parquet(connections))

@@ -17,7 +17,8 @@ def test_job_matches_reference_sql(spark, data_root, name):
 @pytest.mark.parametrize("name", ["clean_flows", "label_five_class", "cleaning_report", "alert_dedup",
                                   "late_message_report", "exact_quantile_buckets", "top_chi_square_features",
                                   "merge_landing_file_versions", "stream_dedupe_messages", "host_burst_windows", "attack_incidents",
-                                  "label_spelling_audit", "confusion_matrix", "hourly_traffic_profile"])
+                                  "label_spelling_audit", "confusion_matrix", "hourly_traffic_profile",
+                                  "derive_traffic_features"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     data_dir = data_root.rstrip("/") + "/odd"
     rows = job(name)(spark, data_dir).collect()
