@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages
-from flowlab.operators import models, sparse_boosting
+from flowlab.operators import dedupe, models, signatures, sparse_boosting
 from flowlab.operators.classes import add_class_weights
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training as TR
@@ -251,3 +251,11 @@ def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | No
                     float(fitted.avgMetrics[i]), i == best))
     return spark.createDataFrame(out, "max_depth int, num_trees int, weighted boolean, impurity string, "
                                       "mean_accuracy double, best boolean")
+
+
+def attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest combinations of connection traits that almost only attacks show, for firewall or alert rules."""
+    flows = dedupe.dedupe_by_key(clean_records(tables.conn_records(spark, data_dir)).select(
+        "flow_id", signatures.traits().alias("traits"), (~F.col("label").startswith(L.NORMAL)).alias("is_attack")),
+        "flow_id")
+    return signatures.attack_signatures(flows, work_path(spark, "signatures"))
