@@ -17,6 +17,7 @@ from flowlab.functions.records import format_record, parse_messages
 from flowlab.operators import daily_ranking, dedupe
 from flowlab.operators.cleaning import clean_records
 from flowlab.operators.encoding import stack_columns
+from flowlab.operators.normal_profile import NormalProfile, fit_normal_profile
 from flowlab.plans import detection
 from flowlab.plans import training as TR
 from flowlab.plans.features import SELECTED_FEATURES
@@ -208,6 +209,32 @@ def stream_unseen_category_alerts(spark: SparkSession, data_dir: str,
     return _running_aggregate(spark, agg, "unseen-categories", ["column_name", "value"], work_dir)
 
 
+def normal_profile_screening(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Flag the topic's records that don't fit a profile of normal traffic, so unknown kinds of attacks show too.
+
+    A restart with the same ``work_dir`` keeps the saved profile and goes on
+    with the messages that have not been read.  Without normal training
+    records there is no profile, and the result is empty.
+    """
+    base = work_dir or work_path(spark, "screening")
+    keys = ["topic", "partition", "offset"]
+    root = f"{base}/profile"
+    if model_store.serving_version(spark, root) is None:
+        training = clean_records(tables.conn_records(spark, data_dir))
+        profile = fit_normal_profile(training.filter(F.col("label").startswith(L.NORMAL)))
+        if profile is None:
+            return spark.createDataFrame([], "topic string, partition int, offset long, anomaly double, flagged boolean")
+        version = model_store.new_version()
+        profile.save(spark, model_store.version_path(root, version))
+        model_store.promote(spark, root, version)
+    profile = NormalProfile.load(spark, model_store.version_path(root, model_store.serving_version(spark, root)))
+    records = parse_messages(tables.stream_table(spark, data_dir, tables.FLOW_MESSAGES), keep=keys)
+    screened = profile.add_anomaly(records.filter(features_complete())).select(
+        *keys, "anomaly", (F.col("anomaly") > profile.threshold).alias("flagged"))
+    run_to_end(stream_writer(screened, IndexTarget(folder=f"{base}/screened"), f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/screened")
+
+
 def feature_ranking_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten strongest features as of every capture day, kept current as records arrive.
 
