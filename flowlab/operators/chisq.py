@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlab.session import work_path
+
 # Step added to the p-value threshold, and the margin that makes the final threshold inclusive.
 FPR_STEP = 0.001
 FPR_MARGIN = 0.000001
@@ -82,6 +84,11 @@ def chi_square_tests(df: DataFrame, vector_col: str, class_col: str,
 def tests_of_cells(cells: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
     """The tests for the non-empty cells (feature_index, value, cls, o) of every slot's table."""
     spark = cells.sparkSession
+    # The counts are used twice.  Stored, they are made once, and the join doesn't have to infer filters
+    # from all the conditions on the records they came from, which takes the planner gigabytes.
+    path = work_path(spark, "contingency-cells")
+    cells.write.parquet(path)
+    cells = spark.read.parquet(path)
     rows = []
     for r in statistics_of_cells(cells, class_totals(cells)).collect():  # one row per feature slot
         rows.append((int(r["feature_index"]), names[r["feature_index"]], r["statistic"], r["dof"],
