@@ -17,6 +17,9 @@ from flowlab.functions.timeparts import utc_day
 from flowlab.operators import chisq, encoding
 from flowlab.schema import DEFAULT_SPEC, FeatureSpec
 
+# What the counts are kept for.
+CELL = ("day", "feature_index", "text", "number", "cls")
+
 
 def daily_counts(records: DataFrame, time_col: str = "capture_ts", spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """(day, feature_index, text, number, cls, o): clean records by UTC day, slot, value and class.
@@ -29,7 +32,7 @@ def daily_counts(records: DataFrame, time_col: str = "capture_ts", spec: Feature
              for i, c in enumerate(spec.features)]
     return (records.select(utc_day(F.col(time_col)).alias("day"), F.col(spec.label).alias("cls"),
                            F.inline(F.array(*slots)))
-            .groupBy("day", "feature_index", "text", "number", "cls").agg(F.count(F.lit(1)).alias("o")))
+            .groupBy(*CELL).agg(F.count(F.lit(1)).alias("o")))
 
 
 def counts_as_of(counts: DataFrame, days: list[dt.date]) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from flowlab.functions import labels as L
 from flowlab.functions.quality import features_complete
 from flowlab.functions.records import format_record, parse_messages
-from flowlab.operators import daily_ranking, dedupe
+from flowlab.operators import daily_quantiles, daily_ranking, dedupe
 from flowlab.operators.cleaning import clean_records
 from flowlab.operators.encoding import stack_columns
 from flowlab.operators.normal_profile import NormalProfile, fit_normal_profile
 from flowlab.plans import detection
 from flowlab.plans import training as TR
 from flowlab.plans.features import SELECTED_FEATURES
-from flowlab.schema import CATEGORICAL
+from flowlab.schema import CATEGORICAL, WIDE
 from flowlab.session import work_path
 from flowlab.sources import model_store, tables
 from flowlab.sources.index import IndexTarget, read_index, stream_writer
@@ -112,10 +112,12 @@ def index_upsert_classified_flows(spark: SparkSession, data_dir: str,
         out = out.withColumn("document_id", scoring.document_id(keys))
         run_to_end(stream_writer(out, target, f"{base}/checkpoint"))
         return read_index(spark, target, out.schema)
+    # every message has a document of its own, so merging the batches would make them no smaller
+    index = state.BatchLog(f"{base}/index", state.newest_by_key(*keys), merge_after=None)
     writer = (out.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-              .foreachBatch(state.batch_folder_writer(f"{base}/index")))
+              .foreachBatch(index.write))
     run_to_end(writer)
-    return state.latest_by_key(spark, f"{base}/index", keys)
+    return index.read(spark)
 
 
 def directory_stream_scoring(spark: SparkSession, data_dir: str,
@@ -144,10 +146,11 @@ def raw_message_archive(spark: SparkSession, data_dir: str,
 def _running_aggregate(spark: SparkSession, agg: DataFrame, name: str, keys: list[str],
                        work_dir: str | None = None) -> DataFrame:
     base = work_dir or work_path(spark, name)
+    results = state.BatchLog(f"{base}/state", state.newest_by_key(*keys))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
-              .foreachBatch(state.batch_folder_writer(f"{base}/state")))
+              .foreachBatch(results.write))
     run_to_end(writer)
-    return state.latest_by_key(spark, f"{base}/state", keys)
+    return results.read(spark)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str,
@@ -244,12 +247,29 @@ def feature_ranking_by_day(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     base = work_dir or work_path(spark, "daily-ranking")
     records = clean_records(tables.stream_table(spark, data_dir, tables.CONN_RECORDS))
-    store = state.batch_folder_writer(f"{base}/counts")
+    counts = state.BatchLog(f"{base}/counts", state.combined_by_key(*daily_ranking.CELL, o=F.sum))
     writer = (records.withColumn("label", L.two_class(F.col("label")))
               .writeStream.option("checkpointLocation", f"{base}/checkpoint")
-              .foreachBatch(lambda batch, batch_id: store(daily_ranking.daily_counts(batch), batch_id)))
+              .foreachBatch(lambda batch, batch_id: counts.write(daily_ranking.daily_counts(batch), batch_id)))
     run_to_end(writer)
-    return daily_ranking.ranking_by_day(state.read_batches(spark, f"{base}/counts"), SELECTED_FEATURES)
+    return daily_ranking.ranking_by_day(counts.read(spark), SELECTED_FEATURES)
+
+
+def feature_quantiles_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Percentiles 1 to 99 of the wide-range features as of every capture day, kept current as records arrive.
+
+    They show how far normal ranges have moved since a detector was trained.
+    Each micro-batch stores a summary for each day, and a restart with the same
+    ``work_dir`` reads only new records.
+    """
+    base = work_dir or work_path(spark, "daily-quantiles")
+    records = clean_records(tables.stream_table(spark, data_dir, tables.CONN_RECORDS))
+    summaries = state.BatchLog(f"{base}/summaries",
+                               state.combined_by_key("day", "column_name", summary=daily_quantiles.merged))
+    writer = (records.writeStream.option("checkpointLocation", f"{base}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: summaries.write(daily_quantiles.daily_summaries(batch, WIDE), batch_id)))
+    run_to_end(writer)
+    return daily_quantiles.quantiles_by_day(summaries.read(spark), [p / 100 for p in range(1, 100)])
 
 
 # --- batch ingest and table maintenance ---------------------------------------------------------

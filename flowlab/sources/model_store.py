@@ -26,11 +26,18 @@ def hadoop_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObjec
     return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what a folder holds; none if it doesn't exist."""
     files, place = hadoop_folder(spark, path)
     return sorted(status.getPath().getName() for status in files.listStatus(place)) if files.exists(place) else []
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all that it tells; fails if it exists."""
+    files, place = hadoop_folder(spark, path)
+    files.create(place, False).close()
+
+
 def new_version() -> str:
     """A name for a version to be saved."""
     return uuid.uuid4().hex
@@ -42,13 +49,12 @@ def version_path(root: str, version: str) -> str:
 
 def serving_version(spark: SparkSession, root: str) -> str | None:
     """The version that readers load now, or None before the first promotion."""
-    promotions = _names(spark, f"{root.rstrip('/')}/promotions")
+    promotions = file_names(spark, f"{root.rstrip('/')}/promotions")
     return promotions[-1].split("-", 1)[1] if promotions else None
 
 
 def promote(spark: SparkSession, root: str, version: str) -> None:
     """Serve a completely saved version from now on."""
-    promotions = _names(spark, f"{root.rstrip('/')}/promotions")
+    promotions = file_names(spark, f"{root.rstrip('/')}/promotions")
     number = int(promotions[-1].split("-", 1)[0]) + 1 if promotions else 1
-    files, place = hadoop_folder(spark, f"{root.rstrip('/')}/promotions/{number:08d}-{version}")
-    files.create(place, False).close()
+    create_marker(spark, f"{root.rstrip('/')}/promotions/{number:08d}-{version}")

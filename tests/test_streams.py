@@ -72,12 +72,11 @@ def test_running_counts_match_batch(spark, data_root):
 
 
 def test_upsert_log_keeps_newest_row(spark, tmp_path):
-    folder = str(tmp_path / "log")
-    write = state.batch_folder_writer(folder)
-    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
-    write(spark.createDataFrame([("a", 3)], "k string, n long"), 1)
-    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)   # a retried batch replaces its folder
-    got = {r["k"]: r["n"] for r in state.latest_by_key(spark, folder, ["k"]).collect()}
+    log = state.BatchLog(str(tmp_path / "log"), state.newest_by_key("k"))
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    log.write(spark.createDataFrame([("a", 3)], "k string, n long"), 1)
+    log.write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)   # a retried batch replaces its folder
+    got = {r["k"]: r["n"] for r in log.read(spark).collect()}
     assert got == {"a": 2, "b": 1}
 
 
