@@ -26,8 +26,12 @@ def value_missing(name: str, spec: FeatureSpec = DEFAULT_SPEC) -> Column:
 
 
 def features_complete(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
-    """True when no feature is null, NaN or empty."""
-    return ~_any([value_missing(c, spec) for c in spec.features])
+    """True when no feature is null, NaN or empty.
+
+    The planner rewrites each condition for every renamed column in it, so one
+    condition over all features would grow without bound; one each does not.
+    """
+    return _all([~value_missing(c, spec) for c in spec.features])
 
 
 def record_complete(spec: FeatureSpec = DEFAULT_SPEC, require_label: bool = True) -> Column:
