@@ -2,17 +2,15 @@
 from __future__ import annotations
 
 import logging
+from itertools import product
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions import labels as L
 from flowlab.functions.records import parse_messages
-from flowlab.operators import dedupe, models, signatures, sparse_boosting
+from flowlab.operators import dedupe, models, search, signatures, sparse_boosting
 from flowlab.operators.classes import add_class_weights
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import training as TR
@@ -197,60 +195,46 @@ def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions before saving and after reloading, side by side."""
     root, det, prep = TR.train_and_save(spark, data_dir)
     reloaded = TR.Detector.load(root)
-    rows = _two_class_rows(spark, data_dir)
-    before = det.scoring_model("rf").transform(rows) \
-        .select("flow_id", F.col("predictedLabel").alias("predicted_before"))
-    # copies of a flow_id carry equal features, so each flow_id has one prediction
-    after = reloaded.scoring_model("rf").transform(rows) \
-        .select("flow_id", F.col("predictedLabel").alias("predicted_after")).dropDuplicates(["flow_id"])
-    return before.join(after, "flow_id").select("flow_id", "predicted_before", "predicted_after")
+    before = det.add_predictions(_two_class_rows(spark, data_dir), predicted_before="rf")
+    return reloaded.add_predictions(before, predicted_after="rf").select("flow_id", "predicted_before", "predicted_after")
 
 
 def model_agreement(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
-    """How often the saved tree and forest agree on clean stream records.
-
-    Each model scores the clean records in its own narrow pass; the two
-    predictions meet in a join on the message position.
-    """
+    """How often the saved tree and forest agree on clean stream records, scored by both in one pass."""
     det = TR.saved_or_trained(spark, data_dir, models_root)
     msgs = clean_records(parse_messages(tables.flow_messages(spark, data_dir)))
-    keys = ["topic", "partition", "offset"]
-    tree = det.scoring_model("dt").transform(msgs).select(*keys, F.col("predictedLabel").alias("by_tree"))
-    forest = det.scoring_model("rf").transform(msgs).select(*keys, F.col("predictedLabel").alias("by_forest"))
-    agg = tree.join(forest, keys).agg(
+    agg = det.add_predictions(msgs, by_tree="dt", by_forest="rf").agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("by_tree") == F.col("by_forest")).alias("agreeing"))
     return agg.select("scored", "agreeing",
                       F.when(F.col("scored") > 0, F.col("agreeing") / F.col("scored")).alias("agreement_share"))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
-    """3-fold cross-validated accuracy of every forest setting; refit the best and save it for scoring."""
+def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | None = None,
+                       search_dir: str | None = None) -> DataFrame:
+    """3-fold cross-validated accuracy of every forest setting; refit the best and save it for scoring.
+
+    A search that was stopped goes on where it was when started again with the
+    same ``search_dir``, as long as the training rows are the same.
+    """
     df = add_class_weights(_two_class_rows(spark, data_dir), L.TWO_CLASSES)
     prep = TR.prepare(df, exact=True)
     rows = prep.rows.withColumn("fold", F.pmod(F.xxhash64("flow_id"), F.lit(FOLDS)).cast("int"))
-    rf = RandomForestClassifier(featuresCol=models.FEATURES_COL, labelCol=models.LABEL_COL,
-                                maxBins=prep.max_bins, seed=models.SEED)
-    grid = (ParamGridBuilder()
-            .addGrid(rf.maxDepth, list(GRID_DEPTHS))
-            .addGrid(rf.numTrees, list(GRID_TREES))
-            .addGrid(rf.weightCol, ["classWeight", ""])
-            .addGrid(rf.impurity, list(GRID_IMPURITIES))
-            .build())
-    evaluator = MulticlassClassificationEvaluator(labelCol=models.LABEL_COL, metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=FOLDS, parallelism=4, seed=models.SEED)
-    fitted = cv.fit(rows)
-    prep.detector.classifiers["rf"] = fitted.bestModel
+    grid = {f"depth{depth}-trees{trees}-{'weighted' if weighted else 'plain'}-{impurity}": (depth, trees, weighted, impurity)
+            for depth, trees, weighted, impurity in product(GRID_DEPTHS, GRID_TREES, (True, False), GRID_IMPURITIES)}
+    forests = {name: models.forest(prep.max_bins, "classWeight" if weighted else None, depth, trees, impurity)
+               for name, (depth, trees, weighted, impurity) in grid.items()}
+    # results count for these rows only
+    count, content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+        "flow_id", "label", "classWeight", vector_to_array("selectedFeatures")).cast("decimal(38,0)"))).first()
+    folder = f"{search_dir or work_path(spark, 'forest-search')}/rows{count}-{content}"
+    means = search.cross_validated(rows, forests, "fold", models.accuracy, folder)
+    best = max(means, key=means.get)
+    prep.detector.classifiers["rf"] = forests[best].fit(rows)
     prep.detector.save(models_root or work_path(spark, "models"))
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    out = []
-    for i, pm in enumerate(grid):
-        p = {k.name: v for k, v in pm.items()}
-        out.append((int(p["maxDepth"]), int(p["numTrees"]), bool(p["weightCol"]), p["impurity"],
-                    float(fitted.avgMetrics[i]), i == best))
-    return spark.createDataFrame(out, "max_depth int, num_trees int, weighted boolean, impurity string, "
-                                      "mean_accuracy double, best boolean")
+    return spark.createDataFrame([(*grid[name], mean, name == best) for name, mean in means.items()],
+                                 "max_depth int, num_trees int, weighted boolean, impurity string, "
+                                 "mean_accuracy double, best boolean")
 
 
 def attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,14 @@ class Detector:
         clf = self.classifiers[algorithm if algorithm in SAVED_AS else "rf"]
         return PipelineModel(stages=[*self.feature_model.stages, self.selector, clf, self.decoder(algorithm)])
 
+    def add_predictions(self, df: DataFrame, **algorithms: str) -> DataFrame:
+        """``df`` with a column of predicted class names for each ``column=algorithm``; rows are encoded once."""
+        rows = self.selector.transform(self.feature_model.transform(df))
+        for column, algorithm in algorithms.items():
+            scored = self.decoder(algorithm, column).transform(self.classifiers[algorithm].transform(rows))
+            rows = scored.select(*rows.columns, column)
+        return rows.select(*df.columns, *algorithms)
+
     def decoder(self, algorithm: str, output_col: str = "predictedLabel") -> IndexToString:
         """Class names for a classifier's predictions; boosted trees know two classes only."""
         names = list(L.TWO_CLASSES) if algorithm in TWO_CLASS_ONLY else self.label_indexer.labels
