@@ -2,6 +2,7 @@
 from pyspark.sql import functions as F
 
 from flowlab.functions.records import parse_messages
+from flowlab.operators import models
 from flowlab.operators.cleaning import clean_records
 from flowlab.plans import detection, streams
 from flowlab.sources import tables
@@ -21,3 +22,12 @@ def test_tuned_forest_scores_every_clean_message_once(spark, data_root, tmp_path
     assert scored.agg(F.avg((F.col("label") == F.col("predictedLabel")).cast("double"))).first()[0] >= 0.85
     monkeypatch.setattr(detection, "forest_grid_search", None)  # a restart does not search again
     assert streams.tuned_detector_job(spark, data_dir, work).count() == len(expected)
+
+
+def test_one_fit_serves_all_depths_of_the_grid(spark, data_root, tmp_path, monkeypatch):
+    for name, values in {"GRID_DEPTHS": (1, 3), "GRID_TREES": (3,), "GRID_IMPURITIES": ("gini",)}.items():
+        monkeypatch.setattr(detection, name, values)
+    fits, fit = [], models.RandomForestClassifier.fit
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
+    assert not streams.tuned_detector_job(spark, f"{data_root}/sf0.001", str(tmp_path)).isEmpty()
+    assert len(fits) == 2 * 3 + 1  # weighted and plain over three folds, and the best once more
