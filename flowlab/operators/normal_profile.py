@@ -29,7 +29,20 @@ def _coarse(name: str, spec: FeatureSpec) -> Column:
     if name in spec.categorical:
         return c
     size = F.log2(F.least(F.abs(c), F.lit(1e308)) + 1) * 8
-    return (F.signum(c) * F.floor(size)).cast("int").cast("string")
+    return (F.signum(c) * F.floor(size)).cast("int")
+
+
+def _surprise(name: str, known: dict[str, float], unseen: float, spec: FeatureSpec) -> Column:
+    """The surprise of a feature's coarse value: numbers are looked up by place, text by name."""
+    if not known:
+        return F.lit(unseen)
+    if name in spec.categorical:
+        table = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
+        return F.coalesce(F.try_element_at(table, _coarse(name, spec)), F.lit(unseen))
+    least, most = min(map(int, known)), max(map(int, known))
+    # one text is quicker to plan than thousands of literals, and becomes one array before any row is read
+    places = ",".join(repr(known.get(str(v), unseen)) for v in range(least, most + 1))
+    return F.coalesce(F.get(F.split(F.lit(places), ",").cast("array<double>"), _coarse(name, spec) - least), F.lit(unseen))
 
 
 @dataclass
@@ -43,12 +56,7 @@ class NormalProfile:
 
     def add_anomaly(self, records: DataFrame) -> DataFrame:
         """Records with complete features, with their ``anomaly`` (to two decimals)."""
-        parts = []
-        for c in self.spec.features:
-            known = self.surprises.get(c, {})
-            values = F.array(*[F.lit(v) for v in known]).cast("array<string>")
-            table = F.map_from_arrays(values, F.array(*[F.lit(x) for x in known.values()]).cast("array<double>"))
-            parts.append(F.coalesce(F.try_element_at(table, _coarse(c, self.spec)), F.lit(self.unseen)))
+        parts = [_surprise(c, self.surprises.get(c, {}), self.unseen, self.spec) for c in self.spec.features]
         return records.withColumn("anomaly", F.round(reduce(add, parts), 2))
 
     def save(self, spark: SparkSession, path: str) -> None:
