@@ -1,9 +1,10 @@
 """Gradient-boosted trees for two classes that treat zero as a missing value.
 
-Every split learns on which side rows with a zero go.  A tree grows level by
-level: each task adds up the slopes of the loss for every node, feature and bin
-of its rows, Spark sums these histograms over the tasks, and the driver, which
-sees no more than nodes x features x bins numbers, picks the splits.
+Every split learns on which side rows with a zero go.  Values are turned into
+bins once, and each round stores every row's score for the next.  A tree grows
+level by level: each task adds up the slopes of the loss for every node, feature
+and bin of its rows, Spark sums these histograms over the tasks, and the driver,
+which sees no more than nodes x features x bins numbers, picks the splits.
 """
 from __future__ import annotations
 
@@ -16,6 +17,8 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlab.session import work_path
+
 DEPTH = 7
 ROUNDS = 10
 BINS = 71
@@ -34,6 +37,7 @@ class Tree:
     depth: int = DEPTH
     feature: np.ndarray = field(init=False)      # -1 for a leaf
     threshold: np.ndarray = field(init=False)
+    first_right: np.ndarray = field(init=False)  # the bin that starts at the threshold
     zeros_left: np.ndarray = field(init=False)
     weight: np.ndarray = field(init=False)
     rows: np.ndarray = field(init=False)         # 0 where there is no node
@@ -41,15 +45,16 @@ class Tree:
     def __post_init__(self) -> None:
         size = 2 ** (self.depth + 1) - 1
         self.feature, self.threshold = np.full(size, -1), np.zeros(size)
+        self.first_right = np.zeros(size, np.int64)
         self.zeros_left, self.weight, self.rows = np.zeros(size, bool), np.zeros(size), np.zeros(size, np.int64)
 
-    def nodes_of(self, values: np.ndarray) -> np.ndarray:
-        """The lowest node that each row of ``values`` reaches."""
-        node, line = np.zeros(len(values), np.int64), np.arange(len(values))
+    def nodes_of(self, bins: np.ndarray) -> np.ndarray:
+        """The lowest node that each row of ``bins`` reaches."""
+        node, line = np.zeros(len(bins), np.int64), np.arange(len(bins))
         for _ in range(self.depth):
             feature = self.feature[node]
-            value = values[line, feature]
-            left = np.where(value == 0, self.zeros_left[node], value < self.threshold[node])
+            value = bins[line, feature]
+            left = np.where(value == 0, self.zeros_left[node], value < self.first_right[node])
             node = np.where(feature < 0, node, 2 * node + 2 - left)
         return node
 
@@ -63,35 +68,62 @@ def cut_points(rows: DataFrame, n_features: int, bins: int = BINS) -> list[np.nd
     return [np.unique(q) for q in quantiles]
 
 
-def _histograms(rows: DataFrame, trees: list[Tree], growing: Tree, cuts: list[np.ndarray]) -> list:
-    """Summed slope and curvature of the loss and the number of rows by (node, feature, bin); bin 0 holds the zeros."""
-    n_bins = max(map(len, cuts), default=0) + 2
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, width)
+
+
+def _binned(rows: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
+    """(bins, y, score) for each row, before any tree; bin 0 holds the zeros."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _matrix(batch.column(0), len(cuts))
+            bins = np.stack([np.where(v == 0, 0, np.searchsorted(cut, v, side="right") + 1) for v, cut in zip(values.T, cuts)], axis=1)
+            offsets = np.arange(0, bins.size + 1, len(cuts), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, bins.astype(np.int16).ravel()), batch.column(1),
+                                              pa.array(np.zeros(len(bins)))], ["bins", "y", "score"])
+
+    return rows.select("values", "y").mapInArrow(place, "bins array<smallint>, y double, score double")
+
+
+def _scored(rows: DataFrame, tree: Tree, n_features: int) -> DataFrame:
+    """The rows with a tree's weights added to their scores."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = batch.column(2).to_numpy() + tree.weight[tree.nodes_of(_matrix(batch.column(0), n_features))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], ["bins", "y", "score"])
+
+    return rows.mapInArrow(add, rows.schema)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    path = work_path(rows.sparkSession, "boosting-rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _histograms(rows: DataFrame, tree: Tree, level: int, n_features: int, n_bins: int) -> list:
+    """Summed slope and curvature of the loss and the number of rows by (node, feature, bin), for the nodes of a level."""
+    first, shape = 2 ** level - 1, (2 ** level, n_features, n_bins)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums = np.zeros((3, np.prod(shape)))
         for batch in batches:
-            y = batch.column(1).to_numpy()
-            values = batch.column(0).flatten().to_numpy().reshape(len(y), -1)
-            score = sum((t.weight[t.nodes_of(values)] for t in trees), np.zeros(len(y)))
-            p = 1 / (1 + np.exp(-score))
-            weights = [p - y, p * (1 - p), np.ones(len(y))]
-            node = growing.nodes_of(values)
-            names, place = np.unique(node, return_inverse=True)
-            for i, cut in enumerate(cuts):
-                bins = np.where(values[:, i] == 0, 0, np.searchsorted(cut, values[:, i], side="right") + 1)
-                at = place * n_bins + bins
-                found = np.stack([np.bincount(at, w, len(names) * n_bins) for w in weights], axis=1).reshape(len(names), n_bins, 3)
-                for name, part in zip(names, found):
-                    held = sums.setdefault(int(name), np.zeros((len(cuts), n_bins, 3)))
-                    held[i] += part
-        for name, held in sums.items():
-            feature, bins = np.nonzero(held[:, :, 2])
-            slope, curve, n = held[feature, bins].T
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(feature), name)), pa.array(feature), pa.array(bins), pa.array(slope), pa.array(curve),
-                pa.array(n.astype(np.int64))], ["node", "feature", "bin", "slope", "curve", "n"])
-
-    return (rows.select("values", "y").mapInArrow(count, "node long, feature long, bin long, slope double, curve double, n long")
+            bins, y, score = _matrix(batch.column(0), n_features), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            node = tree.nodes_of(bins)
+            # rows in leaves of upper levels are done
+            here = node >= first
+            p = 1 / (1 + np.exp(-score[here]))
+            at = ((node[here, None] - first) * n_features + np.arange(n_features)) * n_bins + bins[here]
+            for held, weight in zip(sums, (p - y[here], p * (1 - p), np.ones(len(p)))):
+                held += np.bincount(at.ravel(), np.repeat(weight, n_features), len(held))
+        filled = np.flatnonzero(sums[2])
+        node, feature, bins = np.unravel_index(filled, shape)
+        slope, curve, n = sums[:, filled]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(node + first), pa.array(feature), pa.array(bins), pa.array(slope), pa.array(curve),
+            pa.array(n.astype(np.int64))], ["node", "feature", "bin", "slope", "curve", "n"])
+
+    return (rows.mapInArrow(count, "node long, feature long, bin long, slope double, curve double, n long")
             .groupBy("node", "feature", "bin").agg(F.sum("slope"), F.sum("curve"), F.sum("n")).collect())
 
 
@@ -117,14 +149,17 @@ def best_split(sums: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, float, bo
 
 
 def fit(rows: DataFrame, n_features: int, rounds: int = ROUNDS, depth: int = DEPTH, bins: int = BINS) -> list[Tree]:
-    """Boosted trees from ``rows`` (values array<double>, y double 0 or 1), a table that is read once for each level.
+    """Boosted trees from ``rows`` (values array<double>, y double 0 or 1), whose bins are read once for each level.
 
     Values are never null nor NaN.  Without rows there are no trees.
     """
     cuts = cut_points(rows, n_features, bins)
     n_bins = max(map(len, cuts), default=0) + 2
     trees: list[Tree] = []
+    binned = _stored(_binned(rows, cuts))
     for _ in range(rounds):
+        if trees:
+            binned = _stored(_scored(binned, trees[-1], n_features))
         tree = Tree(depth)
 
         def settle(node: int, total: np.ndarray) -> None:
@@ -133,16 +168,17 @@ def fit(rows: DataFrame, n_features: int, rounds: int = ROUNDS, depth: int = DEP
 
         for level in range(depth):
             sums: dict[int, np.ndarray] = {}
-            for node, feature, bin_, *values in _histograms(rows, trees, tree, cuts):
+            for node, feature, bin_, *values in _histograms(binned, tree, level, n_features, n_bins):
                 sums.setdefault(node, np.zeros((n_features, n_bins, 3)))[feature, bin_] = values
             if level == 0 and not sums:
                 return []
-            # leaves of upper levels have been looked at before
-            for node, held in ((n, h) for n, h in sums.items() if n >= 2 ** level - 1):
+            for node, held in sums.items():
                 total = held[0].sum(axis=0)
                 settle(node, total)
                 if found := best_split(held, cuts):
                     tree.feature[node], tree.threshold[node], tree.zeros_left[node], left = found
+                    cut = cuts[tree.feature[node]]
+                    tree.first_right[node] = np.searchsorted(cut, tree.threshold[node], side="right") + 1
                     settle(2 * node + 1, left)
                     settle(2 * node + 2, total - left)
             if (tree.feature[2 ** level - 1:2 ** (level + 1) - 1] < 0).all():

@@ -63,3 +63,12 @@ def test_saved_trees_classify_records(spark, data_root, tmp_path, monkeypatch):
     scored = TR.Detector.load(root).scoring_model("xg").transform(rows)
     assert scored.agg(F.avg((F.col("predictedLabel").startswith("normal") == F.col("label").startswith("normal")).cast("double"))
                       ).first()[0] >= 0.95
+
+
+def test_rows_keep_their_bins_and_scores_between_rounds(spark):
+    rows = spark.createDataFrame([([0.0], 0.0), ([-1.0], 0.0), ([2.0], 1.0), ([float("inf")], 1.0)], "values array<double>, y double")
+    tree = B.Tree(1)
+    tree.feature[0], tree.threshold[0], tree.first_right[0], tree.zeros_left[0], tree.weight[1:] = 0, 2.0, 3, True, (-0.5, 0.5)
+    binned = B._binned(rows, [np.array([-1.0, 2.0])])
+    scored = B._scored(B._scored(binned, tree, 1), tree, 1).collect()
+    assert sorted((r.bins[0], r.y, r.score) for r in scored) == [(0, 0.0, -1.0), (2, 0.0, -1.0), (3, 1.0, 1.0), (3, 1.0, 1.0)]
