@@ -8,17 +8,23 @@ nothing extra.  There is no cap on the number of distinct values per feature.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlab.session import work_path
+from flowlab.sources.tables import stored
 
 # Step added to the p-value threshold, and the margin that makes the final threshold inclusive.
 FPR_STEP = 0.001
 FPR_MARGIN = 0.000001
 
+# Rows are counted in chunks of this size.
+CHUNK_BYTES = 32_000_000
+
 
 def chi2_survival(spark: SparkSession, statistic: float, dof: int) -> float:
     """Upper-tail probability of the chi-squared distribution; 1 when dof is 0."""
@@ -31,10 +37,42 @@ def chi2_survival(spark: SparkSession, statistic: float, dof: int) -> float:
 
 
 def contingency_cells(df: DataFrame, vector_col: str, class_col: str) -> DataFrame:
-    """(feature_index, value, class, o): counts of each non-empty cell of every slot's table."""
-    slots = df.select(F.posexplode(vector_to_array(F.col(vector_col))).alias("feature_index", "value"),
-                      F.col(class_col).alias("cls"))
-    return slots.groupBy("feature_index", "value", "cls").agg(F.count(F.lit(1)).alias("o"))
+    """(feature_index, value, cls, o): counts of each non-empty cell of every slot's table.
+
+    Each task counts its rows by the chunk, so that only cells are added up, not a row for every slot of every row.
+    """
+    rows = df.select(vector_to_array(F.col(vector_col)).alias("slots"), F.col(class_col).alias("cls"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            classes = chunk["cls"].combine_chunks().dictionary_encode("encode")
+            codes = classes.indices.to_numpy()
+            values = chunk["slots"].combine_chunks().flatten().to_numpy().reshape(len(codes), -1)
+            by_class = np.argsort(codes, kind="stable")
+            for code, of_class in enumerate(np.split(by_class, np.cumsum(np.bincount(codes))[:-1])):
+                found = [np.unique(slot, return_counts=True) for slot in values[of_class].T]
+                sizes = [len(v) for v, _ in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.arange(len(found), dtype=np.int32), sizes)),
+                     pa.array(np.concatenate([v for v, _ in found])),
+                     classes.dictionary.take(pa.array(np.full(sum(sizes), code))),
+                     pa.array(np.concatenate([n for _, n in found]))], ["feature_index", "value", "cls", "o"])
+
+    cells = rows.mapInArrow(count, f"feature_index int, value double, cls {rows.schema['cls'].dataType.simpleString()}, o long")
+    return cells.groupBy("feature_index", "value", "cls").agg(F.sum("o").alias("o"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches of a task, put together to tables of at least CHUNK_BYTES, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.nbytes for b in held) >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def class_totals(cells: DataFrame, *keys: str, slot: int = 0) -> DataFrame:
@@ -86,9 +124,7 @@ def tests_of_cells(cells: DataFrame, names: list[str] | tuple[str, ...]) -> Data
     spark = cells.sparkSession
     # The counts are used twice.  Stored, they are made once, and the join doesn't have to infer filters
     # from all the conditions on the records they came from, which takes the planner gigabytes.
-    path = work_path(spark, "contingency-cells")
-    cells.write.parquet(path)
-    cells = spark.read.parquet(path)
+    cells = stored(cells, "contingency-cells")
     rows = []
     for r in statistics_of_cells(cells, class_totals(cells)).collect():  # one row per feature slot
         rows.append((int(r["feature_index"]), names[r["feature_index"]], r["statistic"], r["dof"],

@@ -29,15 +29,11 @@ GRID_IMPURITIES = ("entropy", "gini")
 FOLDS = 3
 
 
-def _two_class_rows(spark, data_dir):
-    return TR.labelled_clean(spark, data_dir)
-
-
 def _family_rows(spark, data_dir, scheme):
     pairs = L.taxonomy_pairs(tables.attack_types(spark, data_dir))
     df = clean_records(tables.conn_records(spark, data_dir))
     fn = L.five_class if scheme == "five" else L.three_class
-    return df.withColumn("label", fn(F.col("label"), pairs))
+    return tables.stored(df.withColumn("label", fn(F.col("label"), pairs)), "clean-records")
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +58,12 @@ def _train_one(spark, df, algorithm, weight_col=None, exact=True, **kw) -> DataF
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree (depth 10, Gini) on the ten selected features; training predictions."""
-    return _train_one(spark, _two_class_rows(spark, data_dir), "dt")
+    return _train_one(spark, TR.training_records(spark, data_dir), "dt")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (20 trees, depth 7) on the ten selected features; training predictions."""
-    return _train_one(spark, _two_class_rows(spark, data_dir), "rf")
+    return _train_one(spark, TR.training_records(spark, data_dir), "rf")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +71,12 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One model separates attacks from everything else.
     """
-    return _train_one(spark, _two_class_rows(spark, data_dir), "gbt")
+    return _train_one(spark, TR.training_records(spark, data_dir), "gbt")
 
 
 def train_sparse_boosted_trees(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
     """Boosted trees that treat zero as missing, saved for scoring as ``xg``; one row for each node of each tree."""
-    prep = TR.prepare(_two_class_rows(spark, data_dir), exact=True)
+    prep = TR.prepare(TR.training_records(spark, data_dir), exact=True)
     trees = TR.fit_sparse(prep)
     prep.detector.save(models_root or work_path(spark, "models"))
     return spark.createDataFrame(sparse_boosting.tree_rows(trees, prep.detector.selected_names),
@@ -90,7 +86,7 @@ def train_sparse_boosted_trees(spark: SparkSession, data_dir: str, models_root:
 
 def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest with rows weighted by their two-class weight."""
-    df = add_class_weights(_two_class_rows(spark, data_dir), L.TWO_CLASSES)
+    df = add_class_weights(TR.training_records(spark, data_dir), L.TWO_CLASSES)
     return _train_one(spark, df, "rf", "classWeight")
 
 
@@ -110,7 +106,7 @@ def train_one_vs_rest_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each selected feature in the trained random forest (sums to 1)."""
-    prep = TR.prepare(_two_class_rows(spark, data_dir), exact=True)
+    prep = TR.prepare(TR.training_records(spark, data_dir), exact=True)
     forest = TR.fit(prep, "rf")
     imp = forest.featureImportances.toArray()
     rows = [(int(i), FEATURES[i], float(imp[pos])) for pos, i in enumerate(prep.detector.selected)]
@@ -119,7 +115,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest accuracy on held-out rows (flow_id divisible by 5), fitted on the rest."""
-    train, test = _held_out_rows(_two_class_rows(spark, data_dir))
+    train, test = _held_out_rows(TR.training_records(spark, data_dir))
     det, prep = TR.train_detector(train, exact=True)
     n_test = test.count()
     majority = models.majority_share(test, "label")
@@ -141,7 +137,7 @@ def _held_out_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caught attacks and false alarms on held-out rows at every alarm threshold from 0 to 100 percent."""
-    train, test = _held_out_rows(_two_class_rows(spark, data_dir))
+    train, test = _held_out_rows(TR.training_records(spark, data_dir))
     det, prep = TR.train_detector(train, exact=True, algorithms=("rf",))
     names = det.label_indexer.labels
     certainty = (vector_to_array("probability")[names.index(L.ATTACK)] if L.ATTACK in names else F.lit(0.0))
@@ -166,7 +162,7 @@ def novel_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     taxonomy = tables.attack_types(spark, data_dir).where("attack is not null and family is not null")
     pairs = L.taxonomy_pairs(taxonomy)
     df = clean_records(tables.conn_records(spark, data_dir)).withColumn("family", L.family_of(F.col("label"), pairs))
-    train, test = _held_out_rows(df.withColumn("label", L.two_class(F.col("label"))))
+    train, test = _held_out_rows(tables.stored(df.withColumn("label", L.two_class(F.col("label"))), "clean-records"))
 
     def caught(known: DataFrame, rows: DataFrame) -> DataFrame:
         det, prep = TR.train_detector(known, exact=True, algorithms=("rf",))
@@ -187,7 +183,7 @@ def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf",
                       models_root: str | None = None) -> DataFrame:
     """Score clean training records with saved artifacts (trained first unless a root is given)."""
     det = TR.saved_or_trained(spark, data_dir, models_root)
-    rows = _two_class_rows(spark, data_dir)
+    rows = TR.labelled_clean(spark, data_dir)
     scored = det.scoring_model(algorithm).transform(rows)
     return scored.select("flow_id", "label", vector_to_array("probability").alias("probability"),
                          "prediction", "predictedLabel")
@@ -197,7 +193,7 @@ def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions before saving and after reloading, side by side."""
     root, det, prep = TR.train_and_save(spark, data_dir)
     reloaded = TR.Detector.load(root)
-    before = det.add_predictions(_two_class_rows(spark, data_dir), predicted_before="rf")
+    before = det.add_predictions(TR.labelled_clean(spark, data_dir), predicted_before="rf")
     return reloaded.add_predictions(before, predicted_after="rf").select("flow_id", "predicted_before", "predicted_after")
 
 
@@ -219,7 +215,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, models_root: str | No
     A search that was stopped goes on where it was when started again with the
     same ``search_dir``, as long as the training rows are the same.
     """
-    df = add_class_weights(_two_class_rows(spark, data_dir), L.TWO_CLASSES)
+    df = add_class_weights(TR.training_records(spark, data_dir), L.TWO_CLASSES)
     prep = TR.prepare(df, exact=True)
     rows = prep.rows.withColumn("fold", F.pmod(F.xxhash64("flow_id"), F.lit(FOLDS)).cast("int"))
     grid = {(depth, trees, weighted, impurity): f"depth{depth}-trees{trees}-{'weighted' if weighted else 'plain'}-{impurity}"

@@ -52,7 +52,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, models_root: str | N
     one, the candidate those of one day more.  Both are tested with the latest
     day's records, which neither has seen.
     """
-    rows = TR.labelled_clean(spark, data_dir).withColumn("day", utc_day(F.col("capture_ts")))
+    rows = TR.training_records(spark, data_dir).withColumn("day", utc_day(F.col("capture_ts")))
     latest = rows.agg(F.max("day")).first()[0]
     if latest is None:
         return spark.createDataFrame([], REPORT)

@@ -144,9 +144,7 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     extra = [c for c in (*keep, "classWeight") if c in df.columns and c != "label"]
     rows = label_indexer.transform(slicer.transform(fmodel.transform(df))) \
         .select(*extra, "label", "label_Indexed", "selectedFeatures")
-    path = work_path(df.sparkSession, "training-rows")
-    rows.write.parquet(path)
-    rows = df.sparkSession.read.parquet(path)
+    rows = tables.stored(rows, "training-rows")
     bins = models.bins_for(encoding.largest_vocabulary(ranking.indexer))
     log.info("selected features %s", [FEATURES[i] for i in ranking.selected])
     return PreparedTraining(ranking, Detector(fmodel, slicer, label_indexer), rows, bins)
@@ -191,6 +189,15 @@ def labelled_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("label", L.two_class(F.col("label")))
 
 
+def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`labelled_clean`, stored.
+
+    Preparing a training passes over them half a dozen times, mostly for a few
+    columns, while cleaning has to look at every column of every record.
+    """
+    return tables.stored(labelled_clean(spark, data_dir), "clean-records")
+
+
 def train_detector(df: DataFrame, exact: bool = False,
                    algorithms: tuple[str, ...] = ALGORITHMS) -> tuple[Detector, PreparedTraining]:
     """The training job on labelled clean rows: rank, slice, fit tree and forest."""
@@ -204,7 +211,7 @@ def train_and_save(spark: SparkSession, data_dir: str, root: str | None = None,
                    exact: bool = False) -> tuple[str, Detector, PreparedTraining]:
     """Train on every clean training record (no hold-out) and save all artifacts under one root."""
     root = root or work_path(spark, "models")
-    det, prep = train_detector(labelled_clean(spark, data_dir), exact=exact)
+    det, prep = train_detector(training_records(spark, data_dir), exact=exact)
     det.save(root)
     return root, det, prep
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlab.session import work_path
+
 CONN_RECORDS = "conn_records"
 FLOW_MESSAGES = "flow_messages"
 LANDING_LINES = "landing_lines"
@@ -24,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several passes need to the shared folder, and read them back from there."""
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table folder or file as a file stream (new files become new micro-batches).

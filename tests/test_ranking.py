@@ -143,3 +143,13 @@ def test_statistics_equal_but_for_rounding_favour_the_higher_slot(spark):
     tests = spark.createDataFrame([(0, "a", 0.30000000000000004), (1, "b", 0.3)],
                                   "feature_index int, feature string, statistic double")
     assert chisq.top_by_statistic(tests, 1).first()["feature"] == "b"
+
+
+def test_cells_are_counted_without_a_row_for_every_slot(spark):
+    data = [(Vectors.dense([1.0, -0.0]), "x"), (Vectors.dense([1.0, 0.0]), "x"), (Vectors.dense([2.0, float("nan")]), None),
+            (Vectors.sparse(2, [0], [2.0]), None)]
+    cells = chisq.contingency_cells(spark.createDataFrame(data * 2, ["v", "cls"]), "v", "cls")
+    found = sorted((tuple(map(str, r)) for r in cells.collect()))
+    assert found == [("0", "1.0", "x", "4"), ("0", "2.0", "None", "4"), ("1", "0.0", "None", "2"), ("1", "0.0", "x", "4"),
+                     ("1", "nan", "None", "2")]
+    assert "Generate" not in cells._jdf.queryExecution().toString()
