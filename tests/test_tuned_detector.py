@@ -31,3 +31,13 @@ def test_one_fit_serves_all_depths_of_the_grid(spark, data_root, tmp_path, monke
     monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
     assert not streams.tuned_detector_job(spark, f"{data_root}/sf0.001", str(tmp_path)).isEmpty()
     assert len(fits) == 2 * 3 + 1  # weighted and plain over three folds, and the best once more
+
+
+def test_one_fit_serves_all_sizes_of_the_grid(spark, data_root, tmp_path, monkeypatch):
+    for name, values in {"GRID_DEPTHS": (1, 3), "GRID_TREES": (2, 3), "GRID_IMPURITIES": ("gini",)}.items():
+        monkeypatch.setattr(detection, name, values)
+    fits, fit = [], models.RandomForestClassifier.fit
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
+    found = detection.forest_grid_search(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()
+    assert len(found) == 8 and [r["best"] for r in found].count(True) == 1
+    assert len(fits) == 2 * 3 + 1  # weighted and plain over three folds, and the best once more
