@@ -144,7 +144,7 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     extra = [c for c in (*keep, "classWeight") if c in df.columns and c != "label"]
     rows = label_indexer.transform(slicer.transform(fmodel.transform(df))) \
         .select(*extra, "label", "label_Indexed", "selectedFeatures")
-    rows = tables.stored(rows, "training-rows")
+    rows = tables.stored(rows, "training-rows", packed=False)
     bins = models.bins_for(encoding.largest_vocabulary(ranking.indexer))
     log.info("selected features %s", [FEATURES[i] for i in ranking.selected])
     return PreparedTraining(ranking, Detector(fmodel, slicer, label_indexer), rows, bins)

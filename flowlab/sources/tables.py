@@ -17,6 +17,9 @@ ATTACK_TYPES = "attack_types"
 SCORING_BATCHES = "scoring_batches"
 BATCH_OFFSETS = "batch_offsets"
 
+# Tasks can share a file of unpacked rows in blocks of this size.
+BLOCK_BYTES = 16 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,10 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write rows that several passes need to the shared folder, and read them back from there."""
+def stored(df: DataFrame, purpose: str, packed: bool = True) -> DataFrame:
+    """Write rows that several passes need to the shared folder, and read them back from there.
+
+    Spark sizes tasks by the bytes of the files.  Rows that are not ``packed``
+    take about as much room there as in memory, so that no task gets more of
+    them than it can hold, however well they would compress.
+    """
     path = work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    plain = {} if packed else {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": BLOCK_BYTES}
+    df.write.options(**plain).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
