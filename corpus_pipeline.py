@@ -56,10 +56,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ranks = jobs.tokenizer_file(jobs.BYTE_RANKS)
-    encoded = docs.withColumn("ids", byte_bpe.encode(spark, F.col("text"), ranks))
-    whole = byte_bpe.decode(spark, F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), whole.alias("round_trip"))
+    tokens = byte_bpe.round_trip(spark, F.col("text"), jobs.tokenizer_file(jobs.BYTE_RANKS))
+    whole = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumn("tokens", tokens).select(
+        "doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").alias("n_tokens"), whole.alias("round_trip"))
 
 
 STAGES = [

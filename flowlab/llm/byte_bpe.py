@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -120,6 +119,10 @@ class ByteEncoder(dict):
             self[piece] = ids
         return ids
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that a list of ids stands for."""
+        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; a missing text has none."""
         if not text:
@@ -129,9 +132,8 @@ class ByteEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self._pieces(text))), np.int32)
 
 
-@lru_cache(maxsize=1)
 def _encoder(lines: bytes, pattern: str) -> ByteEncoder:
-    """One encoder for all tasks of a Python worker, so that each profits from the pieces seen before."""
+    """An encoder for one task: idle Python workers would keep its memory, and a new one takes a fraction of a second."""
     return ByteEncoder(read_ranks(lines), pattern)
 
 
@@ -143,9 +145,7 @@ def encode(spark: SparkSession, text: Column, ranks_file: str, pattern: str = SP
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(lines.value, pattern)
         for texts in batches:
-            ids = [encoder.encode(t.as_py()) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+            yield _lists([encoder.encode(t.as_py()) for t in texts])
 
     return ids_of(text)
 
@@ -164,6 +164,30 @@ def decode(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
     return bytes_of(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Column with the token ids of each text and the bytes that these ids decode to, as struct (ids, decoded).
+
+    The same as ``encode`` and then ``decode``, which would keep two Python
+    workers for each task.
+    """
+    lines = _read(spark, ranks_file)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(lines.value, pattern)
+        for texts in batches:
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(map(encoder.decode, ids), pa.binary())],
+                                             ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def _read(spark: SparkSession, ranks_file: str):
     """The rank file's lines, read once and sent to the workers; a vocabulary doesn't grow with the data."""
     with open(ranks_file, "rb") as f:

@@ -74,11 +74,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document's byte-level token ids and of the bytes they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
     encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode(spark, F.col("ids"), ranks))
-    return decoded.select(
+        "doc_id", byte_bpe.round_trip(spark, F.col("text"), tokenizer_file(BYTE_RANKS)).alias("tokens"))
+    return encoded.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

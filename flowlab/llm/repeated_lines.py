@@ -147,6 +147,8 @@ def drop_repeated_lines(documents: DataFrame, id_column: str, text_column: str)
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
                                            pa.array(drops, pa.int64())], ["text", "n_lines", "n_dropped"])
 
+    # a filter on the result would otherwise compute it a second time, in a Python worker of its own
+    without = without.asNondeterministic()
     whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"),
                              F.col(id_column).alias("id"))
     return (whole.join(dropped, "id", "left")

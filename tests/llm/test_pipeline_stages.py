@@ -1,4 +1,6 @@
 """Stages of the pipeline on small tables.  The documents are made up for the tests."""
+import pytest
+
 import corpus_pipeline
 
 
@@ -22,3 +24,10 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 2, 3, 4}
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").collect() == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_lines, corpus_pipeline.encode])
+def test_stage_needs_one_python_worker_for_each_task(spark, stage):
+    docs = documents(spark, ["first shared line\nits own words", "first shared line", None])
+    plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -68,3 +68,11 @@ def test_decoding_gives_every_text_back(library, tokenizer_dir, spark, odd_docum
         assert r.ids == encoding.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
     assert odd_documents.limit(0).select(byte_bpe.encode(spark, F.col("text"), path)).collect() == []
+
+
+def test_round_trip_gives_ids_and_text_in_one_pass(library, tokenizer_dir, spark, odd_documents):
+    encoding, _ = library
+    tokens = byte_bpe.round_trip(spark, F.col("text"), f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
+    for r in odd_documents.select("text", tokens.alias("tokens")).select("text", "tokens.*").collect():
+        assert r.ids == encoding.encode_ordinary(r.text or "")
+        assert bytes(r.decoded).decode() == (r.text or "")
