@@ -1,7 +1,9 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 from flowlab.functions.quality import record_complete
 from flowlab.functions.records import parse_messages
+from flowlab.operators import encoding
 from flowlab.plans import training
+from flowlab.schema import CATEGORICAL
 
 
 def _plan(df) -> str:
@@ -33,3 +35,18 @@ def test_column_pruning_reaches_the_scan(spark, data_root):
     plan = _plan(df)
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan \
         or "key:binary" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_one_hot_arrays_are_made_once_for_each_value(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "tcp", f"port{i % 7}", "SF") for i in range(50)], ["flow_id", *CATEGORICAL])
+    indexer = encoding.fit_category_indexer(rows, CATEGORICAL, handle_invalid="error")
+    index = {v: i for i, v in enumerate(indexer.labelsArray[1])}
+    for limit, join in ((encoding.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "ShuffledHashJoin")):
+        monkeypatch.setattr(encoding, "BROADCAST_BYTES", limit)
+        out = encoding.one_hot_arrays(rows, indexer, CATEGORICAL)
+        assert _plan(out).count(join) == 3
+        got = {r["flow_id"]: r for r in out.select("flow_id", "service", "service_Encoded", "flag_Encoded").collect()}
+        assert len(got) == 50
+        for r in got.values():
+            assert r["service_Encoded"] == [float(i == index[r["service"]]) for i in range(7)]
+            assert r["flag_Encoded"] == [1.0]
