@@ -5,11 +5,12 @@ loads with ML persistence and scores batch tables and streams alike.
 """
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (Bucketizer, OneHotEncoder, QuantileDiscretizer, StringIndexer,
-                                SQLTransformer, StringIndexerModel, VectorAssembler)
+                                StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,30 +280,21 @@ def model_assembler(spec: FeatureSpec = DEFAULT_SPEC, output_col: str = "feature
     return VectorAssembler(inputCols=spec.model_inputs, outputCol=output_col, handleInvalid="keep")
 
 
-def finite_inputs(spec: FeatureSpec = DEFAULT_SPEC, suffix: str = "__model") -> SQLTransformer:
-    """Copies of the numeric features with infinities held at the largest finite double.
+def held_finite(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows for a tree learner: infinities in these columns are held at the largest finite double.
 
     Tree learners refuse infinite values; holding them at the extremes keeps
-    every value's order, so splits separate the same rows.
+    every value's order, so splits separate the same rows.  Fitted trees only
+    compare, and take infinite values as they are.
     """
-    big = "CAST('1.7976931348623157E308' AS DOUBLE)"
-    parts = [f"least(greatest(`{c}`, -{big}), {big}) AS `{c}{suffix}`" for c in spec.numeric]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
+    big = F.lit(sys.float_info.max)
+    return df.withColumns({c: F.least(F.greatest(F.col(c), -big), big) for c in columns})
 
 
 def feature_model(indexer: StringIndexerModel, spec: FeatureSpec = DEFAULT_SPEC,
-                  finite: bool = False, output_col: str = "features") -> PipelineModel:
-    """The encoding model: category indexer, then the model-vector assembler.
-
-    With ``finite`` the numeric slots are taken from :func:`finite_inputs`, as
-    the classifiers need; without it the vector holds the raw values.
-    """
-    if not finite:
-        return PipelineModel(stages=[indexer, model_assembler(spec, output_col)])
-    inputs = [spec.indexed(c) if c in spec.categorical else f"{c}__model" for c in spec.features]
-    return PipelineModel(stages=[indexer, finite_inputs(spec),
-                                 VectorAssembler(inputCols=inputs, outputCol=output_col,
-                                                 handleInvalid="keep")])
+                  output_col: str = "features") -> PipelineModel:
+    """The encoding model: category indexer, then the model-vector assembler."""
+    return PipelineModel(stages=[indexer, model_assembler(spec, output_col)])
 
 
 def densify(vector_col: str):

@@ -8,6 +8,7 @@ which sees no more than nodes x features x bins numbers, picks the splits.
 """
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -204,7 +205,9 @@ def scorer(trees: list[Tree], inputs: list[str], output_col: str = "prediction")
         if tree.feature[node] < 0:
             return f"{float(tree.weight[node])!r}D"
         value = f"`{inputs[tree.feature[node]]}`"
-        below = f"{value} < {float(tree.threshold[node])!r}D"
+        # nothing is below the lowest double, at which trees are fitted with negative infinity
+        lowest = tree.threshold[node] <= -sys.float_info.max
+        below = "FALSE" if lowest else f"{value} < {float(tree.threshold[node])!r}D"
         test = f"{value} = 0 OR {below}" if tree.zeros_left[node] else f"{value} <> 0 AND {below}"
         return f"IF({test}, {branch(tree, 2 * node + 1)}, {branch(tree, 2 * node + 2)})"
 

@@ -138,11 +138,12 @@ def prepare(df: DataFrame, exact: bool = True, k: int = SELECTED_FEATURES,
     passes of the fits, so that no job leaves a cached table behind.
     """
     ranking = rank_features(df, "label", exact=exact, k=k, relative_error=relative_error)
-    fmodel = encoding.feature_model(ranking.indexer, finite=True)
+    fmodel = encoding.feature_model(ranking.indexer)
     slicer = selector(ranking.selected)
     label_indexer = ranking.label_indexer
     extra = [c for c in (*keep, "classWeight") if c in df.columns and c != "label"]
-    rows = label_indexer.transform(slicer.transform(fmodel.transform(df))) \
+    finite = encoding.held_finite(df, [FEATURES[i] for i in ranking.selected if FEATURES[i] not in CATEGORICAL])
+    rows = label_indexer.transform(slicer.transform(fmodel.transform(finite))) \
         .select(*extra, "label", "label_Indexed", "selectedFeatures")
     rows = tables.stored(rows, "training-rows", packed=False)
     # every feature gets this many bins, so a vocabulary that trees don't see must not raise it

@@ -1,10 +1,15 @@
 """Physical plans keep the properties the jobs rely on at scale."""
+import re
+
 from flowlab.functions.quality import record_complete
 from flowlab.functions.records import parse_messages
 from flowlab.operators import encoding
 from flowlab.plans import training
 from flowlab.schema import CATEGORICAL
 
+# The JVM only interprets longer methods, which takes several times as long.
+COMPILED_BYTES = 8000
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -37,6 +42,18 @@ def test_column_pruning_reaches_the_scan(spark, data_root):
         or "key:binary" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def _longest_method(df, capsys) -> int:
+    df.explain("codegen")
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
+def test_scoring_clean_records_is_compiled(spark, data_root, capsys):
+    rows = training.labelled_clean(spark, f"{data_root}/sf0.001")
+    detector, _ = training.train_detector(rows, algorithms=("rf",))
+    scored = detector.scoring_model("rf").transform(rows).select("flow_id", "predictedLabel")
+    assert _longest_method(scored, capsys) < COMPILED_BYTES
+
+
 def test_one_hot_arrays_are_made_once_for_each_value(spark, monkeypatch):
     rows = spark.createDataFrame([(i, "tcp", f"port{i % 7}", "SF") for i in range(50)], ["flow_id", *CATEGORICAL])
     indexer = encoding.fit_category_indexer(rows, CATEGORICAL, handle_invalid="error")
