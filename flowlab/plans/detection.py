@@ -191,9 +191,10 @@ def batch_score_flows(spark: SparkSession, data_dir: str, algorithm: str = "rf",
 
 def model_save_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions before saving and after reloading, side by side."""
-    root, det, prep = TR.train_and_save(spark, data_dir)
+    rows = TR.training_records(spark, data_dir)
+    root, det, prep = TR.train_and_save(spark, data_dir, rows=rows)
     reloaded = TR.Detector.load(root)
-    before = det.add_predictions(TR.labelled_clean(spark, data_dir), predicted_before="rf")
+    before = det.add_predictions(rows, predicted_before="rf")
     return reloaded.add_predictions(before, predicted_after="rf").select("flow_id", "predicted_before", "predicted_after")
 
 

@@ -210,10 +210,13 @@ def train_detector(df: DataFrame, exact: bool = False,
 
 
 def train_and_save(spark: SparkSession, data_dir: str, root: str | None = None,
-                   exact: bool = False) -> tuple[str, Detector, PreparedTraining]:
-    """Train on every clean training record (no hold-out) and save all artifacts under one root."""
+                   exact: bool = False, rows: DataFrame | None = None) -> tuple[str, Detector, PreparedTraining]:
+    """Train on every clean training record (no hold-out) and save all artifacts under one root.
+
+    ``rows`` are the table's :func:`training_records`, if the caller has them.
+    """
     root = root or work_path(spark, "models")
-    det, prep = train_detector(training_records(spark, data_dir), exact=exact)
+    det, prep = train_detector(training_records(spark, data_dir) if rows is None else rows, exact=exact)
     det.save(root)
     return root, det, prep
 
