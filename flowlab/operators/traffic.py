@@ -3,7 +3,7 @@
 Each connection is described by the connections shortly before it: those to the
 same host or with the same service in the last two seconds, and the last
 hundred to the same host.  A host under attack may hold a large part of all
-rows, so every window works on blocks of a host's or service's connections;
+rows, so windows work on blocks of a busy host's or a service's connections;
 the rows just before a block are lent to it, which keeps its results whole.
 """
 from __future__ import annotations
@@ -55,39 +55,65 @@ def _recent_sums(rows: DataFrame, keys: list[str], sums: dict[str, Column]) -> D
                               for name, c in sums.items()])
 
 
-def traffic_features(connections: DataFrame, time_block: int = TIME_BLOCK, row_block: int = ROW_BLOCK) -> DataFrame:
-    """One row of statistics for each of the :func:`plain_connections`, whose flow_ids must be unique.
-
-    Connections are ordered by time, then flow_id.  Services that are null
-    equal each other.  ``time_block`` must be at least RECENT and ``row_block``
-    at least LAST.  The table is read twice.
-    """
-    one, unanswered, refused = F.lit(1), F.col("unanswered"), F.col("refused")
-    by_host = _recent_sums(_in_blocks(connections, "moment", time_block, RECENT), ["dst_host", "block"],
-                           {"to_host": one, "host_unanswered": unanswered, "host_refused": refused})
-    so_far = Window.partitionBy("dst_host", "block").orderBy("moment", "flow_id") \
+def _by_host(rows: DataFrame, keys: list[str], counted: Column) -> DataFrame:
+    """Sums over the recent rows with the same keys, and ``place``, the ``counted`` ones so far."""
+    so_far = Window.partitionBy(*keys).orderBy("moment", "flow_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_host = _recent_sums(by_host.withColumn("place", F.sum("own").over(so_far)), ["dst_host", "block", "service"],
-                           {"to_host_service": one}).filter("own = 1")
+    sums = {"to_host": F.lit(1), "host_unanswered": F.col("unanswered"), "host_refused": F.col("refused")}
+    return _recent_sums(rows, keys, sums).withColumn("place", F.sum(counted).over(so_far))
+
+
+def _last_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums over the LAST rows with the same keys, up to the row itself; ``number`` counts a host's rows in order."""
+    last = Window.partitionBy(*keys).orderBy("moment", "flow_id").rowsBetween(1 - LAST, 0)
+    last_of_service = Window.partitionBy(*keys, "service").orderBy("number").rangeBetween(1 - LAST, 0)
+    return (rows.withColumn("last_unanswered", F.sum("unanswered").over(last))
+            .withColumn("last_refused", F.sum("refused").over(last))
+            .withColumn("last_service", F.count(F.lit(1)).over(last_of_service))
+            .withColumn("last", F.least("number", F.lit(LAST))))
+
+
+def _quiet_hosts(connections: DataFrame) -> DataFrame:
+    """Statistics by host where one task can take all connections to a host."""
+    return _last_sums(_by_host(connections, ["dst_host"], F.lit(1)).withColumnRenamed("place", "number"), ["dst_host"])
 
+
+def _busy_hosts(connections: DataFrame, time_block: int, row_block: int) -> DataFrame:
+    """The same where a host has too many connections for one task: in blocks of time, then of rows."""
+    in_time = _by_host(_in_blocks(connections, "moment", time_block, RECENT), ["dst_host", "block"], F.col("own")) \
+        .filter("own = 1")
     earlier = Window.partitionBy("dst_host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (connections.groupBy("dst_host", _block("moment", time_block).alias("block"))
-              .agg(F.count(one).alias("size"))
+              .agg(F.count(F.lit(1)).alias("size"))
               .select("dst_host", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
-    numbered = (by_host.join(blocks, ["dst_host", "block"])
+    numbered = (in_time.join(blocks, ["dst_host", "block"])
                 .withColumn("number", F.col("before") + F.col("place")).drop("block", "own", "place", "before"))
-
-    by_service = _recent_sums(_in_blocks(numbered, "moment", time_block, RECENT), ["service", "block"],
-                              {"of_service": one, "service_unanswered": unanswered, "service_refused": refused}) \
+    return _last_sums(_in_blocks(numbered, "number", row_block, LAST - 1), ["dst_host", "block"]) \
         .filter("own = 1").drop("block", "own")
 
-    last = Window.partitionBy("dst_host", "block").orderBy("number").rangeBetween(1 - LAST, 0)
-    last_of_service = Window.partitionBy("dst_host", "block", "service").orderBy("number").rangeBetween(1 - LAST, 0)
-    done = (_in_blocks(by_service, "number", row_block, LAST - 1)
-            .withColumn("last", F.count(one).over(last))
-            .withColumn("last_unanswered", F.sum("unanswered").over(last))
-            .withColumn("last_refused", F.sum("refused").over(last))
-            .withColumn("last_service", F.count(one).over(last_of_service)).filter("own = 1"))
+
+def traffic_features(connections: DataFrame, time_block: int = TIME_BLOCK, row_block: int = ROW_BLOCK) -> DataFrame:
+    """One row of statistics for each of the :func:`plain_connections`, whose flow_ids must be unique.
+
+    Connections are ordered by time, then flow_id.  Services that are null
+    equal each other; connections without a host or a time are left out.
+    ``time_block`` must be at least RECENT and ``row_block`` at least LAST.
+
+    All connections to a host go to one task, except for busy hosts, with more
+    than ``row_block`` connections.  Their list is short enough to be sent to
+    every task, as each takes so many rows.  The table is read several times.
+    """
+    connections = connections.dropna(subset=["dst_host", "moment"])
+    busy = F.broadcast(connections.groupBy("dst_host").agg(F.count(F.lit(1)).alias("size"))
+                       .filter(F.col("size") > row_block).select("dst_host"))
+    by_host = _quiet_hosts(connections.join(busy, "dst_host", "left_anti")) \
+        .unionByName(_busy_hosts(connections.join(busy, "dst_host", "left_semi"), time_block, row_block)) \
+        .drop("number")
+    by_service = _recent_sums(_in_blocks(by_host, "moment", time_block, RECENT), ["service", "block", "dst_host"],
+                              {"to_host_service": F.lit(1)})
+    done = _recent_sums(by_service, ["service", "block"],
+                        {"of_service": F.lit(1), "service_unanswered": F.col("unanswered"),
+                         "service_refused": F.col("refused")}).filter("own = 1")
     result = {
         "count": F.col("to_host"), "srv_count": F.col("of_service"),
         "serror_rate": F.col("host_unanswered") / F.col("to_host"),
