feature_summary_by_class: move less of each record to remove copies

Symptom: Summarising features wrote four times as many MB to the shuffle as the table holds.
Evidence: Over 1.4 million connections it shuffled 169 MB for 40 MB read. Removing copies moved incomplete records too, three text columns that only the later check for completeness read, and a flag beside each of 42 columns.
Fix: Incomplete records are dropped before copies are removed, and the label and features of a record move as one value.
Effect: at 1 GB of input CPU 757 -> 466 s, shuffle 1.70 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 2858 -> 1800 s, shuffle 10.17 -> 5.66 GB, spill 5.82 -> 4.77 GB, read 1.72 -> 1.81 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 1174 -> 1107 MB; with hot keys, at 1 GB of input CPU 752 -> 508 s, shuffle 1.70 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -1,6 +1,8 @@
 """Dashboards and audits: stored classified flows, captured traffic and topic input."""
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ def _unique_docs(spark, data_dir) -> DataFrame:
     return dedupe.dedupe_documents(tables.alert_docs(spark, data_dir), "doc_id")
 
 
-def _unique_flows(spark, data_dir) -> DataFrame:
-    return dedupe.dedupe_by_key(tables.conn_records(spark, data_dir), "flow_id")
+def _unique_flows(spark, data_dir, picked: Callable[[DataFrame], DataFrame] = lambda flows: flows) -> DataFrame:
+    """One copy of each connection; ``picked`` may choose rows and columns first, since copies are alike."""
+    return dedupe.dedupe_by_key(picked(tables.conn_records(spark, data_dir)), "flow_id")
 
 
 # --- stored classified flows ------------------------------------------------------------------
@@ -79,10 +82,16 @@ def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread and range of every numeric feature per two-class label."""
-    flows = clean_records(_unique_flows(spark, data_dir))
-    flows = flows.withColumn("label", L.two_class(F.col("label")))
-    return reports.feature_summary(flows, NUMERIC)
+    """Count, mean, spread and range of every numeric feature per two-class label.
+
+    Removing copies moves every clean row, so it moves what is summarised as
+    one value: with a column for each feature, a flag would go with each.
+    """
+    def picked(flows: DataFrame) -> DataFrame:
+        label = L.two_class(F.col("label")).alias("label")
+        return clean_records(flows).select("flow_id", F.struct(label, *NUMERIC).alias("record"))
+
+    return reports.feature_summary(_unique_flows(spark, data_dir, picked).select("record.*"), NUMERIC)
 
 
 def daily_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:

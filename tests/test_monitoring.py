@@ -11,6 +11,8 @@ from flowlab.operators.intervals import in_ranges, incidents
 from flowlab.plans import detection, monitoring
 from flowlab.sources import tables
 
+from compare import assert_same_rows
+
 
 def test_incidents_end_after_more_than_the_gap(spark):
     start = datetime(2026, 11, 2)
@@ -79,3 +81,24 @@ def test_novel_attacks(spark, data_root):
     assert all(0 <= min(r.caught_known, r.caught_novel) <= max(r.caught_known, r.caught_novel) <= r.test_rows
                for r in rows.values())
     assert rows["dos"].caught_known >= 0.9 * rows["dos"].test_rows
+
+
+def test_feature_summary_leaves_out_copies_and_incomplete_rows(spark, data_root, tmp_path):
+    flows = clean_records(tables.conn_records(spark, f"{data_root}/sf0.001")).dropDuplicates(["flow_id"]) \
+        .orderBy("flow_id").limit(60).withColumn("score", F.lit(None).cast("double"))
+    incomplete = [flows.withColumn("flow_id", -k * F.col("flow_id") - k).withColumn(name, value) for k, (name, value) in enumerate(
+        [("service", F.lit(None).cast("string")), ("label", F.lit("")), ("hot", F.lit(float("nan")))], 1)]
+    found = []
+    for name, parts in (("once", [flows]), ("odd", [flows, flows.limit(40), *incomplete])):
+        table = parts[0]
+        for part in parts[1:]:
+            table = table.unionByName(part)
+        table.write.parquet(tables.table_path(str(tmp_path / name), tables.CONN_RECORDS))
+        summary = monitoring.feature_summary_by_class(spark, str(tmp_path / name))
+        # a row moves as one value, not column by column
+        assert summary._jdf.queryExecution().executedPlan().toString().count("partial_first(") == 1
+        found.append({(r["label"], r["feature"]): r for r in summary.collect()})
+    once, odd = found
+    assert once.keys() == odd.keys() and sum(r["n"] for (_, f), r in once.items() if f == "hot") == 60
+    for key, r in once.items():
+        assert_same_rows([r], [tuple(odd[key])])
