fit_feature_model: type all number fields of a record at once

Symptom: Encoding messages took 455 JVM CPU seconds a GB, most of it to turn text into numbers.
Evidence: Typing 38 fields one by one made a generated method of 27,260 bytes; the JVM compiles only up to 8,000 and interpreted it. Each field was also trimmed twice and matched against a pattern. In a local session typing took some 37 of 56 CPU seconds.
Fix: The number fields are typed as one array, outside that method. One look at all their characters tells whether casting is enough; records with other characters, such as NaN, are checked field by field as before.
Effect: at 1 GB of input CPU 799 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3115 -> 1700 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 135 -> 70 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 770 -> 618 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ Parsing rules (shared by files, topic messages and landing lines):
 * text fields keep their text, spaces and carriage returns included; an
   empty field is null.
 
-All of it runs as built-in expressions, so parsing stays inside generated code.
+All of it runs as built-in expressions in the JVM.
 """
 from __future__ import annotations
 
@@ -26,6 +26,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # White space removed around number fields before they are read.
 NUMBER_PADDING = " \t\n\r\u000b\u000c"
 
+# Any character that neither decimal number text nor the white space around it has.
+_NOT_DECIMAL = f"[^0-9+.eE{NUMBER_PADDING}-]"
+
 _RAW_DDL = ", ".join(f"`{n}` string" for n in RECORD_FIELDS)
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "escape": '"'}
@@ -51,6 +54,17 @@ def parse_number(text: Column) -> Column:
             .when(t == F.lit("-Inf"), F.lit(float("-inf"))))
 
 
+def parse_numbers(texts: Column) -> Column:
+    """The number field rule for each text of an array.
+
+    Text made of nothing but the characters of decimal numbers is either such a
+    number or can't be cast.  So one look at all texts together, which nearly
+    always hold no others, spares checking each one.
+    """
+    return (F.when(F.concat_ws("", texts).rlike(_NOT_DECIMAL), F.transform(texts, parse_number))
+            .otherwise(F.transform(texts, lambda text: text.try_cast("double"))))
+
+
 def parse_text(text: Column) -> Column:
     """Text field rule: kept as is, empty becomes null."""
     return F.when(text != F.lit(""), text)
@@ -71,16 +85,17 @@ def parse_records(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...
     """
     raw = F.inline(F.array(split_fields(F.col(text_col))))
     staged = df.select(*[F.col(k) for k in keep], raw)
-    typed = []
-    for name in RECORD_FIELDS:
-        c = F.col(name)
-        if field_type(name).simpleString() == "double":
-            typed.append(parse_number(c).alias(name))
-        else:
-            typed.append(parse_text(c).alias(name))
-    # A second generator keeps later filters above the typing, so each field
-    # is converted once instead of once per predicate that reads it.
-    return staged.select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(*typed))))
+    numbers = [name for name in RECORD_FIELDS if field_type(name).simpleString() == "double"]
+
+    def typed(values: Column) -> Column:
+        return F.struct(*[(values[numbers.index(name)] if name in numbers else parse_text(F.col(name))).alias(name)
+                          for name in RECORD_FIELDS])
+
+    # A second generator keeps later filters above the typing, so each field is converted once instead
+    # of once per predicate that reads it.  Typing field by field makes a method too long for the JVM
+    # to compile; an array of all numbers doesn't.
+    record = F.transform(F.array(parse_numbers(F.array(*numbers))), typed)
+    return staged.select(*[F.col(k) for k in keep], F.inline(record))
 
 
 def parse_messages(df: DataFrame, keep: list[str] | tuple[str, ...] = ("topic", "partition", "offset"),

@@ -4,7 +4,7 @@ import re
 from flowlab.functions.quality import record_complete
 from flowlab.functions.records import parse_messages
 from flowlab.operators import encoding
-from flowlab.plans import detection, training
+from flowlab.plans import detection, features, training
 from flowlab.schema import CATEGORICAL
 
 # The JVM only interprets longer methods, which takes several times as long.
@@ -59,6 +59,11 @@ def test_scoring_before_and_after_saving_is_compiled(spark, data_root, capsys):
     assert _longest_method(scored, capsys) < COMPILED_BYTES
 
 
+def test_encoding_messages_is_compiled(spark, data_root, capsys):
+    encoded = features.fit_feature_model(spark, f"{data_root}/sf0.001")
+    assert _longest_method(encoded, capsys) < COMPILED_BYTES
+
+
 def test_one_hot_arrays_are_made_once_for_each_value(spark, monkeypatch):
     rows = spark.createDataFrame([(i, "tcp", f"port{i % 7}", "SF") for i in range(50)], ["flow_id", *CATEGORICAL])
     indexer = encoding.fit_category_indexer(rows, CATEGORICAL, handle_invalid="error")

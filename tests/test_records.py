@@ -29,6 +29,9 @@ def test_number_rules(spark):
         "nan": lambda v: v is None, "inf": lambda v: v is None, "n/a": lambda v: v is None,
         "": lambda v: v is None, "1_000": lambda v: v is None, "0x10": lambda v: v is None,
         "1.5d": lambda v: v is None, "Infinity": lambda v: v is None,
+        "\t7.\x0b": lambda v: v == 7.0, "-2E-1": lambda v: v == -0.2, "1 2": lambda v: v is None,
+        "1.2.3": lambda v: v is None, "e5": lambda v: v is None, "-": lambda v: v is None,
+        "7\x01": lambda v: v is None, " ": lambda v: v is None,
     }
     lines = []
     for text in cases:
